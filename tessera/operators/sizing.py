@@ -1,0 +1,25 @@
+"""Broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension we hand to a broadcast hint.  Above it the join is left to
+# the planner (sort-merge, or a broadcast that adaptive execution picks from
+# measured sizes).
+MAX_BROADCAST_ROWS = 100_000
+
+
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
+    large the input is.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
