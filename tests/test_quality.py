@@ -49,3 +49,8 @@ def test_audit_catches_duplicate_key_and_null(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (None, None)], "k int, v string")
     rows = {r["constraint_name"]: r["violations"] for r in q.table_constraint_audit(df, "t", ["k"], ["k", "v"]).collect()}
     assert rows == {"pk": 3, "not_null:k": 1, "not_null:v": 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_table_statistics_matches_sql(spark, folder):
+    assert_matches_sql(jobs.table_statistics(spark, data_dir(folder)), data_dir(folder), jobs.TABLE_STATISTICS_SQL)
