@@ -148,3 +148,28 @@ SELECT strftime(ingested_at, '%Y-%m-%d %H:%M') AS ingested_at,
        row_count
 FROM ingest_log
 """
+
+
+def dashboard_panels_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh of all nine dashboard panels over the marts, ledger and logs."""
+    from tessera.jobs import inputs
+    from tessera.plans.dashboard import dashboard_panels
+
+    return dashboard_panels(inputs.marts(spark, data_dir), _ledger(spark, data_dir),
+                            load_table(spark, data_dir, "db_sessions"), load_table(spark, data_dir, "statement_log"),
+                            RUNS_AS_OF)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's panels as one job; :func:`start_dashboard` repeats it every ten seconds."""
+    return dashboard_panels_from(spark, data_dir)
+
+
+def start_dashboard(spark: SparkSession, data_dir: str, root: str, interval: str = "10 seconds"):
+    """Start refreshing the panels every ``interval`` into versions under ``root``."""
+    from tessera.sources.storage import VersionedTables
+    from tessera.streaming.live import refresh_every
+
+    tables = VersionedTables(spark, root)
+    return refresh_every(spark, lambda: dashboard_panels_from(spark, data_dir), tables, "dashboard",
+                         f"{root}/checkpoint", interval)
