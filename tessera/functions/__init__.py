@@ -8,7 +8,9 @@ from tessera.functions.scalars import (
     require_finite,
     round_decimal,
     seconds_between,
+    utc_instant,
     utc_midnight,
+    wall_clock,
 )
 
 __all__ = [
@@ -19,5 +21,7 @@ __all__ = [
     "require_finite",
     "round_decimal",
     "seconds_between",
+    "utc_instant",
     "utc_midnight",
+    "wall_clock",
 ]

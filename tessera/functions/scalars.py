@@ -66,6 +66,23 @@ def month_span(months: Iterable[str]) -> tuple[dt.datetime, dt.datetime]:
     return min(starts), end
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time.
+
+    Built from text, so neither the Python process's zone nor the session
+    zone can shift it; Catalyst folds it into a plain literal that still
+    reaches the Parquet scan as a pushed filter.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_instant(value: dt.datetime) -> Column:
+    """A TIMESTAMP literal of an instant; a naive ``value`` is read as UTC."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value.isoformat()).cast("timestamp")
+
+
 def months_between(first: str, last: str) -> list[str]:
     """Every ``YYYY-MM`` from ``first`` to ``last`` inclusive."""
     year, mon = (int(p) for p in first.split("-"))

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import months_between
+from tessera.functions.scalars import months_between, wall_clock
 from tessera.jobs import inputs
 from tessera.jobs.marts import (
     TAXI_ZONES_SQL,
@@ -177,7 +177,7 @@ DELETE_BEFORE = dt.datetime(2023, 4, 1)
 def update_where_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish unpublished articles created before July 2023, as a new table version."""
     articles = load_table(spark, data_dir, "articles")
-    pred = (F.col("created_at") < F.lit(UPDATE_BEFORE).cast("timestamp_ntz")) & (F.col("is_published") == F.lit(False))
+    pred = (F.col("created_at") < wall_clock(UPDATE_BEFORE)) & (F.col("is_published") == F.lit(False))
     tables = VersionedTables(spark, fresh_dir(spark, "tables"))
     tables.write("articles", update_where(articles, pred, {"is_published": F.lit(True)}))
     return tables.read("articles")
@@ -186,7 +186,7 @@ def update_where_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_where_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete unpublished articles created before April 2023, as a new table version."""
     articles = load_table(spark, data_dir, "articles")
-    pred = (F.col("is_published") == F.lit(False)) & (F.col("created_at") < F.lit(DELETE_BEFORE).cast("timestamp_ntz"))
+    pred = (F.col("is_published") == F.lit(False)) & (F.col("created_at") < wall_clock(DELETE_BEFORE))
     tables = VersionedTables(spark, fresh_dir(spark, "tables"))
     tables.write("articles", delete_where(articles, pred))
     return tables.read("articles")

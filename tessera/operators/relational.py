@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import month_span
+from tessera.functions.scalars import month_span, wall_clock
 from tessera.operators.sizing import maybe_broadcast
 
 
@@ -52,7 +52,7 @@ def month_range_filter(df: DataFrame, column: str, months: Iterable[str]) -> Dat
     """
     lo, hi = month_span(months)
     col = F.col(column)
-    return df.filter((col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz")))
+    return df.filter((col >= wall_clock(lo)) & (col < wall_clock(hi)))
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, MapType, StringType
 
-from tessera.functions.scalars import seconds_between
+from tessera.functions.scalars import seconds_between, utc_instant
 from tessera.operators.relational import sort_keys, top_k
 
 ROWS_LOADED_TYPE = MapType(StringType(), LongType())
@@ -67,7 +67,7 @@ def last_run_status(ledger: DataFrame) -> DataFrame:
 
 def runs_last_24h(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Runs started strictly after ``as_of`` minus 24 hours (no upper bound)."""
-    since = F.lit(as_of - dt.timedelta(hours=24)).cast("timestamp")
+    since = utc_instant(as_of - dt.timedelta(hours=24))
     return ledger.agg(F.count_if(F.col("started_at") > since).cast("int").alias("runs"))
 
 

@@ -63,9 +63,18 @@ def spark_rows(df: DataFrame) -> list[tuple]:
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, TimestampType):
-            c = c.cast("timestamp_ntz")
+            # Microseconds since the epoch do not depend on any time zone.
+            c = F.unix_micros(c)
         cols.append(c.alias(field.name))
-    return [tuple(_norm(v) for v in row) for row in df.select(*cols).collect()]
+    instants = {i for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, TimestampType)}
+    epoch = dt.datetime(1970, 1, 1)
+
+    def value(i, v):
+        if i in instants and v is not None:
+            return epoch + dt.timedelta(microseconds=v)
+        return v
+
+    return [tuple(_norm(value(i, v)) for i, v in enumerate(row)) for row in df.select(*cols).collect()]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
