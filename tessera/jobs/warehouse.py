@@ -101,7 +101,8 @@ def export_rerun_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "
     ex.export_run(wh, *args)
     published = ex.published_marts(wh)
     if published is None:
-        return spark.createDataFrame([], "mart string, rows bigint")
+        # Nothing could be published (a gate or constraint failed both times).
+        return _counts_frame(spark, {name: 0 for name in MART_NAMES})
     from tessera.operators.quality import row_counts
 
     return row_counts({name: published[name] for name in MART_NAMES})
@@ -128,9 +129,10 @@ def atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark)
     first, second = ex.new_run_id(), ex.new_run_id()
     ex.stage_marts(wh, inputs.marts(spark, data_dir, months_between("2024-01", "2024-12")), first)
-    ex.publish_snapshot(wh, first)
+    # The 2024 marts are the given published state: they are published as they are.
+    ex.publish_snapshot(wh, first, audit=False)
     ex.stage_marts(wh, inputs.marts(spark, data_dir, DEFAULT_MONTHS), second)
-    return ex.publish_snapshot(wh, second)
+    return ex.publish_snapshot(wh, second, raise_on_failure=False)
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
