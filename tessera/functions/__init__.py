@@ -8,6 +8,7 @@ from tessera.functions.scalars import (
     require_finite,
     round_decimal,
     seconds_between,
+    utc_date,
     utc_instant,
     utc_midnight,
     wall_clock,
@@ -21,6 +22,7 @@ __all__ = [
     "require_finite",
     "round_decimal",
     "seconds_between",
+    "utc_date",
     "utc_instant",
     "utc_midnight",
     "wall_clock",

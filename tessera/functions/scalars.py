@@ -112,6 +112,11 @@ def utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
 
 
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar date of a TIMESTAMP, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from ``start`` to ``end`` as a decimal, from microseconds."""
     micros = F.unix_micros(end) - F.unix_micros(start)

@@ -176,3 +176,19 @@ def high_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "trip_records")
+
+
+def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean km per pickup zone, dropoff zone and month."""
+    return plan.zone_pair_flows(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
+
+
+ZONE_PAIR_FLOWS_SQL = f"""
+SELECT t.pu_zone_id, t.do_zone_id, CAST(date_trunc('month', t.pickup_at) AS DATE) AS month, COUNT(*) AS trips,
+       CAST(round(CAST(SUM(t.total_amount) AS DECIMAL(38,9)), 2) AS DECIMAL(16,2)) AS revenue,
+       CAST(round(CAST(AVG(t.trip_distance_miles) * 1.60934 AS DECIMAL(38,9)), 3) AS DECIMAL(8,3)) AS avg_distance_km
+FROM ({TRIPS_SQL}) t
+WHERE t.pickup_at >= TIMESTAMP '2023-01-01 00:00:00' AND t.pickup_at < TIMESTAMP '2025-01-01 00:00:00'
+  AND t.pu_zone_id IN (SELECT zone_id FROM ({TAXI_ZONES_SQL}) z)
+GROUP BY 1, 2, 3
+"""

@@ -42,6 +42,11 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.recent_runs(_ledger(spark, data_dir), 10)
 
 
+def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per UTC day with how many succeeded, failed or are still running."""
+    return runs.export_history(_ledger(spark, data_dir))
+
+
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbstats.session_count(load_table(spark, data_dir, "db_sessions"))
 
@@ -113,6 +118,14 @@ FROM ({RUN_LEDGER_SQL}) l
 ORDER BY started_at DESC, run_id LIMIT 10
 """
 
+EXPORT_HISTORY_SQL = f"""
+SELECT CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS runs,
+       COUNT(*) FILTER (WHERE status = 'success') AS succeeded,
+       COUNT(*) FILTER (WHERE status = 'failed') AS failed,
+       COUNT(*) FILTER (WHERE status = 'running') AS running
+FROM ({RUN_LEDGER_SQL}) l GROUP BY 1
+"""
+
 SESSION_COUNT_SQL = """
 SELECT snapshot_at, CAST(COUNT(*) FILTER (WHERE datname = 'postgres') AS INTEGER) AS connections
 FROM db_sessions GROUP BY snapshot_at

@@ -138,3 +138,29 @@ def high_revenue_days(stats: DataFrame, zones: DataFrame, min_revenue: float = 1
     nested = object_relationship(top_k(rich, order, n), zones, "zone_id", "zone_id", "taxi_zone",
                                  ["zone_name", "borough"])
     return nested.orderBy(*order)
+
+
+def zone_pair_flows(trips: DataFrame, zones: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> DataFrame:
+    """Per pickup zone, dropoff zone and month of pickup: trips, revenue and mean km.
+
+    Pickup zones must be in the lookup (as in the zone-day mart); any dropoff
+    zone counts, NULL included.  Like the daily mart this is one pruned scan,
+    a checked broadcast semi join and a partial aggregate, so a hot pickup
+    zone is combined before the shuffle.
+    """
+    facts = trips_in_span(trips.select("pickup_at", "pu_zone_id", "do_zone_id", "trip_distance_miles",
+                                       "total_amount"), months)
+    zone_ids = zones.select(F.col("zone_id").alias("pu_zone_id"))
+    known = facts.join(maybe_broadcast(zone_ids), "pu_zone_id", "left_semi")
+    agg = known.groupBy(F.col("pu_zone_id"), F.col("do_zone_id"),
+                        F.trunc(F.to_date("pickup_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("__revenue"),
+        F.avg("trip_distance_miles").alias("__miles"),
+    )
+    return agg.select(
+        "pu_zone_id", "do_zone_id", "month", "trips",
+        round_decimal(require_finite(F.col("__revenue"), "revenue"), 16, 2).alias("revenue"),
+        round_decimal(require_finite(F.col("__miles") * F.lit(KM_PER_MILE), "avg_distance_km"), 8, 3)
+        .alias("avg_distance_km"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, MapType, StringType
 
-from tessera.functions.scalars import seconds_between, utc_instant
+from tessera.functions.scalars import seconds_between, utc_date, utc_instant
 from tessera.operators.relational import sort_keys, top_k
 
 ROWS_LOADED_TYPE = MapType(StringType(), LongType())
@@ -80,3 +80,14 @@ def recent_runs(ledger: DataFrame, n: int = 10) -> DataFrame:
         F.to_json("rows_loaded").alias("rows_loaded"),
         F.left(F.col("error"), F.lit(ERROR_PREVIEW_CHARS)).alias("error"),
     ).orderBy(*_latest_first())
+
+
+def export_history(ledger: DataFrame) -> DataFrame:
+    """Per UTC day of start: runs started, and how many succeeded, failed or still run."""
+    status = F.col("status")
+    return ledger.groupBy(utc_date(F.col("started_at")).alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.count_if(status == SUCCESS).cast("bigint").alias("succeeded"),
+        F.count_if(status == FAILED).cast("bigint").alias("failed"),
+        F.count_if(status == RUNNING).cast("bigint").alias("running"),
+    ).orderBy("day")

@@ -24,3 +24,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, folder, job, sql):
     assert_matches_sql(job(spark, data_dir(folder)), data_dir(folder), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_zone_pair_flows_matches_sql(spark, folder):
+    assert_matches_sql(jobs.zone_pair_flows(spark, data_dir(folder)), data_dir(folder), jobs.ZONE_PAIR_FLOWS_SQL)

@@ -48,3 +48,8 @@ def test_ledger_folds_repeats_and_disorder(spark):
     assert rows["bbbbbbbb"]["status"] == "running" and rows["bbbbbbbb"]["finished_at"] is None
     assert rows["cccccccc"]["status"] == "failed" and rows["cccccccc"]["rows_loaded"] is None
     assert rows["cccccccc"]["error"].endswith("é")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_export_history_matches_sql(spark, folder):
+    assert_matches_sql(jobs.export_history(spark, data_dir(folder)), data_dir(folder), jobs.EXPORT_HISTORY_SQL)

@@ -45,3 +45,20 @@ def test_global_rank_spans_partitions(spark):
     df = spark.range(0, 1000, numPartitions=7).select((F.col("id") * 7919 % 1000).alias("v"))
     ranked = with_global_rank(df, [F.col("v").desc()]).collect()
     assert sorted((r["rank"], r["v"]) for r in ranked) == [(i + 1, 999 - i) for i in range(1000)]
+
+
+def test_materialized_view_keeps_rows_as_of_refresh(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tessera.plans import app
+    from tessera.sources.storage import VersionedTables
+    from tessera.sources.tables import load_table
+
+    folder = data_dir("sf0.001")
+    authors, articles = load_table(spark, folder, "authors"), load_table(spark, folder, "articles")
+    tables = VersionedTables(spark, scratch)
+    stored = app.materialize_view(tables, "published_articles", app.published_articles(authors, articles))
+    count = stored.count()
+    fewer = articles.filter(F.col("id") % 2 == 0)
+    assert app.published_articles(authors, fewer).count() < count
+    assert tables.read("published_articles").count() == count
