@@ -11,8 +11,11 @@ UNNAMED_APPLICATION = "(unnamed)"
 NO_STATE = "-"
 STATEMENT_PREVIEW_CHARS = 160
 # Statements on the catalog and statistics views are the monitoring's own
-# traffic; ILIKE patterns, where "_" matches any one character.
-MONITORING_PATTERNS = ("%pg_stat%", "%pg_catalog%")
+# traffic: text matching ILIKE '%pg_stat%' or ILIKE '%pg_catalog%', where "_"
+# is any one character.  Written as one regular expression so each text is
+# scanned once: "." with DOTALL is any one character, newlines included, and
+# (?i) folds the ASCII letters of the patterns.
+MONITORING_REGEX = "(?is)pg.stat|pg.catalog"
 STATEMENT_KEY = ("queryid", "userid", "datname")
 
 
@@ -45,11 +48,7 @@ def top_statements(log: DataFrame, n: int = 15) -> DataFrame:
     through the shuffle, so long statements cost nothing extra there.
     """
     text = F.col("query")
-    monitoring = None
-    for pattern in MONITORING_PATTERNS:
-        hit = text.ilike(pattern)
-        monitoring = hit if monitoring is None else monitoring | hit
-    stats = log.filter(~monitoring).groupBy(*STATEMENT_KEY).agg(
+    stats = log.filter(~text.rlike(MONITORING_REGEX)).groupBy(*STATEMENT_KEY).agg(
         F.count(F.lit(1)).alias("calls"),
         F.round(F.sum("exec_ms"), 1).alias("total_ms"),
         F.round(F.avg("exec_ms"), 2).alias("mean_ms"),

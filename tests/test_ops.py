@@ -53,3 +53,18 @@ def test_ledger_folds_repeats_and_disorder(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_export_history_matches_sql(spark, folder):
     assert_matches_sql(jobs.export_history(spark, data_dir(folder)), data_dir(folder), jobs.EXPORT_HISTORY_SQL)
+
+
+def test_monitoring_filter_matches_ilike(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.plans.dbstats import MONITORING_REGEX
+
+    # Made-up statement texts for the test.
+    texts = ["select * from PG_STAT_activity", "select pgXstats", "select 1 from pg\ncatalog.x", "select pg_catal",
+             "SELECT c FROM Pg_Catalog.pg_class", "select 'pgstat'", "ßelect pg-stat ü", None]
+    df = spark.createDataFrame([(t,) for t in texts], "query string")
+    q = F.col("query")
+    rows = df.select(q.rlike(MONITORING_REGEX).alias("a"),
+                     (q.ilike("%pg_stat%") | q.ilike("%pg_catalog%")).alias("b")).collect()
+    assert [r["a"] for r in rows] == [r["b"] for r in rows]
