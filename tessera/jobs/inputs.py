@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.marts import DEFAULT_MONTHS, build_marts
+from tessera.plans.marts import DEFAULT_MONTHS, build_marts_shared
 from tessera.sources.contract import TRIP_CONTRACT, contract_scan
 from tessera.sources.tables import load_table
 from tessera.sources.zones import zones_from_lookup
@@ -23,4 +23,5 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marts(spark: SparkSession, data_dir: str, months: Sequence[str] = DEFAULT_MONTHS) -> dict[str, DataFrame]:
-    return build_marts(trips(spark, data_dir), zones(spark, data_dir), months)
+    """The three marts, both fact marts fed by one scan of the trips."""
+    return build_marts_shared(trips(spark, data_dir), zones(spark, data_dir), months)

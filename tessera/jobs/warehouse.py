@@ -20,7 +20,7 @@ from tessera.jobs.marts import (
 )
 from tessera.operators.mutate import delete_where, update_where, upsert
 from tessera.plans import export as ex
-from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, build_marts, zone_daily_stats
+from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, build_marts_shared, zone_daily_stats
 from tessera.plans.runs import run_ledger
 from tessera.session import fresh_dir
 from tessera.sources.ingest import Warehouse, ingest_trip_files, ingest_zones, table_source_reader
@@ -153,7 +153,7 @@ def backfill_month(spark: SparkSession, data_dir: str, month: str = "2024-12", m
     """Backfill one month into a warehouse holding the months before it."""
     before = [m for m in DEFAULT_MONTHS if m < month]
     wh = _loaded_warehouse(spark, data_dir, before)
-    for name, df in build_marts(wh.read_raw_trips(), wh.read_raw_zones(), before).items():
+    for name, df in build_marts_shared(wh.read_raw_trips(), wh.read_raw_zones(), before).items():
         if name != "taxi_zones":
             wh.tables.write(name, df)
     refreshed = ex.backfill_month(wh, month, before, TRIP_URL_TEMPLATE.format(month=month),

@@ -86,7 +86,11 @@ def payment_daily_stats(trips: DataFrame, months: Sequence[str] = DEFAULT_MONTHS
 
 
 def build_marts(trips: DataFrame, zones: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> dict[str, DataFrame]:
-    """All three marts, by name, in publish order (dimension first)."""
+    """All three marts, by name, in publish order (dimension first).
+
+    Each fact mart is its own plan (one scan of the trips each); use
+    :func:`build_marts_shared` when the marts are materialized together.
+    """
     return {
         "taxi_zones": taxi_zones(zones),
         "zone_daily_stats": zone_daily_stats(trips, zones, months),
@@ -94,6 +98,69 @@ def build_marts(trips: DataFrame, zones: DataFrame, months: Sequence[str] = DEFA
     }
 
 
+def trip_day_facts(trips: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> DataFrame:
+    """Additive partial sums per (pickup zone, payment label, day) over the span.
+
+    Both fact marts are roll-ups of this table, so it lets one scan of the
+    trips feed both.  Its size is bounded by zones x labels x days, however
+    many trips there are.
+    """
+    facts = trips_in_span(trips.select("pickup_at", "pu_zone_id", "payment_type", "trip_distance_miles",
+                                       "fare_amount", "tip_amount", "total_amount"), months)
+    fare, tip = F.col("fare_amount"), F.col("tip_amount")
+    tip_ratio = F.when(fare >= MIN_TIP_FARE, F.least(tip / fare, F.lit(MAX_TIP_RATIO)))
+    miles = F.col("trip_distance_miles")
+    return facts.groupBy(F.col("pu_zone_id"), payment_label(F.col("payment_type")).alias("payment_type"),
+                         F.to_date("pickup_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("amount_sum"),
+        F.sum(miles).alias("miles_sum"),
+        F.count(miles).alias("miles_n"),
+        F.sum(tip_ratio).alias("tip_sum"),
+        F.count(tip_ratio).alias("tip_n"),
+    )
+
+
+def _mean(total: str, n: str):
+    return F.when(F.sum(n) > 0, F.sum(total) / F.sum(n))
+
+
+def build_marts_shared(trips: DataFrame, zones: DataFrame,
+                       months: Sequence[str] = DEFAULT_MONTHS) -> dict[str, DataFrame]:
+    """The three marts from a single scan of the trips.
+
+    The per zone, label and day partial sums are computed once and
+    checkpointed to the shared folder (reliable storage, so a lost executor
+    does not force a rescan); both fact marts are then roll-ups of that small
+    table.  Results equal :func:`build_marts`.
+    """
+    from tessera.session import shared_dir
+
+    shared_dir(trips.sparkSession)
+    facts = trip_day_facts(trips, months).checkpoint(eager=True)
+    zone_ids = zones.select(F.col("zone_id").alias("pu_zone_id"))
+    known = facts.join(maybe_broadcast(zone_ids), "pu_zone_id", "left_semi")
+    by_zone = known.groupBy(F.col("pu_zone_id").alias("zone_id"), "day").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("amount_sum").alias("__revenue"),
+        _mean("miles_sum", "miles_n").alias("__miles"),
+        _mean("tip_sum", "tip_n").alias("__tip"),
+    )
+    zone_days = by_zone.select(
+        "zone_id", "day", "trips",
+        round_decimal(require_finite(F.col("__revenue"), "total_revenue"), 14, 2).alias("total_revenue"),
+        round_decimal(require_finite(F.col("__miles") * F.lit(KM_PER_MILE), "avg_distance_km"), 8, 3)
+        .alias("avg_distance_km"),
+        round_decimal(require_finite(F.col("__tip"), "avg_tip_pct"), 6, 4).alias("avg_tip_pct"),
+    )
+    by_label = facts.groupBy("payment_type", "day").agg(F.sum("trips").alias("trips"),
+                                                        F.sum("amount_sum").alias("__amount"))
+    payments = by_label.select(
+        "payment_type", "day", "trips",
+        round_decimal(require_finite(F.col("__amount"), "total_amount"), 14, 2).alias("total_amount"))
+    return {"taxi_zones": taxi_zones(zones), "zone_daily_stats": zone_days, "payment_daily_stats": payments}
+
+
 def mart_totals(stats: DataFrame) -> DataFrame:
     """One row: total trips, total revenue and the unweighted mean of daily mean km.
 

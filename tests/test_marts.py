@@ -29,3 +29,15 @@ def test_job_matches_sql(spark, folder, job, sql):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_zone_pair_flows_matches_sql(spark, folder):
     assert_matches_sql(jobs.zone_pair_flows(spark, data_dir(folder)), data_dir(folder), jobs.ZONE_PAIR_FLOWS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_shared_scan_marts_equal_separate_ones(spark, folder):
+    from tessera.jobs import inputs
+    from tessera.plans.marts import build_marts, build_marts_shared
+    from tests.support import spark_rows
+
+    trips, zones = inputs.trips(spark, data_dir(folder)), inputs.zones(spark, data_dir(folder))
+    separate, shared = build_marts(trips, zones), build_marts_shared(trips, zones)
+    for name in separate:
+        assert sorted(spark_rows(shared[name]), key=str) == sorted(spark_rows(separate[name]), key=str), name
