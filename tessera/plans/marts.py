@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,19 +126,29 @@ def _mean(total: str, n: str):
     return F.when(F.sum(n) > 0, F.sum(total) / F.sum(n))
 
 
+class MartSet(dict):
+    """Marts by name, holding the cached partial sums they share until released."""
+
+    def __init__(self, marts: dict[str, DataFrame], shared: DataFrame | None = None):
+        super().__init__(marts)
+        self._shared = shared
+
+    def release(self) -> None:
+        """Drop the cached partial sums once the marts are written."""
+        if self._shared is not None:
+            self._shared.unpersist()
+
+
 def build_marts_shared(trips: DataFrame, zones: DataFrame,
-                       months: Sequence[str] = DEFAULT_MONTHS) -> dict[str, DataFrame]:
+                       months: Sequence[str] = DEFAULT_MONTHS) -> MartSet:
     """The three marts from a single scan of the trips.
 
-    The per zone, label and day partial sums are computed once and
-    checkpointed to the shared folder (reliable storage, so a lost executor
-    does not force a rescan); both fact marts are then roll-ups of that small
-    table.  Results equal :func:`build_marts`.
+    The per zone, label and day partial sums are computed once and cached
+    (memory, spilling to disk); both fact marts are roll-ups of that small
+    table.  Cached blocks keep their lineage, so a lost executor's share is
+    recomputed rather than lost.  Results equal :func:`build_marts`.
     """
-    from tessera.session import shared_dir
-
-    shared_dir(trips.sparkSession)
-    facts = trip_day_facts(trips, months).checkpoint(eager=True)
+    facts = trip_day_facts(trips, months).persist(StorageLevel.MEMORY_AND_DISK)
     zone_ids = zones.select(F.col("zone_id").alias("pu_zone_id"))
     known = facts.join(maybe_broadcast(zone_ids), "pu_zone_id", "left_semi")
     by_zone = known.groupBy(F.col("pu_zone_id").alias("zone_id"), "day").agg(
@@ -158,7 +169,8 @@ def build_marts_shared(trips: DataFrame, zones: DataFrame,
     payments = by_label.select(
         "payment_type", "day", "trips",
         round_decimal(require_finite(F.col("__amount"), "total_amount"), 14, 2).alias("total_amount"))
-    return {"taxi_zones": taxi_zones(zones), "zone_daily_stats": zone_days, "payment_daily_stats": payments}
+    return MartSet({"taxi_zones": taxi_zones(zones), "zone_daily_stats": zone_days, "payment_daily_stats": payments},
+                   facts)
 
 
 def mart_totals(stats: DataFrame) -> DataFrame:
