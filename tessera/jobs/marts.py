@@ -192,3 +192,24 @@ WHERE t.pickup_at >= TIMESTAMP '2023-01-01 00:00:00' AND t.pickup_at < TIMESTAMP
   AND t.pu_zone_id IN (SELECT zone_id FROM ({TAXI_ZONES_SQL}) z)
 GROUP BY 1, 2, 3
 """
+
+
+def stray_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip file: rows dated in its month, the month before or after, elsewhere, or undated."""
+    return plan.stray_rows_by_file(inputs.trips(spark, data_dir))
+
+
+STRAY_ROWS_BY_FILE_SQL = f"""
+WITH t AS (SELECT source_file, pickup_at,
+                  CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) || '-01' AS DATE) AS file_month
+           FROM ({TRIPS_SQL}) x),
+     o AS (SELECT source_file, pickup_at,
+                  datediff('month', file_month, CAST(date_trunc('month', pickup_at) AS DATE)) AS shift FROM t)
+SELECT source_file, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE pickup_at IS NOT NULL AND shift = 0) AS in_month,
+       COUNT(*) FILTER (WHERE pickup_at IS NOT NULL AND shift = -1) AS month_before,
+       COUNT(*) FILTER (WHERE pickup_at IS NOT NULL AND shift = 1) AS month_after,
+       COUNT(*) FILTER (WHERE pickup_at IS NOT NULL AND shift NOT BETWEEN -1 AND 1) AS elsewhere,
+       COUNT(*) FILTER (WHERE pickup_at IS NULL) AS no_pickup
+FROM o GROUP BY source_file
+"""

@@ -243,3 +243,26 @@ def zone_pair_flows(trips: DataFrame, zones: DataFrame, months: Sequence[str] =
         round_decimal(require_finite(F.col("__miles") * F.lit(KM_PER_MILE), "avg_distance_km"), 8, 3)
         .alias("avg_distance_km"),
     )
+
+
+def stray_rows_by_file(trips: DataFrame, source_col: str = "source_file") -> DataFrame:
+    """Per delivered file: where its rows' pickup times fall relative to the file's month.
+
+    The file's month is read from its name (``..._YYYY-MM.parquet``).  Rows
+    are counted as in the month, in the month before (late rows), in the
+    month after, elsewhere, or without a pickup time.  One aggregation, with
+    no shuffle of trip rows beyond the per-file partial counts.
+    """
+    month_text = F.regexp_extract(F.col(source_col), r"(\d{4}-\d{2})", 1)
+    file_month = F.to_date(F.concat(month_text, F.lit("-01")))
+    pickup_month = F.trunc(F.to_date("pickup_at"), "month")
+    offset = F.months_between(pickup_month, file_month).cast("int")
+    has_time = F.col("pickup_at").isNotNull()
+    return trips.groupBy(F.col(source_col).alias("source_file")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(has_time & (offset == 0)).cast("bigint").alias("in_month"),
+        F.count_if(has_time & (offset == -1)).cast("bigint").alias("month_before"),
+        F.count_if(has_time & (offset == 1)).cast("bigint").alias("month_after"),
+        F.count_if(has_time & ~offset.between(-1, 1)).cast("bigint").alias("elsewhere"),
+        F.count_if(~has_time).cast("bigint").alias("no_pickup"),
+    )

@@ -125,6 +125,7 @@ def test_missing_contract_column_fails(spark):
 
 
 def test_csv_doubled_quotes_and_blanks(spark, tmp_path):
+    # A made-up lookup file for the test.
     path = tmp_path / "zones.csv"
     path.write_text('"LocationID","Borough","Zone","service_zone"\n'
                     '1,"Harbor","a ""q"" b, c","Boro Zone"\n'

@@ -41,3 +41,8 @@ def test_shared_scan_marts_equal_separate_ones(spark, folder):
     separate, shared = build_marts(trips, zones), build_marts_shared(trips, zones)
     for name in separate:
         assert sorted(spark_rows(shared[name]), key=str) == sorted(spark_rows(separate[name]), key=str), name
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stray_rows_by_file_matches_sql(spark, folder):
+    assert_matches_sql(jobs.stray_rows_by_file(spark, data_dir(folder)), data_dir(folder), jobs.STRAY_ROWS_BY_FILE_SQL)

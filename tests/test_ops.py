@@ -31,6 +31,7 @@ def test_ledger_folds_repeats_and_disorder(spark):
     from tessera.plans.runs import run_ledger
 
     t = dt.datetime(2024, 1, 1, 12, 0, 0)
+    # Made-up run events for the test.
     events = spark.createDataFrame(
         [
             ("aaaaaaaa", t + dt.timedelta(seconds=90), "success", '{"taxi_zones": 3, "zone_daily_stats":7}', None),
