@@ -23,6 +23,8 @@ from pyspark.sql.types import (
     LongType,
     ShortType,
     StringType,
+    StructField,
+    StructType,
     TimestampNTZType,
 )
 
@@ -51,6 +53,12 @@ class ColumnContract:
     def target_names(self) -> list[str]:
         return [c.target for c in self.columns] + [self.source_file]
 
+    @property
+    def target_schema(self) -> StructType:
+        """Schema of rows under the contract, the file tag last."""
+        return StructType([StructField(c.target, c.dtype, True) for c in self.columns]
+                          + [StructField(self.source_file, StringType(), True)])
+
 
 def _cast(column: Column, source_type: DataType, target_type: DataType) -> Column:
     # Floating values headed for an integer round to nearest, ties to even,

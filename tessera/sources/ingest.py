@@ -77,8 +77,13 @@ class Warehouse:
         rows.select("source_url", F.col("ingested_at").cast("timestamp_ntz"), F.col("row_count").cast("bigint")) \
             .coalesce(1).write.mode("append").parquet(self.ingest_log)
 
-    def read_raw_trips(self) -> DataFrame:
-        return self.spark.read.parquet(self.raw_trips)
+    def read_raw_trips(self, contract: ColumnContract = TRIP_CONTRACT) -> DataFrame:
+        """Raw trips with the contract's schema.
+
+        Giving the schema keeps the partition column (the file name) a string
+        even when names look like dates or numbers.
+        """
+        return self.spark.read.schema(contract.target_schema).parquet(self.raw_trips)
 
     def read_raw_zones(self) -> DataFrame:
         return self.spark.read.parquet(self.raw_zones)
