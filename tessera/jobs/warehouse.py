@@ -23,7 +23,7 @@ from tessera.plans import export as ex
 from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, build_marts_shared, zone_daily_stats
 from tessera.plans.runs import run_ledger
 from tessera.session import fresh_dir
-from tessera.sources.ingest import Warehouse, ingest_trip_files, ingest_zones, table_source_reader
+from tessera.sources.ingest import Warehouse, ingest_trip_files, ingest_zones, monthly_urls, table_source_reader
 from tessera.sources.storage import VersionedTables
 from tessera.sources.tables import load_table
 
@@ -35,7 +35,7 @@ MIN_SOURCE_ROWS = 1000
 
 
 def trip_urls(months) -> list[str]:
-    return [TRIP_URL_TEMPLATE.format(month=m) for m in months]
+    return monthly_urls(TRIP_URL_TEMPLATE, months)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -27,6 +27,11 @@ INGEST_LOG_SCHEMA = "source_url string, ingested_at timestamp_ntz, row_count big
 StepHook = Callable[[str], None]
 
 
+def monthly_urls(template: str, months: Sequence[str]) -> list[str]:
+    """Source URLs of pinned months, from a template with a ``{month}`` field."""
+    return [template.format(month=m) for m in months]
+
+
 def url_file_name(url: str) -> str:
     """The last segment of a source URL: the name rows are tagged with."""
     return url.rstrip("/").rsplit("/", 1)[-1]
