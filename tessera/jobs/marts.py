@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.jobs import inputs
 from tessera.operators.relational import month_range_filter
 from tessera.plans import marts as plan
-from tessera.sources.tables import load_table
 
 # --- SQL stating each result over the input tables (DuckDB dialect) ---------
 
@@ -174,10 +173,6 @@ def high_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
                                   min_revenue=100000, n=5)
 
 
-def raw_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "trip_records")
-
-
 def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and mean km per pickup zone, dropoff zone and month."""
     return plan.zone_pair_flows(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
