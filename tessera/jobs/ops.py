@@ -31,14 +31,17 @@ def ops_latest_runs(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
 
 
 def last_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard stat: status of the most recently started run."""
     return runs.last_run_status(_ledger(spark, data_dir))
 
 
 def runs_last_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard stat: runs started in the 24 hours before the reporting instant."""
     return runs.runs_last_24h(_ledger(spark, data_dir), RUNS_AS_OF)
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table: the latest ten runs with duration, counts and a short error."""
     return runs.recent_runs(_ledger(spark, data_dir), 10)
 
 
@@ -48,18 +51,22 @@ def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard series: sessions on the postgres database per sampled snapshot."""
     return dbstats.session_count(load_table(spark, data_dir, "db_sessions"))
 
 
 def sessions_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table: postgres sessions per application and state, largest first."""
     return dbstats.sessions_by_application(load_table(spark, data_dir, "db_sessions"))
 
 
 def statement_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard stat: distinct tracked statements in the statement log."""
     return dbstats.statement_count(load_table(spark, data_dir, "statement_log"))
 
 
 def top_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table: the fifteen most-called statements, monitoring queries left out."""
     return dbstats.top_statements(load_table(spark, data_dir, "statement_log"), 15)
 
 
@@ -69,6 +76,7 @@ def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_history_of(log: DataFrame) -> DataFrame:
+    """An ingest log as file names with time (to the minute) and row count, oldest first."""
     out = log.select(
         F.date_format(F.col("ingested_at"), "yyyy-MM-dd HH:mm").alias("ingested_at"),
         file_name_from_url(F.col("source_url")).alias("file_name"),

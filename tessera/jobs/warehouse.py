@@ -35,10 +35,12 @@ MIN_SOURCE_ROWS = 1000
 
 
 def trip_urls(months) -> list[str]:
+    """URLs of the monthly trip files of ``months``."""
     return monthly_urls(TRIP_URL_TEMPLATE, months)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in a fresh folder under the shared folder."""
     return Warehouse(spark, fresh_dir(spark, "warehouse"))
 
 

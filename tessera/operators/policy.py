@@ -48,6 +48,8 @@ RowFilter = Callable[[Claims], Column]
 
 @dataclass(frozen=True)
 class TablePolicy:
+    """What one role may do with one table."""
+
     columns: tuple[str, ...] | None = None  # None: every column
     rows: RowFilter | None = None  # None: every row
     aggregates: bool = False
@@ -58,6 +60,8 @@ class TablePolicy:
 
 @dataclass(frozen=True)
 class Policies:
+    """Table policies per role; unrestricted roles see everything."""
+
     roles: Mapping[str, Mapping[str, TablePolicy]]
     unrestricted_roles: frozenset[str] = field(default_factory=lambda: frozenset({"admin"}))
 

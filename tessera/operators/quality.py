@@ -169,4 +169,5 @@ def foreign_key_audit(child: DataFrame, parent: DataFrame, child_key: str, paren
 
 
 def with_verdict(audit: DataFrame) -> DataFrame:
+    """Add ``passed``: true when a constraint has no violations."""
     return audit.withColumn("passed", F.col("violations") == 0)

@@ -39,6 +39,7 @@ def taxi_zones(zones: DataFrame) -> DataFrame:
 
 
 def trips_in_span(trips: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> DataFrame:
+    """Trips whose pickup lies in the span of ``months``."""
     return month_range_filter(trips, "pickup_at", months)
 
 

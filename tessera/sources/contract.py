@@ -38,6 +38,8 @@ class ContractError(ValueError):
 
 @dataclass(frozen=True)
 class ContractColumn:
+    """One kept column: its source name, its name after ingest and its type."""
+
     source: str
     target: str
     dtype: DataType
@@ -45,6 +47,8 @@ class ContractColumn:
 
 @dataclass(frozen=True)
 class ColumnContract:
+    """The kept columns of a source, plus the column tagging rows with their file."""
+
     columns: tuple[ContractColumn, ...]
     # Name of the column tagging each row with the file it came from.
     source_file: str = "source_file"
