@@ -142,3 +142,30 @@ def test_delete_refuses_to_orphan(spark):
 def test_backfill_equals_full_rebuild_on_odd_data(spark):
     folder = data_dir("odd")
     assert_matches_sql(jobs.backfill_month(spark, folder), folder, ZONE_DAILY_STATS_SQL)
+
+
+@pytest.mark.parametrize("stop_at", ["zones_ingested", "trips_written", "staged"])
+def test_stop_then_rerun_holds_each_file_once(spark, scratch, stop_at):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, scratch)
+    reader = table_source_reader(load_table(spark, folder, "trip_records"))
+    lookup = load_table(spark, folder, "zone_lookup")
+    months = ["2023-01", "2023-02", "2023-03"]
+
+    def stop(step):
+        if step == stop_at:
+            raise jobs.RunStopped(step)
+
+    with pytest.raises(jobs.RunStopped):
+        ex.export_run(wh, jobs.trip_urls(months), reader, lookup, jobs.LOOKUP_URL, months, 1, on_step=stop)
+    stopped = run_ledger(ex.read_run_events(wh)).collect()
+    assert [r["status"] for r in stopped] == ["running"]
+    second = ex.export_run(wh, jobs.trip_urls(months), reader, lookup, jobs.LOOKUP_URL, months, 1)
+    ledger = {r["run_id"]: r["status"] for r in run_ledger(ex.read_run_events(wh)).collect()}
+    assert ledger[second] == "success" and ledger[stopped[0]["run_id"]] == "running"
+    names = [f"yellow_tripdata_{m}.parquet" for m in months]
+    source = load_table(spark, folder, "trip_records").filter(F.col("source_file").isin(names))
+    expected = {r["source_file"]: r["count"] for r in source.groupBy("source_file").count().collect()}
+    raw = {r["source_file"]: r["count"] for r in wh.read_raw_trips().groupBy("source_file").count().collect()}
+    assert raw == expected
+    assert wh.read_ingest_log().count() == 1 + len(months)
