@@ -74,3 +74,17 @@ def test_live_top_n_over_arrivals_and_replays(spark, scratch):
     live.merge_top_n(tables, "live_top_n", articles.limit(3), last, order, 5, columns)
     live.merge_top_n(tables, "live_top_n", articles, 0, order, 5, columns)
     assert tables.read("live_top_n").collect() == before
+
+
+def test_live_run_status_over_arrivals_with_repeats(spark, scratch):
+    folder = data_dir("odd")
+    events = load_table(spark, folder, "run_events")
+    tables = VersionedTables(spark, f"{scratch}/tables")
+    # The odd events carry exact repeats; landing them twice adds more repeats.
+    arrived = _land(events.unionByName(events.limit(50)), f"{scratch}/landing", 3)
+    for _ in range(3):
+        next(arrived)
+        stream = live.file_stream(spark, f"{scratch}/landing/*", events.schema)
+        live.live_run_status(stream, tables, f"{scratch}/cp", 5)
+    assert_matches_sql(tables.read("live_run_status").select("run_id", "status", "rows_loaded"), folder,
+                       jobs.LIVE_RUN_STATUS_SQL)
