@@ -14,10 +14,12 @@ MAX_BROADCAST_ROWS = 100_000
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
-    large the input is.
+    ``take`` scans partitions incrementally and stops once ``max_rows + 1``
+    rows are found, so a large input costs a few partitions, not a full
+    scan.  Only a constant column comes back: at most ``max_rows + 1`` tiny
+    rows.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
