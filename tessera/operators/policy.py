@@ -129,11 +129,11 @@ def guarded_rows(rows: DataFrame, table: DataFrame, policies: Policies, role: st
     presets = dict(policy.insert_presets(claims)) if policy.insert_presets else {}
     shaped = rows.withColumns(presets) if presets else rows
     if policy.insert_check is not None:
-        if shaped.filter(~F.coalesce(policy.insert_check(claims), F.lit(False))).limit(1).count():
+        if not shaped.filter(~F.coalesce(policy.insert_check(claims), F.lit(False))).isEmpty():
             raise AccessDenied(f"check failed for insert into {table_name}")
-    if shaped.join(table.select(key), key, "left_semi").limit(1).count():
+    if not shaped.join(table.select(key), key, "left_semi").isEmpty():
         raise AccessDenied(f"insert into {table_name} repeats an existing {key}")
-    if shaped.groupBy(key).count().filter(F.col("count") > 1).limit(1).count():
+    if not shaped.groupBy(key).count().filter(F.col("count") > 1).isEmpty():
         raise AccessDenied(f"insert into {table_name} repeats {key}")
     out = []
     for f in table.schema.fields:

@@ -169,3 +169,27 @@ def test_stop_then_rerun_holds_each_file_once(spark, scratch, stop_at):
     raw = {r["source_file"]: r["count"] for r in wh.read_raw_trips().groupBy("source_file").count().collect()}
     assert raw == expected
     assert wh.read_ingest_log().count() == 1 + len(months)
+
+
+def test_insert_returning_fills_ids_and_defaults_and_rejects_bad_rows(spark):
+    import datetime as dt
+
+    from tessera.operators.mutate import insert_returning
+
+    articles = spark.createDataFrame(
+        [(1, "a", 10, True, dt.datetime(2024, 1, 1)), (7, "b", 11, False, dt.datetime(2024, 1, 2))],
+        "id bigint, title string, author_id bigint, is_published boolean, created_at timestamp_ntz")
+    authors = spark.createDataFrame([(10, "x"), (11, "y")], "id bigint, name string")
+    now = dt.datetime(2025, 1, 1, 12, 0, 0)
+    defaults = {"is_published": F.lit(False), "created_at": F.lit("2025-01-01 12:00:00").cast("timestamp_ntz")}
+    rows = spark.createDataFrame([(1, "new", 10, None), (2, "newer", 11, True)],
+                                 "position int, title string, author_id bigint, is_published boolean")
+    out = sorted(tuple(r) for r in insert_returning(articles, rows, defaults=defaults, not_null=["title"],
+                                                    foreign_keys=[("author_id", authors, "id")]).collect())
+    assert out == [(8, "new", 10, False, now), (9, "newer", 11, True, now)]
+    null_title = spark.createDataFrame([(1, None, 10, None)], rows.schema)
+    with pytest.raises(MutationRejected):
+        insert_returning(articles, null_title, defaults=defaults, not_null=["title"])
+    unknown = spark.createDataFrame([(1, "t", 99, None)], rows.schema)
+    with pytest.raises(MutationRejected):
+        insert_returning(articles, unknown, defaults=defaults, foreign_keys=[("author_id", authors, "id")])
