@@ -23,5 +23,10 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marts(spark: SparkSession, data_dir: str, months: Sequence[str] = DEFAULT_MONTHS) -> dict[str, DataFrame]:
-    """The three marts, both fact marts fed by one scan of the trips."""
-    return build_marts_shared(trips(spark, data_dir), zones(spark, data_dir), months)
+    """The three marts as lazy plans for jobs that read them once.
+
+    Nothing is cached, since such a job hands its plan to the caller and
+    could not release a cache; the export and refresh paths, which write the
+    marts themselves, share one cached scan instead.
+    """
+    return build_marts_shared(trips(spark, data_dir), zones(spark, data_dir), months, cache=False)
