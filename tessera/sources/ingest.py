@@ -153,7 +153,7 @@ def pending_sources(wh: Warehouse, urls: Sequence[str]) -> list[str]:
 
 def ingest_trip_files(wh: Warehouse, urls: Sequence[str], read_sources: SourceReader, min_rows: int = 1000,
                       now: dt.datetime | None = None, on_step: StepHook | None = None,
-                      source_col: str = "source_file") -> DataFrame:
+                      source_col: str = "source_file", cluster_by: str | None = "pickup_at") -> DataFrame:
     """Append pending trip files to raw trips, in order, gated on size.
 
     All pending files are counted in one aggregation first.  Files before the
@@ -181,7 +181,13 @@ def ingest_trip_files(wh: Warehouse, urls: Sequence[str], read_sources: SourceRe
     accepted_names = [url_file_name(u) for u in accepted]
     if accepted:
         step("trips_checked")
-        (batch.filter(F.col(source_col).isin(accepted_names))
+        # Rows are sorted by ``cluster_by`` (pickup time) within each file's
+        # partition, so Parquet min/max statistics let time-range reads (the
+        # month span, a backfill's rescan) skip row groups.
+        accepted_rows = batch.filter(F.col(source_col).isin(accepted_names))
+        if cluster_by:
+            accepted_rows = accepted_rows.sortWithinPartitions(source_col, cluster_by)
+        (accepted_rows
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(source_col).parquet(wh.raw_trips))
         step("trips_written")
