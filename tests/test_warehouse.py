@@ -193,3 +193,13 @@ def test_insert_returning_fills_ids_and_defaults_and_rejects_bad_rows(spark):
     unknown = spark.createDataFrame([(1, "t", 99, None)], rows.schema)
     with pytest.raises(MutationRejected):
         insert_returning(articles, unknown, defaults=defaults, foreign_keys=[("author_id", authors, "id")])
+
+
+def test_insert_numbers_unpositioned_rows_by_order(spark):
+    from tessera.operators.mutate import insert_returning
+
+    table = spark.createDataFrame([(5, "a")], "id bigint, title string")
+    rows = spark.range(0, 50, numPartitions=5).select(F.concat(F.lit("t"), F.lpad(F.col("id").cast("string"), 2, "0"))
+                                                      .alias("title"))
+    out = {r["title"]: r["id"] for r in insert_returning(table, rows, order=[F.col("title").desc()]).collect()}
+    assert out == {f"t{i:02d}": 5 + 50 - i for i in range(50)}
