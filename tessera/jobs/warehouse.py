@@ -151,16 +151,24 @@ def warehouse_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.inspect(wh)
 
 
-def backfill_month(spark: SparkSession, data_dir: str, month: str = "2024-12", min_rows: int = 0) -> DataFrame:
-    """Backfill one month into a warehouse holding the months before it."""
+def backfilled_marts(spark: SparkSession, data_dir: str, month: str = "2024-12",
+                     min_rows: int = 0) -> dict[str, DataFrame]:
+    """Both fact marts after backfilling ``month`` into a warehouse holding the months before it."""
     before = [m for m in DEFAULT_MONTHS if m < month]
     wh = _loaded_warehouse(spark, data_dir, before)
-    for name, df in build_marts_shared(wh.read_raw_trips(), wh.read_raw_zones(), before).items():
-        if name != "taxi_zones":
-            wh.tables.write(name, df)
-    refreshed = ex.backfill_month(wh, month, before, TRIP_URL_TEMPLATE.format(month=month),
-                                  _reader(spark, data_dir), min_rows)
-    return refreshed["zone_daily_stats"]
+    marts = build_marts_shared(wh.read_raw_trips(), wh.read_raw_zones(), before)
+    try:
+        for name in ("zone_daily_stats", "payment_daily_stats"):
+            wh.tables.write(name, marts[name])
+    finally:
+        marts.release()
+    return ex.backfill_month(wh, month, before, TRIP_URL_TEMPLATE.format(month=month), _reader(spark, data_dir),
+                             min_rows)
+
+
+def backfill_month(spark: SparkSession, data_dir: str, month: str = "2024-12", min_rows: int = 0) -> DataFrame:
+    """The zone-day mart after backfilling one month into a warehouse holding the months before it."""
+    return backfilled_marts(spark, data_dir, month, min_rows)["zone_daily_stats"]
 
 
 def zone_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

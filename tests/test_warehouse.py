@@ -140,8 +140,12 @@ def test_delete_refuses_to_orphan(spark):
 
 
 def test_backfill_equals_full_rebuild_on_odd_data(spark):
+    from tessera.jobs.marts import PAYMENT_DAILY_STATS_SQL
+
     folder = data_dir("odd")
-    assert_matches_sql(jobs.backfill_month(spark, folder), folder, ZONE_DAILY_STATS_SQL)
+    marts = jobs.backfilled_marts(spark, folder)
+    assert_matches_sql(marts["zone_daily_stats"], folder, ZONE_DAILY_STATS_SQL)
+    assert_matches_sql(marts["payment_daily_stats"], folder, PAYMENT_DAILY_STATS_SQL)
 
 
 @pytest.mark.parametrize("stop_at", ["zones_ingested", "trips_written", "staged"])
