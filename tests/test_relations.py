@@ -62,3 +62,15 @@ def test_materialized_view_keeps_rows_as_of_refresh(spark, scratch):
     fewer = articles.filter(F.col("id") % 2 == 0)
     assert app.published_articles(authors, fewer).count() < count
     assert tables.read("published_articles").count() == count
+
+
+def test_empty_filter_keeps_every_row_and_null_drops(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.relational import any_of, filter_where
+
+    df = spark.createDataFrame([(1, "A"), (2, None), (300, None)], "zone_id int, borough string")
+    assert filter_where(df).count() == 3
+    assert filter_where(df, any_of()).count() == 3
+    kept = filter_where(df, any_of(F.col("borough") == "A", F.col("zone_id") > 260)).collect()
+    assert sorted(r["zone_id"] for r in kept) == [1, 300]
