@@ -171,26 +171,56 @@ FROM ingest_log
 """
 
 
-def dashboard_panels_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One refresh of all nine dashboard panels over the marts, ledger and logs."""
-    from tessera.jobs import inputs
+def panels_of_warehouse(wh, data_dir: str) -> DataFrame:
+    """All nine panels over a warehouse's published marts and the database logs.
+
+    The marts come from the published snapshot (resolved once per refresh),
+    never from raw trips, so a refresh costs the size of the marts, not of
+    the trips.
+    """
+    from tessera.plans import export as ex
     from tessera.plans.dashboard import dashboard_panels
 
-    return dashboard_panels(inputs.marts(spark, data_dir), _ledger(spark, data_dir),
-                            load_table(spark, data_dir, "db_sessions"), load_table(spark, data_dir, "statement_log"),
-                            RUNS_AS_OF)
+    spark = wh.spark
+    marts = ex.published_marts(wh)
+    if marts is None:
+        raise RuntimeError("nothing is published yet")
+    return dashboard_panels(marts, _ledger(spark, data_dir), load_table(spark, data_dir, "db_sessions"),
+                            load_table(spark, data_dir, "statement_log"), RUNS_AS_OF)
+
+
+def _published_warehouse(spark: SparkSession, data_dir: str):
+    from tessera.jobs import inputs
+    from tessera.plans import export as ex
+    from tessera.session import fresh_dir
+    from tessera.sources.ingest import Warehouse
+
+    wh = Warehouse(spark, fresh_dir(spark, "dashboard"))
+    run_id = ex.new_run_id()
+    ex.stage_marts(wh, inputs.marts(spark, data_dir), run_id)
+    ex.publish_snapshot(wh, run_id, audit=False)
+    return wh
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's panels as one job; :func:`start_dashboard` repeats it every ten seconds."""
-    return dashboard_panels_from(spark, data_dir)
+    """One refresh of the nine dashboard panels against published marts.
+
+    The marts are published once into a fresh warehouse; the panels then
+    read that snapshot.  :func:`start_dashboard` repeats the refresh every
+    ten seconds.
+    """
+    return panels_of_warehouse(_published_warehouse(spark, data_dir), data_dir)
+
 
+def start_dashboard(spark: SparkSession, wh, data_dir: str, root: str, interval: str = "10 seconds"):
+    """Refresh the panels of ``wh`` every ``interval`` into versions under ``root``.
 
-def start_dashboard(spark: SparkSession, data_dir: str, root: str, interval: str = "10 seconds"):
-    """Start refreshing the panels every ``interval`` into versions under ``root``."""
+    Each refresh resolves the latest publication again, so a new publish
+    shows on the next tick.
+    """
     from tessera.sources.storage import VersionedTables
     from tessera.streaming.live import refresh_every
 
     tables = VersionedTables(spark, root)
-    return refresh_every(spark, lambda: dashboard_panels_from(spark, data_dir), tables, "dashboard",
+    return refresh_every(spark, lambda: panels_of_warehouse(wh, data_dir), tables, "dashboard",
                          f"{root}/checkpoint", interval)

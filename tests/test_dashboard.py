@@ -18,10 +18,21 @@ def test_all_panels_present_and_consistent(spark):
     assert [json.loads(r["payload"])["calls"] for r in top] == [e[0][1] for e in expected]
     status = [json.loads(r["payload"])["status"] for r in rows if r["panel"] == "last_run_status"]
     assert status == [duck_rows(folder, ops.LAST_RUN_STATUS_SQL)[0][0]]
+    days = sorted((json.loads(r["payload"]) for r in rows if r["panel"] == "trips_per_day"), key=lambda p: p["time"])
+    expected_days = duck_rows(folder, ops_trips_per_day_sql())
+    assert [p["trips"] for p in days] == [e[1][1] for e in sorted(expected_days)]
+
+
+def ops_trips_per_day_sql():
+    from tessera.jobs.marts import TRIPS_PER_DAY_SQL
+
+    return TRIPS_PER_DAY_SQL
 
 
 def test_refresh_runs_on_a_clock(spark, scratch):
-    query = ops.start_dashboard(spark, data_dir("sf0.001"), scratch, interval="1 second")
+    folder = data_dir("sf0.001")
+    wh = ops._published_warehouse(spark, folder)
+    query = ops.start_dashboard(spark, wh, folder, scratch, interval="1 second")
     tables = VersionedTables(spark, scratch)
     try:
         deadline = time.time() + 120
