@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.marts import DEFAULT_MONTHS, build_marts_shared
+from tessera.plans.marts import DEFAULT_MONTHS, build_marts
 from tessera.sources.contract import TRIP_CONTRACT, contract_scan
 from tessera.sources.tables import load_table
 from tessera.sources.zones import zones_from_lookup
@@ -25,8 +25,9 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def marts(spark: SparkSession, data_dir: str, months: Sequence[str] = DEFAULT_MONTHS) -> dict[str, DataFrame]:
     """The three marts as lazy plans for jobs that read them once.
 
-    Nothing is cached, since such a job hands its plan to the caller and
-    could not release a cache; the export and refresh paths, which write the
-    marts themselves, share one cached scan instead.
+    Each fact mart aggregates the trips directly: such a job hands its plan
+    to the caller and could not release a shared cache.  The export and
+    refresh paths, which write the marts themselves, share one cached scan
+    instead (``build_marts_shared``).
     """
-    return build_marts_shared(trips(spark, data_dir), zones(spark, data_dir), months, cache=False)
+    return build_marts(trips(spark, data_dir), zones(spark, data_dir), months)

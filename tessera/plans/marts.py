@@ -140,21 +140,16 @@ class MartSet(dict):
             self._shared.unpersist()
 
 
-def build_marts_shared(trips: DataFrame, zones: DataFrame, months: Sequence[str] = DEFAULT_MONTHS,
-                       cache: bool = True) -> MartSet:
-    """The three marts from a single scan of the trips.
-
-    Both fact marts are roll-ups of the per zone, label and day partial sums.
-    With ``cache`` the sums are cached (memory, spilling to disk) so that
-    marts written by separate jobs share them; cached blocks keep their
-    lineage, so a lost executor's share is recomputed rather than lost.
-    Without it, a single plan that reads both marts (a profile, an audit)
-    still scans once: the identical partial-sum exchange is reused.
-    Results equal :func:`build_marts`.
+def build_marts_shared(trips: DataFrame, zones: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> MartSet:
+    """The three marts from a single scan of the trips, for writing them together.
+
+    Both fact marts are roll-ups of the per zone, label and day partial sums,
+    which are cached (memory, spilling to disk) so that marts written by
+    separate jobs share them; cached blocks keep their lineage, so a lost
+    executor's share is recomputed rather than lost.  Call ``release()`` on
+    the result once the marts are written.  Results equal :func:`build_marts`.
     """
-    facts = trip_day_facts(trips, months)
-    if cache:
-        facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    facts = trip_day_facts(trips, months).persist(StorageLevel.MEMORY_AND_DISK)
     zone_ids = zones.select(F.col("zone_id").alias("pu_zone_id"))
     known = facts.join(maybe_broadcast(zone_ids), "pu_zone_id", "left_semi")
     by_zone = known.groupBy(F.col("pu_zone_id").alias("zone_id"), "day").agg(
@@ -176,7 +171,7 @@ def build_marts_shared(trips: DataFrame, zones: DataFrame, months: Sequence[str]
         "payment_type", "day", "trips",
         round_decimal(require_finite(F.col("__amount"), "total_amount"), 14, 2).alias("total_amount"))
     return MartSet({"taxi_zones": taxi_zones(zones), "zone_daily_stats": zone_days, "payment_daily_stats": payments},
-                   facts if cache else None)
+                   facts)
 
 
 def mart_totals(stats: DataFrame) -> DataFrame:
