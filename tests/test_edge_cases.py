@@ -21,6 +21,7 @@ def _t(text):
 
 @pytest.fixture()
 def trips(spark):
+    # Hand-made trips for the test, one per rule they exercise.
     rows = [
         (1, _t("2024-01-01 00:00:00"), 1.0, 1, 10.0, 2.0, 12.0),
         (1, _t("2024-01-01 08:00:00"), 3.0, 2, 0.5, 5.0, 5.5),
