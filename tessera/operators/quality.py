@@ -137,24 +137,41 @@ def value_range_gate(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -
     return long.withColumn("passed", F.col("out_of_range") == 0)
 
 
-def table_constraint_audit(df: DataFrame, table: str, key: Sequence[str], not_null: Sequence[str]) -> DataFrame:
-    """Primary key and NOT NULL verdicts of one table from a single grouped pass.
-
-    Rows are grouped on the key once; each group reports its size and its
-    NULLs per column.  Key violations are the rows of groups that repeat or
-    have a NULL key part.
+def table_constraint_audit(df: DataFrame, table: str, key: Sequence[str], not_null: Sequence[str],
+                           foreign_keys: Sequence[tuple[str, DataFrame, str, str]] = ()) -> DataFrame:
+    """Primary key, NOT NULL and foreign key verdicts of one table from a single grouped pass.
+
+    Each ``(column, parent, parent_key, name)`` foreign key first tags every
+    row with whether its parent exists, through a left join to the parent's
+    distinct keys (broadcast when proven small).  Rows are then grouped on
+    the key once; each group reports its size, its NULLs per column and its
+    orphans.  Key violations are the rows of groups that repeat or have a
+    NULL key part; foreign key violations are rows whose non-NULL key has no
+    parent.
     """
+    tagged = df
+    for i, (column, parent, parent_key, _name) in enumerate(foreign_keys):
+        keys = (parent.select(F.col(parent_key).alias(f"__fk{i}")).filter(F.col(f"__fk{i}").isNotNull())
+                .distinct().withColumn(f"__has{i}", F.lit(True)))
+        tagged = tagged.join(maybe_broadcast(keys), F.col(column) == F.col(f"__fk{i}"), "left")
     any_null = None
     for k in key:
         any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()
-    groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"),
-                                  *[F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in not_null])
+    orphan_counts = [
+        F.count_if(F.col(column).isNotNull() & F.col(f"__has{i}").isNull()).alias(f"__orphan{i}")
+        for i, (column, _p, _k, _n) in enumerate(foreign_keys)
+    ]
+    groups = tagged.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"),
+                                      *[F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in not_null],
+                                      *orphan_counts)
     bad_key = (F.col("__n") > 1) | any_null
+    names = ["pk", *[f"not_null:{c}" for c in not_null], *[fk[3] for fk in foreign_keys]]
     totals = groups.agg(
         F.coalesce(F.sum(F.when(bad_key, F.col("__n")).otherwise(0)), F.lit(0)).cast("bigint").alias("pk"),
         *[F.coalesce(F.sum(f"__null_{c}"), F.lit(0)).cast("bigint").alias(f"not_null:{c}") for c in not_null],
+        *[F.coalesce(F.sum(f"__orphan{i}"), F.lit(0)).cast("bigint").alias(fk[3])
+          for i, fk in enumerate(foreign_keys)],
     )
-    names = ["pk", *[f"not_null:{c}" for c in not_null]]
     long = totals.select(*[F.col(f"`{n}`") for n in names]).unpivot([], [F.col(f"`{n}`") for n in names],
                                                                        "constraint_name", "violations")
     return long.select(F.lit(table).alias("table_name"), "constraint_name", "violations")

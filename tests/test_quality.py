@@ -54,3 +54,11 @@ def test_audit_catches_duplicate_key_and_null(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_table_statistics_matches_sql(spark, folder):
     assert_matches_sql(jobs.table_statistics(spark, data_dir(folder)), data_dir(folder), jobs.TABLE_STATISTICS_SQL)
+
+
+def test_audit_counts_orphans_in_the_same_pass(spark):
+    child = spark.createDataFrame([(1, 1), (1, 2), (5, 3), (None, 4), (5, 4)], "zone_id int, k int")
+    parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "zone_id int")
+    rows = {r["constraint_name"]: r["violations"] for r in
+            q.table_constraint_audit(child, "c", ["k"], ["zone_id"], [("zone_id", parent, "zone_id", "fk")]).collect()}
+    assert rows == {"pk": 2, "not_null:zone_id": 1, "fk": 2}
