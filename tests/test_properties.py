@@ -45,3 +45,26 @@ def test_month_span_covers_every_pinned_month(months):
     assert lo == min(dt.datetime(y, m, 1) for y, m in months)
     last_y, last_m = max(months)
     assert hi == (dt.datetime(last_y + 1, 1, 1) if last_m == 12 else dt.datetime(last_y, last_m + 1, 1))
+
+
+@SETTINGS
+@given(st.lists(st.integers(-10**9, 10**9), min_size=1, max_size=30))
+def test_round_decimal_is_half_away_from_zero_on_written_values(spark, thousandths):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tessera.functions.scalars import round_decimal
+
+    df = spark.createDataFrame([(k / 1000,) for k in thousandths], "x double")
+    got = [r[0] for r in df.select(round_decimal(F.col("x"), 14, 2)).collect()]
+    expected = [(Decimal(k) / 1000).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for k in thousandths]
+    assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(-3, 9)), min_size=1, max_size=20))
+def test_payment_labels_cover_every_code(spark, codes):
+    from tessera.functions.scalars import OTHER_PAYMENT, PAYMENT_LABELS, payment_label
+
+    df = spark.createDataFrame([(c,) for c in codes], "code int")
+    got = [r[0] for r in df.select(payment_label(F.col("code"))).collect()]
+    assert got == [PAYMENT_LABELS.get(c, OTHER_PAYMENT) for c in codes]
