@@ -189,7 +189,8 @@ def panels_of_warehouse(wh, data_dir: str) -> DataFrame:
                             load_table(spark, data_dir, "statement_log"), RUNS_AS_OF)
 
 
-def _published_warehouse(spark: SparkSession, data_dir: str):
+def published_warehouse(spark: SparkSession, data_dir: str):
+    """A fresh warehouse with the marts of ``data_dir`` staged and published once."""
     from tessera.jobs import inputs
     from tessera.plans import export as ex
     from tessera.session import fresh_dir
@@ -209,7 +210,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     read that snapshot.  :func:`start_dashboard` repeats the refresh every
     ten seconds.
     """
-    return panels_of_warehouse(_published_warehouse(spark, data_dir), data_dir)
+    return panels_of_warehouse(published_warehouse(spark, data_dir), data_dir)
 
 
 def start_dashboard(spark: SparkSession, wh, data_dir: str, root: str, interval: str = "10 seconds"):

@@ -4,6 +4,7 @@ import json
 import time
 
 from tessera.jobs import ops
+from tessera.jobs.marts import TRIPS_PER_DAY_SQL
 from tessera.plans.dashboard import PANELS
 from tessera.sources.storage import VersionedTables
 from tests.support import data_dir, duck_rows
@@ -19,19 +20,13 @@ def test_all_panels_present_and_consistent(spark):
     status = [json.loads(r["payload"])["status"] for r in rows if r["panel"] == "last_run_status"]
     assert status == [duck_rows(folder, ops.LAST_RUN_STATUS_SQL)[0][0]]
     days = sorted((json.loads(r["payload"]) for r in rows if r["panel"] == "trips_per_day"), key=lambda p: p["time"])
-    expected_days = duck_rows(folder, ops_trips_per_day_sql())
+    expected_days = duck_rows(folder, TRIPS_PER_DAY_SQL)
     assert [p["trips"] for p in days] == [e[1][1] for e in sorted(expected_days)]
 
 
-def ops_trips_per_day_sql():
-    from tessera.jobs.marts import TRIPS_PER_DAY_SQL
-
-    return TRIPS_PER_DAY_SQL
-
-
 def test_refresh_runs_on_a_clock(spark, scratch):
     folder = data_dir("sf0.001")
-    wh = ops._published_warehouse(spark, folder)
+    wh = ops.published_warehouse(spark, folder)
     query = ops.start_dashboard(spark, wh, folder, scratch, interval="1 second")
     tables = VersionedTables(spark, scratch)
     try:
