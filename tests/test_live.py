@@ -88,3 +88,21 @@ def test_live_run_status_over_arrivals_with_repeats(spark, scratch):
         live.live_run_status(stream, tables, f"{scratch}/cp", 5)
     assert_matches_sql(tables.read("live_run_status").select("run_id", "status", "rows_loaded"), folder,
                        jobs.LIVE_RUN_STATUS_SQL)
+
+
+def test_live_mart_takes_late_rows(spark, scratch):
+    folder = data_dir("sf0.001")
+    raw = load_table(spark, folder, "trip_records")
+    tables = VersionedTables(spark, f"{scratch}/tables")
+    zones = inputs.zones(spark, folder)
+    # The newest trips arrive first; a second batch brings rows dated long before them.
+    pickup = F.col("tpep_pickup_datetime")
+    recent = raw.filter(pickup >= F.lit("2024-07-01").cast("timestamp_ntz"))
+    late = raw.filter((pickup < F.lit("2024-07-01").cast("timestamp_ntz")) | pickup.isNull())
+    recent.coalesce(1).write.parquet(f"{scratch}/landing/part-000")
+    live.keep_zone_daily_stats(live.file_stream(spark, f"{scratch}/landing/*", raw.schema), zones, tables,
+                               f"{scratch}/cp")
+    late.coalesce(1).write.parquet(f"{scratch}/landing/part-001")
+    live.keep_zone_daily_stats(live.file_stream(spark, f"{scratch}/landing/*", raw.schema), zones, tables,
+                               f"{scratch}/cp")
+    assert_matches_sql(tables.read("zone_daily_stats"), folder, ZONE_DAILY_STATS_SQL)
