@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import month_span, wall_clock
@@ -101,12 +101,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position in a total ``order`` without a single-task window.
 
-    The rows are range-partitioned and sorted (a distributed sort); each row is
-    numbered within its partition, and a table with one row per partition (its
-    size is bounded by the partition count, never by the data) supplies each
-    partition's offset.  The sorted, numbered rows are checkpointed to the
-    shared folder first so both uses see the same partitioning even if tasks
-    are retried.
+    The rows are range-partitioned and sorted (a distributed sort) and each
+    row is numbered within its partition.  The driver then receives one count
+    per partition (bounded by the partition count, never by the data) and
+    turns them into offsets, which go back as a small broadcast table.  The
+    sorted, numbered rows are checkpointed to the shared folder first, so the
+    counts and the numbering see the same partitioning even if tasks are
+    retried.
     """
     spark = df.sparkSession
     from tessera.session import shared_dir
@@ -116,9 +117,12 @@ def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank")
                 .withColumn("__part", F.spark_partition_id())
                 .withColumn("__pos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
-    per_part = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    ranked = numbered.join(F.broadcast(offsets.select("__part", "__first", "__offset")), "__part")
+    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first")).collect()
+    offsets, running = [], 0
+    for row in sorted(sizes, key=lambda r: r["__part"]):
+        offsets.append((row["__part"], row["__first"], running))
+        running += row["__n"]
+    table = spark.createDataFrame(offsets, "__part int, __first bigint, __offset bigint")
+    ranked = numbered.join(F.broadcast(table), "__part")
     rank = F.col("__offset") + (F.col("__pos") - F.col("__first")) + F.lit(1)
-    return ranked.withColumn(name, rank.cast("bigint")).drop("__part", "__pos", "__first", "__offset", "__n")
+    return ranked.withColumn(name, rank.cast("bigint")).drop("__part", "__pos", "__first", "__offset")
