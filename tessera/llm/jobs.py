@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document; a fifth of the labels is held out of training."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", fold(F.col("doc_id"), 5) == 0)
-    labels = load_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.filter(~F.col("held_out")).join(labels, "doc_id").select("text", "toxic"))
+    labels = load_table(spark, data_dir, "labels").filter(fold(F.col("doc_id"), 5) != 0)
+    model = toxicity.train(toxicity.with_labels(docs, labels))
     return toxicity.score_texts(docs, model).select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))

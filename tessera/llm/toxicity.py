@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tessera.llm.tables import stored
 from tessera.llm.words import words
 
 DISCOUNT = 6.0
@@ -81,6 +82,18 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                      pa.array(np.add.reduceat((t == 1).astype(np.int64), starts))], ["word", "ordinary", "toxic"])
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, most: int = 200_000) -> DataFrame:
+    """Texts of ``docs`` with the labels that training uses: all, or about ``most`` of them, chosen by hash.
+
+    The bound lets every executor hold the labels, so the texts stay where they
+    are.  Repeated or missing ids are fine: each labelled row counts.
+    """
+    labels = labels.select("doc_id", "toxic").filter("toxic is not null")
+    share = int(min(1.0, most / max(1, labels.count())) * (1 << 20))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
+    return docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
 def train(labelled: DataFrame, capacity: int = 1 << 18) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of all rows; rows without a label are left out.
 
@@ -89,8 +102,8 @@ def train(labelled: DataFrame, capacity: int = 1 << 18) -> ToxicityModel:
     as rare.  Without texts of both classes, every text scores below 0.5.
     """
     labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
-    counts = (labelled.mapInArrow(_document_counts, "word long, ordinary long, toxic long")
-              .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    counts = stored(labelled.mapInArrow(_document_counts, "word long, ordinary long, toxic long")
+                    .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "word-counts")
     common = (counts.filter((F.col("ordinary") > DISCOUNT) | (F.col("toxic") > DISCOUNT))
               .orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "word").limit(capacity).toPandas())
     total = counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("double").alias(n) for n, x in {
