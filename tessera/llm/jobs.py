@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, mixing, secrets, toxicity, url_model
+from tessera.llm import chat, decontamination, embeddings, language_model, line_dedup, mixing, secrets, shingle_join, toxicity, url_model
 from tessera.llm.words import word_count
 from tessera.session import fresh_dir
 from tessera.sources.tables import load_table
@@ -66,3 +66,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(toxicity.with_labels(docs, labels))
     return toxicity.score_texts(docs, model).select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors of equal label, with the smallest id of each group kept."""
+    return embeddings.near_duplicate_vectors(load_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, exactly or nearly."""
+    return decontamination.find_leaks(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def shingle_join_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are alike to 85 % or more."""
+    return shingle_join.near_duplicates(load_table(spark, data_dir, "documents"), n=4, percent=85)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return line_dedup.drop_repeated_lines(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of each document; a tenth of the documents is held out of training."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("learned", fold(F.col("doc_id"), 10) != 0)
+    scores = language_model.score_documents(docs)
+    return scores.withColumn("held_out", fold(F.col("doc_id"), 10) == 0).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
