@@ -32,14 +32,16 @@ def within_edits(a: Column, b: Column) -> Column:
     around the diagonal: rows where the table grows or falls from one to the
     next, and whether the character matches there.
     """
-    left, right = F.split(a, ""), F.split(b, "")
     n, m = F.length(a), F.length(b)
+    left, nothing = F.split(a, ""), F.lit(None).cast("string")
+    # The k-th of these has, beside each character of b, the one that stands k - EDITS further on in a.
+    beside = [F.concat(F.array(*[nothing] * (EDITS - k)), left) if k < EDITS else F.slice(left, k - EDITS + 1, n + 1) for k in range(BAND)]
+    pairs = F.slice(F.arrays_zip(F.split(b, "").alias("own"), *[x.alias(f"near{k}") for k, x in enumerate(beside)]), 1, m)
 
-    def matches(at: Column) -> Column:
+    def matches(c: Column) -> Column:
         total = F.lit(0)
         for k in range(BAND):
-            same = F.get(left, at - 1 + k - EDITS) == F.get(right, at - 1)
-            total = total + F.when(F.coalesce(same, F.lit(False)), 1 << k).otherwise(0)
+            total = total + F.when(c["own"] == c[f"near{k}"], 1 << k).otherwise(0)
         return total
 
     def step(state: Column, match: Column) -> Column:
@@ -70,7 +72,7 @@ def within_edits(a: Column, b: Column) -> Column:
             distance = distance - F.when(beyond, change).otherwise(0)
         return distance <= EDITS
 
-    compared = F.aggregate(F.transform(F.sequence(F.lit(1), m), matches), start, step, at_end)
+    compared = F.aggregate(F.transform(pairs, matches), start, step, at_end)
     return F.when(F.abs(n - m) > EDITS, False).when((m == 0) | (n == 0), F.greatest(n, m) <= EDITS).otherwise(compared)
 
 

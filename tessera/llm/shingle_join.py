@@ -1,12 +1,13 @@
 """Link documents by the Jaccard similarity of their word shingles, without losing a link.
 
-Shingles are hashed into groups.  Similar sets differ in few shingles, so with
-more groups than they can differ in, some group is the same in both: equal
-groups bring all candidates together, in clusters.  The members of a cluster
-are points, their coordinates the numbers of shingles per group, packed into
-the leaves of an R-tree.  The summed minima of two leaves' largest coordinates
-bound every overlap between them; pairs of leaves that can't reach the
-similarity are dropped, and for the others all overlaps are counted exactly.
+Similar sets differ in few shingles, so they share one of each other's first
+few in any fixed order; with the rarest first, sharing one is telling.  That
+brings all candidates together, in clusters.  There, shingles are hashed into
+groups, and a set becomes a point whose coordinates are its numbers of
+shingles per group.  The points are packed into the leaves of an R-tree.  The
+summed minima of two leaves' largest coordinates bound every overlap between
+them; pairs of leaves that can't reach the similarity are dropped, and for the
+others all overlaps are counted exactly.
 """
 
 from __future__ import annotations
@@ -15,26 +16,54 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components, local_roots
 from tessera.llm.tables import stored, with_position
-from tessera.llm.words import Words, mix, shingles, words
+from tessera.llm.words import Words, mix, ranked_shingles, words
 
 COORDINATES = 32
 LEAF_SETS, LEAF_SHINGLES = 256, 1 << 17
-#: Sizes of sets fall into bands, each half as wide again as the one before.
-BANDS = np.unique(np.ceil(1.5 ** np.arange(90)).astype(np.int64))
+#: Entries of the table of word frequencies, whatever the size of the vocabulary.
+SLOTS = 1 << 22
 KEYS_AT_ONCE = 1 << 21
-_BAND_SALT, _CENTRE_SALT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
+_CENTRE_SALT = np.uint64(0xA0761D6478BD642F)
 
 
-def shingle_sets(found: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each row in ascending order, the rows' bounds, and a hash of each whole set."""
-    hashes, at = shingles(found, n)
+def word_levels(docs: DataFrame) -> np.ndarray:
+    """How frequent words are over all ``docs``: eight levels to a doubling, by hash.
+
+    Words may share an entry, and are then taken for more frequent than they
+    are.  The levels only order the shingles and never change a result.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for found in words(batch.column("text")):
+                np.add.at(total, (found.hashes & np.uint64(SLOTS - 1)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    def packed(key: tuple, group: pa.Table) -> pa.Table:
+        part = np.zeros(SLOTS // 64, np.uint8)
+        level = np.minimum(np.rint(8 * np.log2(group.column("n").to_numpy() + 1.0)), 255)
+        part[group.column("slot").to_numpy() % len(part)] = level.astype(np.uint8)
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "levels": [part.tobytes()]})
+
+    sums = docs.select("text").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    parts = sums.groupBy(F.floor(F.col("slot") / (SLOTS // 64)).alias("part")).applyInArrow(packed, "part long, levels binary").collect()
+    levels = np.zeros((64, SLOTS // 64), np.uint8)
+    for part in parts:
+        levels[part["part"]] = np.frombuffer(part["levels"], np.uint8)
+    return levels.ravel()
+
+
+def shingle_sets(found: Words, n: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each row, the rarest first, the rows' bounds, and a hash of each whole set."""
+    hashes, at, level = ranked_shingles(found, n, levels)
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    order = np.lexsort((hashes, row))
+    order = np.lexsort(((level.astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8)), row))
     hashes, row = hashes[order], row[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
@@ -44,43 +73,16 @@ def shingle_sets(found: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return hashes, at, mix(sums[at[1:]] - sums[at[:-1]]).view(np.int64)
 
 
-def group_keys(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each row's groups of shingles: two sets with the given similarity share at least one.
+def first_shingles(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles, and their rows, of which two sets with the given similarity share one at least.
 
-    Within a band, similar sets differ in at most ``differ`` shingles, so of
-    ``groups`` groups at least ``groups - differ`` are equal.  Groups of fewer
-    than two shingles are left out, unless a row has so many of them that all
-    its equal groups could be such; then its partner has them too, and both
-    keep them.  A set near the upper end of its band has keys in the next too.
+    Sets of which one has ``m`` shingles share ``m * percent / 100`` of these or
+    more; so they can't all come after the first ``m`` less that many, plus one.
     """
     size = np.diff(at)
-    band = np.searchsorted(BANDS, size, "right") - 1
-    keys, rows = [], []
-    for step in (0, 1):
-        member = np.flatnonzero((size > 0) & ((step == 0) | (100 * size >= percent * BANDS[band + step])))
-        if not len(member):
-            continue
-        own = band[member] + step
-        differ = (2 * (BANDS[own + 1] - 1) * (100 - percent)) // (100 + percent)
-        spare = np.where(differ > 0, 3 + differ // 8, 0)
-        groups = differ + spare + 1
-        first = np.concatenate([[0], np.cumsum(groups)])
-        which = np.repeat(np.arange(len(member)), size[member])
-        element = np.arange(len(which)) + np.repeat(at[member] - (np.cumsum(size[member]) - size[member]), size[member])
-        value = mix(hashes[element] ^ _BAND_SALT)
-        place = first[which] + (value >> np.uint64(20)).astype(np.int64) % groups[which]
-        count = np.bincount(place, minlength=first[-1])
-        low = np.bincount(place, (value & np.uint64(0xFFFFFFFF)).astype(np.float64), first[-1]).astype(np.uint64)
-        high = np.bincount(place, (value >> np.uint64(32)).astype(np.float64), first[-1]).astype(np.uint64)
-        owner = np.repeat(np.arange(len(member)), groups)
-        within = (np.arange(first[-1]) - first[owner]).astype(np.uint64)
-        key = mix((low + (high << np.uint64(32))) ^ mix(own[owner].astype(np.uint64) * _BAND_SALT + within))
-        weak = count < 2
-        unsafe = np.bincount(owner, weak, len(member)) > spare
-        kept = ~weak | unsafe[owner]
-        keys.append(key[kept])
-        rows.append(member[owner[kept]])
-    return np.concatenate([np.empty(0, np.uint64), *keys]), np.concatenate([np.empty(0, np.int64), *rows])
+    most = np.minimum(size, size - -(-size * percent // 100) + 1)
+    row = np.repeat(np.arange(len(size)), most)
+    return hashes[at[row] + np.arange(len(row)) - np.repeat(np.cumsum(most) - most, most)], row
 
 
 def _centred(keys: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
@@ -149,11 +151,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    levels = word_levels(docs)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in words(batch.column("text")):
-                _, at, sets = shingle_sets(found, n)
+                _, at, sets = shingle_sets(found, n, levels)
                 ids = batch.column("doc_id").slice(found.first, len(sets))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(at)), pa.array(sets)], ["doc_id", "n_shingles", "set"])
 
@@ -161,8 +164,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         keys, sets, waiting = [], [], 0
         for batch in batches:
             for found in words(batch.column("text")):
-                hashes, at, own = shingle_sets(found, n)
-                key, row = group_keys(hashes, at, percent)
+                hashes, at, own = shingle_sets(found, n, levels)
+                key, row = first_shingles(hashes, at, percent)
                 keys.append(key)
                 sets.append(own[row])
                 waiting += len(key)
@@ -174,10 +177,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     signed = stored(docs.mapInArrow(signatures, "doc_id long, n_shingles long, set long"), "shingle-sets")
     distinct = signed.filter("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    shared = docs.mapInArrow(keyed, "key long, set long").groupBy("key").agg(F.collect_set("set").alias("sets")).filter("size(sets) > 1")
-    candidates = shared.select(F.col("sets")[0].alias("a"), F.explode("sets").alias("b"))
-    clusters = components(candidates)
-    found = _linked(docs, distinct, clusters, n, percent)
+    centre = F.min("set").over(Window.partitionBy("key"))
+    clusters = components(docs.mapInArrow(keyed, "key long, set long").select(F.col("set").alias("a"), centre.alias("b")))
+    found = _linked(docs, distinct, clusters, n, percent, levels)
     roots = components(found)
     classes = distinct.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     least = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -186,7 +188,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     return linked.unionAll(signed.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def _linked(docs: DataFrame, distinct: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFrame:
+def _linked(docs: DataFrame, distinct: DataFrame, clusters: DataFrame, n: int, percent: int,
+            levels: np.ndarray) -> DataFrame:
     """Links between the sets of each cluster, as a spanning forest for every pair of leaves."""
     members = clusters.select(F.col("node").alias("set"), F.col("root").alias("cluster")).join(distinct, "set")
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(1.5))).cast("int")
@@ -197,7 +200,7 @@ def _linked(docs: DataFrame, distinct: DataFrame, clusters: DataFrame, n: int, p
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in words(batch.column("text")):
-                hashes, at, own = shingle_sets(found, n)
+                hashes, at, own = shingle_sets(found, n, levels)
                 rows = batch.slice(found.first, len(own))
                 fits = np.flatnonzero(own == rows.column("set").to_numpy())
                 yield pa.RecordBatch.from_arrays(

@@ -112,25 +112,35 @@ def shingles(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
     A row with fewer words, but at least one, has its whole sequence as the only shingle.
     """
+    hashes, bounds, _ = ranked_shingles(found, n, np.zeros(1, np.uint8))
+    return hashes, bounds
+
+
+def ranked_shingles(found: Words, n: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``shingles``, and for each the least of its words' ``levels``, a table by hash whose length is a power of two."""
     h, bounds = found.hashes, found.bounds
     count = np.diff(bounds)
     sizes = np.where(count >= n, count - n + 1, (count > 0).astype(np.int64))
     out = np.concatenate([[0], np.cumsum(sizes)])
     run = np.zeros(max(0, len(h) - n + 1), np.uint64)
+    word_level = levels[(h & np.uint64(len(levels) - 1)).astype(np.int64)]
+    least = np.full(len(run), 255, np.uint8)
     for k in range(n):
         run = (run ^ h[k:k + len(run)]) * _BASE + np.uint64(k)
-    result = np.empty(out[-1], np.uint64)
+        least = np.minimum(least, word_level[k:k + len(run)])
+    result, level = np.empty(out[-1], np.uint64), np.zeros(out[-1], np.uint8)
     full = np.flatnonzero(count >= n)
     if len(full):
         row = np.repeat(full, sizes[full])
         inner = np.arange(len(row)) - np.repeat(np.cumsum(sizes[full]) - sizes[full], sizes[full])
         result[out[row] + inner] = mix(run[bounds[row] + inner])
+        level[out[row] + inner] = least[bounds[row] + inner]
     for i in np.flatnonzero((count > 0) & (count < n)):
         value = np.uint64(count[i])
         for x in h[bounds[i]:bounds[i + 1]]:
             value = np.uint64((int(value ^ x) * int(_BASE) + 1) & (2**64 - 1))
         result[out[i]] = mix(np.array([value]))[0]
-    return result, out
+    return result, out, level
 
 
 @arrow_udf(LongType())
