@@ -109,7 +109,7 @@ def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> Da
     def lines() -> DataFrame:
         numbered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
                                F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-        trimmed = numbered.withColumn("line", F.regexp_replace("line", r"^\s+|\s+$", ""))
+        trimmed = numbered.withColumn("line", F.btrim("line", F.lit(" \t\r\v\f")))
         return trimmed.filter(F.length("line") >= least).withColumn("id", F.xxhash64("line"))
 
     order = (F.col("doc_id").cast("decimal(38,0)") * (1 << 31) + F.col("place")).cast("decimal(38,0)")
@@ -119,7 +119,8 @@ def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> Da
     own, probes = segment_keys(F.col("line"), F.length("line"))
     long = lines().filter(F.length("line") >= least_near - EDITS)
     index = long.select("id", F.explode(own).alias("key")).distinct()
-    probe = long.filter(F.length("line") >= least_near).select(F.col("id").alias("other"), F.explode(probes).alias("key")).distinct()
+    # A line that stands in many places probes as often, but meets each indexed line once.
+    probe = long.filter(F.length("line") >= least_near).select(F.col("id").alias("other"), F.explode(probes).alias("key"))
     pairs = stored(index.join(probe, "key").filter("id <> other")
                    .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()

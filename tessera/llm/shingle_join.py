@@ -24,7 +24,7 @@ from tessera.llm.tables import stored, with_position
 from tessera.llm.words import Words, mix, ranked_shingles, words
 
 COORDINATES = 32
-LEAF_SETS, LEAF_SHINGLES = 256, 1 << 17
+LEAF_SETS, LEAF_SHINGLES = 512, 1 << 18
 #: Entries of the table of word frequencies, whatever the size of the vocabulary.
 SLOTS = 1 << 22
 KEYS_AT_ONCE = 1 << 21
@@ -103,25 +103,8 @@ def _centred(keys: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
         pa.array(np.concatenate([sets[new], tied[:, 1], centres]))], ["key", "set"])
 
 
-def _pack(key: tuple, group: pa.Table) -> pa.Table:
-    """One row per leaf: its sets, and the box that holds their points."""
-    group = group.combine_chunks()
-    sizes = group.column("n").to_numpy().astype(np.int64)
-    hashes = np.frombuffer(b"".join(group.column("shingles").to_pylist()), np.uint64)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    points = np.bincount(row * COORDINATES + (hashes >> np.uint64(59)).astype(np.int64), minlength=len(sizes) * COORDINATES)
-    most = points.reshape(-1, COORDINATES).max(axis=0)
-    cluster, band, leaf = (k.as_py() for k in key)
-    return pa.table({
-        "cluster": pa.array([cluster], pa.int64()), "band": pa.array([band], pa.int32()), "leaf": pa.array([leaf], pa.int64()),
-        "least": pa.array([sizes.min()], pa.int64()), "largest": pa.array([sizes.max()], pa.int64()),
-        "most": pa.array([most.tolist()], pa.list_(pa.int64())), "sets": [group.column("set").to_numpy().astype(np.int64).tobytes()],
-        "sizes": [sizes.tobytes()], "hashes": [hashes.tobytes()]})
-
-
-def overlaps(x: np.ndarray, x_sizes: np.ndarray, y: np.ndarray, y_sizes: np.ndarray) -> np.ndarray:
-    """Shingles that each set of ``x`` shares with each of ``y``, as products of incidence matrices."""
-    shared = np.intersect1d(x, y)
+def overlaps(x: np.ndarray, x_sizes: np.ndarray, y: np.ndarray, y_sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """How many of the ``shared`` shingles each set of ``x`` has in common with each of ``y``, as products of incidence matrices."""
     places = []
     for hashes, sizes in ((x, x_sizes), (y, y_sizes)):
         at = np.minimum(np.searchsorted(shared, hashes), max(len(shared) - 1, 0))
@@ -133,13 +116,51 @@ def overlaps(x: np.ndarray, x_sizes: np.ndarray, y: np.ndarray, y_sizes: np.ndar
         sides = []
         for (at, row), sizes in zip(places, (x_sizes, y_sizes)):
             i, j = np.searchsorted(at, (low, low + 4096))
-            matrix = np.zeros((len(sizes), 4096), np.float32)
+            matrix = np.zeros((len(sizes), min(4096, len(shared) - low)), np.float32)
             matrix[row[i:j], at[i:j] - low] = 1
             sides.append(matrix)
         total += sides[0] @ sides[1].T
     return total.astype(np.int64)
 
 
+def _packer(percent: int):
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
+        """One row per leaf: the links inside it, the box that holds its points, and the sets if there are more leaves."""
+        cluster, alone, band, leaf = (k.as_py() for k in key)
+        sets, first = np.unique(group.column("set").to_numpy(), return_index=True)
+        group = group.take(pa.array(first)).combine_chunks()
+        sizes = group.column("n").to_numpy().astype(np.int64)
+        hashes = np.frombuffer(b"".join(group.column("shingles").to_pylist()), np.uint64)
+        known, times = np.unique(hashes, return_counts=True)
+        common = overlaps(hashes, sizes, hashes, sizes, known[times > 1])
+        a, b = np.nonzero(common * (100 + percent) >= (sizes[:, None] + sizes) * percent)
+        root = sets[local_roots(a, b, len(sets))]
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        points = np.bincount(row * COORDINATES + (hashes >> np.uint64(59)).astype(np.int64), minlength=len(sizes) * COORDINATES)
+        content = [b""] * 3 if alone else [sets.tobytes(), sizes.tobytes(), hashes.tobytes()]
+        return pa.table({
+            "cluster": pa.array([cluster], pa.int64()), "band": pa.array([band], pa.int32()), "leaf": pa.array([leaf], pa.int64()),
+            "alone": [alone], "least": pa.array([sizes.min()], pa.int64()), "largest": pa.array([sizes.max()], pa.int64()),
+            "most": pa.array([points.reshape(-1, COORDINATES).max(axis=0).tolist()], pa.list_(pa.int64())),
+            "a": pa.array([sets[root != sets].tolist()], pa.list_(pa.int64())), "b": pa.array([root[root != sets].tolist()], pa.list_(pa.int64())),
+            "sets": [content[0]], "sizes": [content[1]], "hashes": [content[2]]})
+
+    return pack
+
+
+ENTRIES = 1 << 25
+
+
+def _chosen_ids(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has every ``doc_id`` of ``ids``, and by chance a few others."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ENTRIES))
+    set_bits = (ids.select(slot.alias("slot")).selectExpr("slot div 64 as word", "shiftleft(1L, cast(slot % 64 as int)) as bit")
+                .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    bits = np.zeros(ENTRIES // 64, np.int64)
+    bits[set_bits.word.to_numpy(np.int64)] = set_bits.bits.to_numpy(np.int64)
+    return bits
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``n``-word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -190,34 +211,40 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
 def _linked(docs: DataFrame, distinct: DataFrame, clusters: DataFrame, n: int, percent: int,
             levels: np.ndarray) -> DataFrame:
-    """Links between the sets of each cluster, as a spanning forest for every pair of leaves."""
+    """Links between the sets of each cluster, as a spanning forest for every leaf and pair of leaves."""
     members = clusters.select(F.col("node").alias("set"), F.col("root").alias("cluster")).join(distinct, "set")
-    band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(1.5))).cast("int")
-    placed = with_position(members.withColumn("band", band).withColumn("part", F.struct("cluster", "band")), "part", ["n", "set"], "position")
+    totals = members.groupBy("cluster").agg(((F.count(F.lit(1)) <= LEAF_SETS) & (F.sum("n") <= LEAF_SHINGLES)).alias("alone"))
+    band = F.when(F.col("alone"), 0).otherwise(F.floor(F.log(F.col("n").cast("double")) / float(np.log(1.5)))).cast("int")
+    members = members.join(totals, "cluster").withColumn("band", band).withColumn("part", F.struct("cluster", "band"))
+    placed = with_position(members, "part", ["n", "set"], "position")
     per_leaf = F.greatest(F.lit(1), F.least(F.lit(LEAF_SETS), (LEAF_SHINGLES / F.pow(F.lit(1.5), F.col("band") + 1)).cast("int")))
-    placed = placed.select("doc_id", "set", "cluster", "band", F.floor(F.col("position") / per_leaf).alias("leaf"))
+    leaf = F.when(F.col("alone"), 0).otherwise(F.floor(F.col("position") / per_leaf)).cast("long")
+    placed = stored(placed.select("doc_id", "set", "cluster", "alone", "band", leaf.alias("leaf")), "cluster-members")
+    chosen = _chosen_ids(placed)
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slot = batch.column("slot").to_numpy()
+            batch = batch.filter(pa.array((chosen[slot // 64] >> (slot % 64)) & 1 == 1))
             for found in words(batch.column("text")):
                 hashes, at, own = shingle_sets(found, n, levels)
-                rows = batch.slice(found.first, len(own))
-                fits = np.flatnonzero(own == rows.column("set").to_numpy())
                 yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c).take(pa.array(fits)) for c in ("cluster", "band", "leaf", "set")), pa.array(np.diff(at)[fits]),
-                     pa.array([hashes[at[i]:at[i + 1]].tobytes() for i in fits], pa.binary())],
-                    ["cluster", "band", "leaf", "set", "n", "shingles"])
-
-    texts = docs.join(placed, "doc_id").select("text", "cluster", "band", "leaf", "set")
-    points = texts.mapInArrow(contents, "cluster long, band int, leaf long, set long, n long, shingles binary").dropDuplicates(["set"])
-    leaves = stored(points.groupBy("cluster", "band", "leaf").applyInArrow(
-        _pack, "cluster long, band int, leaf long, least long, largest long, most array<long>, sets binary, sizes binary, hashes binary"), "leaves")
+                    [batch.column("doc_id").slice(found.first, len(own)), pa.array(own), pa.array(np.diff(at)),
+                     pa.array([hashes[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())], ["doc_id", "set", "n", "shingles"])
+
+    slotted = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(ENTRIES)).alias("slot"))
+    points = slotted.mapInArrow(candidates, "doc_id long, set long, n long, shingles binary").join(placed, ["doc_id", "set"])
+    leaves = stored(points.select("cluster", "alone", "band", "leaf", "set", "n", "shingles").groupBy("cluster", "alone", "band", "leaf").applyInArrow(
+        _packer(percent), "cluster long, band int, leaf long, alone boolean, least long, largest long, most array<long>, "
+        "a array<long>, b array<long>, sets binary, sizes binary, hashes binary"), "leaves")
+    inside = leaves.select(F.explode(F.arrays_zip("a", "b")).alias("link")).select("link.a", "link.b")
+    leaves = leaves.filter(~F.col("alone"))
     box = ["band", "leaf", "least", "largest", "most"]
     x = leaves.select("cluster", *[F.col(c).alias(f"x_{c}") for c in box])
     y = leaves.select("cluster", *[F.col(c).alias(f"y_{c}") for c in box])
     bound = F.aggregate(F.zip_with("x_most", "y_most", lambda a, b: F.least(a, b)), F.lit(0).cast("long"), lambda s, v: s + v)
     pairs = x.join(y, "cluster").filter(
-        (F.struct("x_band", "x_leaf") <= F.struct("y_band", "y_leaf"))
+        (F.struct("x_band", "x_leaf") < F.struct("y_band", "y_leaf"))
         & (F.col("x_largest") * 100 >= F.col("y_least") * percent)
         & (bound * (100 + percent) >= (F.col("x_least") + F.col("y_least")) * percent)).select("cluster", "x_band", "x_leaf", "y_band", "y_leaf")
     for side in "xy":
@@ -229,10 +256,11 @@ def _linked(docs: DataFrame, distinct: DataFrame, clusters: DataFrame, n: int, p
             for k in range(batch.num_rows):
                 x, y = ([np.frombuffer(batch.column(f"{side}_{c}")[k].as_py(), kind) for c, kind in
                          (("sets", np.int64), ("sizes", np.int64), ("hashes", np.uint64))] for side in "xy")
-                shared = overlaps(x[2], x[1], y[2], y[1])
+                shared = overlaps(x[2], x[1], y[2], y[1], np.intersect1d(x[2], y[2]))
                 a, b = np.nonzero(shared * (100 + percent) >= (x[1][:, None] + y[1]) * percent)
                 nodes = np.concatenate([x[0], y[0]])
                 root = nodes[local_roots(a, b + len(x[0]), len(nodes))]
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[root != nodes]), pa.array(root[root != nodes])], ["a", "b"])
 
-    return pairs.select(*[f"{s}_{c}" for s in "xy" for c in ("sets", "sizes", "hashes")]).mapInArrow(compare, "a long, b long")
+    across = pairs.select(*[f"{s}_{c}" for s in "xy" for c in ("sets", "sizes", "hashes")]).mapInArrow(compare, "a long, b long")
+    return inside.unionAll(across)
