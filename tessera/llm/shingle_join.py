@@ -24,7 +24,7 @@ from tessera.llm.tables import stored, with_position
 from tessera.llm.words import Words, mix, ranked_shingles, words
 
 COORDINATES = 32
-LEAF_SETS, LEAF_SHINGLES = 512, 1 << 18
+LEAF_SETS, LEAF_SHINGLES = 1024, 1 << 19
 #: Entries of the table of word frequencies, whatever the size of the vocabulary.
 SLOTS = 1 << 22
 KEYS_AT_ONCE = 1 << 21
@@ -85,22 +85,34 @@ def first_shingles(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np
     return hashes[at[row] + np.arange(len(row)) - np.repeat(np.cumsum(most) - most, most)], row
 
 
-def _centred(keys: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
-    """Replace each key's members by one, to which a key of its own ties the others.
+def _runs(keys: np.ndarray, sets: np.ndarray, sizes: np.ndarray, percent: int) -> pa.RecordBatch:
+    """One row for all members of a key whose sizes follow each other closely enough to be alike.
 
-    So a key that very many documents share leaves a task once.
+    A key of its own ties the others to the first.  So a key that very many
+    documents share leaves a task only a few times.
     """
-    order = np.argsort(keys)
-    keys, sets = keys[order], sets[order]
+    order = np.lexsort((sizes, keys))
+    keys, sets, sizes = keys[order], sets[order], sizes[order]
     new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    centre = sets[new][np.cumsum(new) - 1]
+    new[1:] = (keys[1:] != keys[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])
+    first, last = np.flatnonzero(new), np.concatenate([np.flatnonzero(new)[1:], [len(keys)]]) - 1
+    centre = sets[first][np.cumsum(new) - 1]
     tied = np.unique(np.stack([centre, sets], axis=1)[centre != sets], axis=0)
     centres = np.unique(tied[:, 0])
     ties = mix(np.concatenate([tied[:, 0], centres]).view(np.uint64) ^ _CENTRE_SALT)
+    none = np.zeros(len(ties), np.int64)
     return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate([keys[new], ties]).view(np.int64)),
-        pa.array(np.concatenate([sets[new], tied[:, 1], centres]))], ["key", "set"])
+        pa.array(np.concatenate([keys[first], ties]).view(np.int64)), pa.array(np.concatenate([sets[first], tied[:, 1], centres])),
+        pa.array(np.concatenate([sizes[first], none]), pa.int32()), pa.array(np.concatenate([sizes[last], none]), pa.int32())],
+        ["key", "set", "least", "largest"])
+
+
+def _candidates(runs: DataFrame, percent: int) -> DataFrame:
+    """Links within each key between runs that meet in size; each goes to the run before."""
+    ordered = Window.partitionBy("key").orderBy("least", "set")
+    before = F.max("largest").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    linked = runs.select(F.col("set").alias("a"), F.lag("set").over(ordered).alias("b"), "least", before.alias("before"))
+    return linked.filter(F.col("before") * 100 >= F.col("least") * percent).select("a", "b")
 
 
 def overlaps(x: np.ndarray, x_sizes: np.ndarray, y: np.ndarray, y_sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -182,24 +194,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(at)), pa.array(sets)], ["doc_id", "n_shingles", "set"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sets, waiting = [], [], 0
+        waiting: list[tuple] = []
         for batch in batches:
             for found in words(batch.column("text")):
                 hashes, at, own = shingle_sets(found, n, levels)
                 key, row = first_shingles(hashes, at, percent)
-                keys.append(key)
-                sets.append(own[row])
-                waiting += len(key)
-                if waiting >= KEYS_AT_ONCE:
-                    yield _centred(np.concatenate(keys), np.concatenate(sets))
-                    keys, sets, waiting = [], [], 0
+                waiting.append((key, own[row], np.diff(at)[row]))
+                if sum(len(w[0]) for w in waiting) >= KEYS_AT_ONCE:
+                    yield _runs(*map(np.concatenate, zip(*waiting)), percent)
+                    waiting = []
         if waiting:
-            yield _centred(np.concatenate(keys), np.concatenate(sets))
+            yield _runs(*map(np.concatenate, zip(*waiting)), percent)
 
     signed = stored(docs.mapInArrow(signatures, "doc_id long, n_shingles long, set long"), "shingle-sets")
     distinct = signed.filter("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    centre = F.min("set").over(Window.partitionBy("key"))
-    clusters = components(docs.mapInArrow(keyed, "key long, set long").select(F.col("set").alias("a"), centre.alias("b")))
+    clusters = components(_candidates(docs.mapInArrow(keyed, "key long, set long, least int, largest int"), percent))
     found = _linked(docs, distinct, clusters, n, percent, levels)
     roots = components(found)
     classes = distinct.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
