@@ -48,11 +48,17 @@ def _reader(spark, data_dir):
     return table_source_reader(load_table(spark, data_dir, "trip_records"))
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str, months=DEFAULT_MONTHS, min_rows: int = 0) -> Warehouse:
-    """A fresh warehouse that has ingested the zone lookup and the given months."""
+def _loaded_warehouse(spark: SparkSession, data_dir: str, months=None, min_rows: int = 0) -> Warehouse:
+    """A fresh warehouse that has ingested the zone lookup and the given months, or every delivered trip file."""
     wh = new_warehouse(spark)
     ingest_zones(wh, load_table(spark, data_dir, "zone_lookup"), LOOKUP_URL)
-    ingest_trip_files(wh, trip_urls(months), _reader(spark, data_dir), min_rows)
+    if months is None:
+        files = load_table(spark, data_dir, "trip_records").select("source_file").distinct().collect()
+        folder = TRIP_URL_TEMPLATE.rsplit("/", 1)[0]
+        urls = [f"{folder}/{row['source_file']}" for row in sorted(files)]
+    else:
+        urls = trip_urls(months)
+    ingest_trip_files(wh, urls, _reader(spark, data_dir), min_rows)
     return wh
 
 

@@ -12,6 +12,7 @@ applied before columns are dropped, so a filter may use a hidden column.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -36,11 +37,10 @@ class Claims:
         return value
 
     def get_int(self, name: str) -> int:
-        value = self.get(name)
-        try:
-            return int(value.strip())
-        except ValueError:
-            raise AccessDenied(f"claim {name} is not a number") from None
+        value = self.get(name).strip()
+        if not re.fullmatch(r"-?[0-9]+", value):
+            raise AccessDenied(f"claim {name} is not a number")
+        return int(value)
 
 
 RowFilter = Callable[[Claims], Column]

@@ -14,12 +14,12 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import GateFailed, source_size_gate
 from tessera.sources.contract import TRIP_CONTRACT, ColumnContract, contract_scan
-from tessera.sources.storage import PointerLog, VersionedTables, path_exists
+from tessera.sources.storage import PointerLog, VersionedTables, has_files, path_exists
 from tessera.sources.zones import zones_from_lookup
 
 INGEST_LOG_SCHEMA = "source_url string, ingested_at timestamp_ntz, row_count bigint"
@@ -99,19 +99,19 @@ def _now() -> dt.datetime:
 
 
 def ingest_zones(wh: Warehouse, lookup: DataFrame, url: str, now: dt.datetime | None = None) -> DataFrame:
-    """Load the zone lookup into raw zones once; when the table exists, write nothing.
+    """Load the zone lookup into raw zones once; when the table exists, leave it.
 
-    On first load the lookup URL and its row count are appended to the ingest log.
+    The lookup is written as one file, which appears whole or not at all, so a
+    stopped load is simply repeated.  Its URL and row count go to the ingest log
+    unless they are there already.
     """
     spark = wh.spark
-    if path_exists(spark, wh.raw_zones):
-        return wh.read_raw_zones()
-    counted = Observation("zones")
-    zones_from_lookup(lookup).observe(counted, F.count(F.lit(1)).alias("rows")) \
-        .write.mode("errorifexists").parquet(wh.raw_zones)
-    rows = counted.get["rows"]
-    wh.append_ingest_log(spark.createDataFrame([(url, now or _now(), rows)], INGEST_LOG_SCHEMA))
-    return wh.read_raw_zones()
+    if not has_files(spark, wh.raw_zones):
+        zones_from_lookup(lookup).coalesce(1).write.mode("append").parquet(wh.raw_zones)
+    zones = wh.read_raw_zones()
+    if wh.read_ingest_log().filter(F.col("source_url") == url).isEmpty():
+        wh.append_ingest_log(spark.createDataFrame([(url, now or _now(), zones.count())], INGEST_LOG_SCHEMA))
+    return zones
 
 
 SourceReader = Callable[[Sequence[str]], DataFrame]

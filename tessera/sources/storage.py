@@ -25,6 +25,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a committed file; what an unfinished write left behind doesn't count."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/part-*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def new_version_id(now: dt.datetime | None = None) -> str:
     """Sortable, unique folder name for a new table version."""
     now = now or dt.datetime.now(dt.timezone.utc)

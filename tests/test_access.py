@@ -85,3 +85,14 @@ def test_guarded_insert_rules(spark):
     taken = Claims({"x-user-id": "1"})
     with pytest.raises(AccessDenied):
         guarded_rows(rows, users, WAREHOUSE_POLICIES, "underage_user", "users", taken)
+
+
+def test_claims_are_plain_digits():
+    import pytest
+
+    from tessera.operators.policy import AccessDenied, Claims
+
+    assert Claims({"user": " 10 "}).get_int("user") == 10
+    for value in ("1_0", "١٠", "", "1.0"):
+        with pytest.raises(AccessDenied):
+            Claims({"user": value}).get_int("user")

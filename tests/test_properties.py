@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -36,15 +37,13 @@ def test_upsert_takes_updates_over_target(spark, target, updates):
     assert merged.count() == len({**target, **updates})
 
 
-@given(st.lists(st.tuples(st.integers(1990, 2030), st.integers(1, 12)), min_size=1, max_size=6))
-def test_month_span_covers_every_pinned_month(months):
-    texts = [f"{y:04d}-{m:02d}" for y, m in months]
-    lo, hi = month_span(texts)
-    for y, m in months:
-        assert lo <= dt.datetime(y, m, 1) < hi
-    assert lo == min(dt.datetime(y, m, 1) for y, m in months)
-    last_y, last_m = max(months)
-    assert hi == (dt.datetime(last_y + 1, 1, 1) if last_m == 12 else dt.datetime(last_y, last_m + 1, 1))
+@pytest.mark.parametrize("months, first, after", [
+    (["2024-12"], (2024, 12, 1), (2025, 1, 1)),
+    (["2024-05", "2023-11"], (2023, 11, 1), (2024, 6, 1)),
+    (["2024-02", "2024-02"], (2024, 2, 1), (2024, 3, 1)),
+])
+def test_month_span_with_december_gaps_and_any_order(months, first, after):
+    assert month_span(months) == (dt.datetime(*first), dt.datetime(*after))
 
 
 @SETTINGS

@@ -207,3 +207,28 @@ def test_insert_numbers_unpositioned_rows_by_order(spark):
                                                       .alias("title"))
     out = {r["title"]: r["id"] for r in insert_returning(table, rows, order=[F.col("title").desc()]).collect()}
     assert out == {f"t{i:02d}": 5 + 50 - i for i in range(50)}
+
+
+def test_the_later_publication_is_served_whatever_its_run_id(spark, scratch):
+    from tessera.plans.export import published_marts, publish_snapshot, stage_marts
+    from tessera.sources.ingest import Warehouse
+
+    wh = Warehouse(spark, f"{scratch}/order")
+    for run_id, zones in (("ffffffff", 2), ("00000000", 3)):
+        marts = {name: spark.range(zones).selectExpr("id as zone_id") for name in ("taxi_zones", "zone_daily_stats", "payment_daily_stats")}
+        stage_marts(wh, marts, run_id)
+        publish_snapshot(wh, run_id, audit=False)
+        assert published_marts(wh)["taxi_zones"].count() == zones
+
+
+def test_a_stopped_zone_load_is_repeated(spark, scratch):
+    import os
+
+    from tessera.sources.ingest import Warehouse, ingest_zones
+
+    wh = Warehouse(spark, f"{scratch}/stopped")
+    os.makedirs(f"{wh.raw_zones}/_temporary/0")
+    lookup = spark.createDataFrame([("1", "North", "Pier", None)], "LocationID string, Borough string, Zone string, service_zone string")
+    for _ in range(2):
+        assert ingest_zones(wh, lookup, "made-up-url").count() == 1
+        assert wh.read_ingest_log().count() == 1
