@@ -113,25 +113,25 @@ def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> Da
         return trimmed.filter(F.length("line") >= least).withColumn("id", F.xxhash64("line"))
 
     order = (F.col("doc_id").cast("decimal(38,0)") * (1 << 31) + F.col("place")).cast("decimal(38,0)")
-    places = stored(lines().select("id", "doc_id", "place", order.alias("order")), "line-places")
-    first = stored(places.groupBy("id").agg(F.min("order").alias("first")), "first-lines")
+    # Every different line once, however often it occurs; all comparing works on these.
+    different = stored(lines().groupBy("id", "line").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")), "different-lines")
 
     own, probes = segment_keys(F.col("line"), F.length("line"))
-    long = lines().filter(F.length("line") >= least_near - EDITS)
-    index = long.select("id", F.explode(own).alias("key")).distinct()
-    # A line that stands in many places probes as often, but meets each indexed line once.
-    probe = long.filter(F.length("line") >= least_near).select(F.col("id").alias("other"), F.explode(probes).alias("key"))
+    index = different.filter(F.length("line") >= least_near - EDITS).select("id", F.explode(own).alias("key"))
+    probe = different.filter(F.length("line") >= least_near).select(F.col("id").alias("other"), F.explode(probes).alias("key"))
     pairs = stored(index.join(probe, "key").filter("id <> other")
                    .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(lines().select("id", "doc_id", "place", "line").join(wanted, "id")
-                   .join(first, "id").filter(order == F.col("first")).select("id", "line", "first"), "line-texts")
+    # Stored tables have a known size, so the planner moves the small side of the joins below, not the texts.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-in-pairs")
+    texts = stored(different.join(wanted, "id").select("id", "line", "first"), "line-texts")
     sides = [texts.select(F.col("id").alias(s), F.col("line").alias(f"{s}_line"), F.col("first").alias(f"{s}_first")) for s in "ab"]
     near = pairs.join(sides[0], "a").join(sides[1], "b").filter(within_edits(F.col("a_line"), F.col("b_line")))
-    later = near.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
-    marked = first.join(later.withColumn("near", F.lit(True)), "id", "left")
-    return (places.join(marked, "id").filter((F.col("order") > F.col("first")) | F.col("near"))
-            .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    later = stored(near.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct(), "later-lines")
+    marked = stored(different.select("id", "first", "n").join(later.withColumn("near", F.lit(True)), "id", "left")
+                    .filter((F.col("n") > 1) | F.col("near")).drop("n"), "repeated-lines")
+    places = lines().select("id", "doc_id", "place", order.alias("order")).join(marked, "id")
+    return stored(places.filter((F.col("order") > F.col("first")) | F.col("near"))
+                  .groupBy("doc_id").agg(F.collect_list("place").alias("places")), "repeated-places")
 
 
 def drop_repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> DataFrame:
