@@ -24,13 +24,40 @@ def _with(value: Column, then) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
+def _after_common_start(pair: Column) -> Column:
+    """What two strings hold after their common start, reversed.
+
+    The start grows by halving steps; of one of 8192 characters or more, a part may stay.
+    """
+    a, b = pair["a"], pair["b"]
+
+    def grown(same: Column, step: Column) -> Column:
+        equal = F.substring(a, same + 1, step) == F.substring(b, same + 1, step)
+        return F.when((same + step <= F.least(F.length(a), F.length(b))) & equal, same + step).otherwise(same)
+
+    steps = F.array(*[F.lit(1 << power) for power in range(12, -1, -1)])
+    return _with(F.aggregate(steps, F.lit(0), grown),
+                 lambda same: F.struct(*[F.reverse(F.substring(x, same + 1, F.length(x))).alias(name) for name, x in (("a", a), ("b", b))]))
+
+
 def within_edits(a: Column, b: Column) -> Column:
     """Whether two strings are at most ``EDITS`` edits apart.
 
+    A common start or end never needs an edit, so only what lies between is compared.
+    """
+    between = _with(F.struct(a.alias("a"), b.alias("b")), lambda pair: _with(_after_common_start(pair), _after_common_start))
+    return F.when(F.abs(F.length(a) - F.length(b)) > EDITS, False).otherwise(_with(between, lambda pair: _banded(pair["a"], pair["b"])))
+
+
+def _banded(a: Column, b: Column) -> Column:
+    """Whether at most ``EDITS`` edits turn ``a`` into ``b``, by a banded bit-parallel edit distance.
+
     Each character of ``b`` is one step along the diagonal of the edit table.
     Bit ``k`` of a step's numbers stands for the ``k``-th row of the band
     around the diagonal: rows where the table grows or falls from one to the
-    next, and whether the character matches there.
+    next, and whether the character matches there.  The distance never falls
+    along a diagonal, so once no row of the band can return to ``EDITS``, the
+    remaining characters are passed over.
     """
     n, m = F.length(a), F.length(b)
     left, nothing = F.split(a, ""), F.lit(None).cast("string")
@@ -44,7 +71,10 @@ def within_edits(a: Column, b: Column) -> Column:
             total = total + F.when(c["own"] == c[f"near{k}"], 1 << k).otherwise(0)
         return total
 
-    def step(state: Column, match: Column) -> Column:
+    def step(state: Column, c: Column) -> Column:
+        return F.when(state["distance"] > EDITS + BAND - 1, state).otherwise(_with(matches(c), lambda match: advance(state, match)))
+
+    def advance(state: Column, match: Column) -> Column:
         grows, falls = state["grows"], state["falls"]
 
         def finish(diagonal: Column) -> Column:
@@ -72,28 +102,27 @@ def within_edits(a: Column, b: Column) -> Column:
             distance = distance - F.when(beyond, change).otherwise(0)
         return distance <= EDITS
 
-    compared = F.aggregate(F.transform(pairs, matches), start, step, at_end)
-    return F.when(F.abs(n - m) > EDITS, False).when((m == 0) | (n == 0), F.greatest(n, m) <= EDITS).otherwise(compared)
+    compared = F.aggregate(pairs, start, step, at_end)
+    return F.when((m == 0) | (n == 0), n + m <= EDITS).otherwise(compared)
 
 
 def segment_keys(line: Column, length: Column) -> tuple[Column, Column]:
     """Keys of a line's own segments, and of the substrings that could match a segment of a line as long or shorter."""
     def start_of(size: Column, k: int) -> Column:
-        longer = F.pmod(size, F.lit(EDITS + 1))  # so many segments at the end are one longer
-        return F.floor(size / (EDITS + 1)) * k + F.greatest(F.lit(0), longer - (EDITS + 1 - k))
+        return (size * k / (EDITS + 1)).cast("int")
 
-    def key(size: Column, k: int, start: Column) -> Column:
-        width = start_of(size, k + 1) - start_of(size, k) if k < EDITS else size - start_of(size, k)
-        return F.xxhash64(F.lit(k), size.cast("int"), F.substring(line, (start + 1).cast("int"), width.cast("int")))
+    def key(size: Column, k: int, move: int = 0) -> Column:
+        start = start_of(size, k)
+        return F.xxhash64(F.lit(k), size, F.substring(line, start + (move + 1), start_of(size, k + 1) - start))
 
-    own = [key(length, k, start_of(length, k)) for k in range(EDITS + 1)]
+    own = [key(length, k) for k in range(EDITS + 1)]
     probes = []
     for shorter in range(EDITS + 1):
         size = length - shorter
         for k in range(EDITS + 1):
             # Edits before the segment move it by at most k; those after it must make up for the rest.
             for move in range(max(-k, shorter - (EDITS - k)), min(k, shorter + (EDITS - k)) + 1):
-                probes.append(key(size, k, start_of(size, k) + move))
+                probes.append(key(size, k, move))
     return F.array(*own), F.array(*probes)
 
 
@@ -145,7 +174,7 @@ def drop_repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40)
     joined = docs.join(found, F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)) == F.col("__doc"), "left")
     lines = F.split("text", "\n", -1)
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places"))
-    kept = F.array_join(F.transform(numbers, lambda i: lines[i]), "\n")
+    kept = F.array_join(_with(lines, lambda split: F.transform(numbers, lambda i: split[i])), "\n")
     text = F.when(F.col("places").isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
                          F.coalesce(F.size("places"), F.lit(0)).alias("n_dropped"))
