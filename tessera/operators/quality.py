@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.sizing import maybe_broadcast
 
 
 class GateFailed(RuntimeError):
@@ -108,7 +107,7 @@ def foreign_key_check(child: DataFrame, parent: DataFrame, child_key: str, paren
     """
     parents = parent.select(F.col(parent_key).alias("__parent_key")).filter(F.col("__parent_key").isNotNull())
     orphans = child.select(child_key).filter(F.col(child_key).isNotNull()) \
-        .join(maybe_broadcast(parents), F.col(child_key) == F.col("__parent_key"), "left_anti")
+        .join(parents, F.col(child_key) == F.col("__parent_key"), "left_anti")
     return orphans.groupBy(child_key).agg(F.count(F.lit(1)).cast("bigint").alias(count_col))
 
 
@@ -153,7 +152,7 @@ def table_constraint_audit(df: DataFrame, table: str, key: Sequence[str], not_nu
     for i, (column, parent, parent_key, _name) in enumerate(foreign_keys):
         keys = (parent.select(F.col(parent_key).alias(f"__fk{i}")).filter(F.col(f"__fk{i}").isNotNull())
                 .distinct().withColumn(f"__has{i}", F.lit(True)))
-        tagged = tagged.join(maybe_broadcast(keys), F.col(column) == F.col(f"__fk{i}"), "left")
+        tagged = tagged.join(keys, F.col(column) == F.col(f"__fk{i}"), "left")
     any_null = None
     for k in key:
         any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()

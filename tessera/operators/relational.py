@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import month_span, wall_clock
-from tessera.operators.sizing import maybe_broadcast
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,11 +58,11 @@ def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    dim_columns: Sequence[str]) -> DataFrame:
     """Inner equi-join of facts to a dimension; facts without a match are dropped.
 
-    The dimension is broadcast only after its size is checked, so the fact side
-    is never shuffled for it; a dimension too big for that is joined normally.
+    The planner broadcasts a dimension that it knows to be small, so the fact side
+    is not shuffled for it; a bigger one is joined by a shuffle.
     """
     right = dim.select(F.col(dim_key).alias("__dim_key"), *[F.col(c) for c in dim_columns])
-    joined = fact.join(maybe_broadcast(right), F.col(fact_key) == F.col("__dim_key"), "inner")
+    joined = fact.join(right, F.col(fact_key) == F.col("__dim_key"), "inner")
     return joined.drop("__dim_key")
 
 

@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import months_between, payment_label, require_finite, round_decimal, utc_midnight
 from tessera.operators.nesting import object_relationship
 from tessera.operators.relational import month_range_filter, sort_keys, top_k
-from tessera.operators.sizing import maybe_broadcast
 
 # The pinned months when none are given: every month the warehouse serves.
 DEFAULT_MONTHS = tuple(months_between("2023-01", "2024-12"))
@@ -43,26 +42,33 @@ def trips_in_span(trips: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> D
     return month_range_filter(trips, "pickup_at", months)
 
 
+def tip_ratio() -> Column:
+    """A trip's tip over its fare, at most ``MAX_TIP_RATIO``; NULL for small fares.
+
+    A NaN or infinite tip or fare fails the job: the upper bound would hide it.
+    """
+    fare, tip = (require_finite(F.col(c), c) for c in ("fare_amount", "tip_amount"))
+    # least() skips NULL, so a NULL tip on a valid fare scores the bound.
+    return F.when(fare >= MIN_TIP_FARE, F.least(tip / fare, F.lit(MAX_TIP_RATIO)))
+
+
 def zone_daily_stats(trips: DataFrame, zones: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> DataFrame:
     """Per pickup zone and wall-clock day: trips, revenue, mean km and mean tip ratio.
 
     Trips whose pickup zone is not in ``zones`` are dropped by a semi join on
-    the (size-checked, broadcast) zone ids before aggregating, so nothing
+    the zone ids before aggregating, so nothing
     unneeded is shuffled and no zone row can multiply trips.  Aggregation is
     partial per input partition, which also absorbs hot zones.
     """
     facts = trips_in_span(trips.select("pickup_at", "pu_zone_id", "trip_distance_miles",
                                        "fare_amount", "tip_amount", "total_amount"), months)
     zone_ids = zones.select(F.col("zone_id").alias("pu_zone_id"))
-    known = facts.join(maybe_broadcast(zone_ids), "pu_zone_id", "left_semi")
-    fare, tip = F.col("fare_amount"), F.col("tip_amount")
-    # least() skips NULL, so a NULL tip on a valid fare scores the clamp value.
-    tip_ratio = F.when(fare >= MIN_TIP_FARE, F.least(tip / fare, F.lit(MAX_TIP_RATIO)))
+    known = facts.join(zone_ids, "pu_zone_id", "left_semi")
     agg = known.groupBy(F.col("pu_zone_id").alias("zone_id"), F.to_date("pickup_at").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("__revenue"),
         F.avg("trip_distance_miles").alias("__miles"),
-        F.avg(tip_ratio).alias("__tip"),
+        F.avg(tip_ratio()).alias("__tip"),
     )
     return agg.select(
         "zone_id",
@@ -109,8 +115,6 @@ def trip_day_facts(trips: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) ->
     """
     facts = trips_in_span(trips.select("pickup_at", "pu_zone_id", "payment_type", "trip_distance_miles",
                                        "fare_amount", "tip_amount", "total_amount"), months)
-    fare, tip = F.col("fare_amount"), F.col("tip_amount")
-    tip_ratio = F.when(fare >= MIN_TIP_FARE, F.least(tip / fare, F.lit(MAX_TIP_RATIO)))
     miles = F.col("trip_distance_miles")
     return facts.groupBy(F.col("pu_zone_id"), payment_label(F.col("payment_type")).alias("payment_type"),
                          F.to_date("pickup_at").alias("day")).agg(
@@ -118,8 +122,8 @@ def trip_day_facts(trips: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) ->
         F.sum("total_amount").alias("amount_sum"),
         F.sum(miles).alias("miles_sum"),
         F.count(miles).alias("miles_n"),
-        F.sum(tip_ratio).alias("tip_sum"),
-        F.count(tip_ratio).alias("tip_n"),
+        F.sum(tip_ratio()).alias("tip_sum"),
+        F.count(tip_ratio()).alias("tip_n"),
     )
 
 
@@ -151,7 +155,7 @@ def build_marts_shared(trips: DataFrame, zones: DataFrame, months: Sequence[str]
     """
     facts = trip_day_facts(trips, months).persist(StorageLevel.MEMORY_AND_DISK)
     zone_ids = zones.select(F.col("zone_id").alias("pu_zone_id"))
-    known = facts.join(maybe_broadcast(zone_ids), "pu_zone_id", "left_semi")
+    known = facts.join(zone_ids, "pu_zone_id", "left_semi")
     by_zone = known.groupBy(F.col("pu_zone_id").alias("zone_id"), "day").agg(
         F.sum("trips").alias("trips"),
         F.sum("amount_sum").alias("__revenue"),
@@ -197,7 +201,7 @@ def trips_per_day(stats: DataFrame) -> DataFrame:
 def revenue_by_borough_day(stats: DataFrame, zones: DataFrame) -> DataFrame:
     """Dashboard series: revenue per day and borough as ``time, metric, revenue``."""
     joined = stats.select("zone_id", "day", "total_revenue").join(
-        maybe_broadcast(zones.select("zone_id", "borough")), "zone_id", "inner")
+        zones.select("zone_id", "borough"), "zone_id", "inner")
     agg = joined.groupBy("day", "borough").agg(F.sum("total_revenue").cast("decimal(24,2)").alias("revenue"))
     return agg.select(utc_midnight(F.col("day")).alias("time"), F.col("borough").alias("metric"), "revenue") \
         .orderBy("time", F.col("metric").asc_nulls_first())
@@ -231,7 +235,7 @@ def zone_pair_flows(trips: DataFrame, zones: DataFrame, months: Sequence[str] =
     facts = trips_in_span(trips.select("pickup_at", "pu_zone_id", "do_zone_id", "trip_distance_miles",
                                        "total_amount"), months)
     zone_ids = zones.select(F.col("zone_id").alias("pu_zone_id"))
-    known = facts.join(maybe_broadcast(zone_ids), "pu_zone_id", "left_semi")
+    known = facts.join(zone_ids, "pu_zone_id", "left_semi")
     agg = known.groupBy(F.col("pu_zone_id"), F.col("do_zone_id"),
                         F.trunc(F.to_date("pickup_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),

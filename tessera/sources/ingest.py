@@ -27,6 +27,22 @@ INGEST_LOG_SCHEMA = "source_url string, ingested_at timestamp_ntz, row_count big
 StepHook = Callable[[str], None]
 
 
+def write_trips(trips: DataFrame, path: str, delivery: str, source_col: str = "source_file") -> None:
+    """Add one delivery of trips to the raw table at ``path``.
+
+    Every source file and delivery has its own partition, so writing a
+    delivery again replaces it and leaves all others alone.
+    """
+    (trips.withColumn("delivery", F.lit(delivery))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(source_col, "delivery").parquet(path))
+
+
+def read_trips(spark: SparkSession, path: str, contract: ColumnContract = TRIP_CONTRACT) -> DataFrame:
+    """All trips of the raw table at ``path``, whatever delivery brought them."""
+    return spark.read.schema(contract.target_schema).parquet(path).select(contract.target_schema.fieldNames())
+
+
 def monthly_urls(template: str, months: Sequence[str]) -> list[str]:
     """Source URLs of pinned months, from a template with a ``{month}`` field."""
     return [template.format(month=m) for m in months]
@@ -88,7 +104,7 @@ class Warehouse:
         Giving the schema keeps the partition column (the file name) a string
         even when names look like dates or numbers.
         """
-        return self.spark.read.schema(contract.target_schema).parquet(self.raw_trips)
+        return read_trips(self.spark, self.raw_trips, contract)
 
     def read_raw_zones(self) -> DataFrame:
         return self.spark.read.parquet(self.raw_zones)
@@ -187,9 +203,7 @@ def ingest_trip_files(wh: Warehouse, urls: Sequence[str], read_sources: SourceRe
         accepted_rows = batch.filter(F.col(source_col).isin(accepted_names))
         if cluster_by:
             accepted_rows = accepted_rows.sortWithinPartitions(source_col, cluster_by)
-        (accepted_rows
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(source_col).parquet(wh.raw_trips))
+        write_trips(accepted_rows, wh.raw_trips, "file", source_col)
         step("trips_written")
         ingested_at = now or _now()
         wh.append_ingest_log(spark.createDataFrame(

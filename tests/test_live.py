@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tessera.jobs import live as jobs
 from tessera.jobs import inputs
 from tessera.jobs.marts import TRIPS_SQL, ZONE_DAILY_STATS_SQL
+from tessera.sources.ingest import Warehouse, ingest_trip_files, table_source_reader
 from tessera.sources.storage import VersionedTables
 from tessera.sources.tables import load_table
 from tessera.streaming import live
@@ -69,6 +70,13 @@ def test_live_top_n_over_arrivals_and_replays(spark, scratch):
     assert_matches_sql(tables.read("live_top_n").select("rank", "id", "title", "is_published"), folder,
                        jobs.LIVE_TOP_N_SQL)
     before = tables.read("live_top_n").collect()
+    # A new checkpoint numbers its batches from 0 again; an article newer than all others must still appear.
+    newer = articles.limit(1).withColumns({"id": F.lit(10**9).cast("long"), "created_at": F.lit("2099-01-01").cast("timestamp_ntz")})
+    newer.coalesce(1).write.parquet(f"{scratch}/landing/part-999")
+    live.live_top_n(live.file_stream(spark, f"{scratch}/landing/*", articles.schema), tables, f"{scratch}/cp-new", order, 5, columns)
+    again = tables.read("live_top_n").orderBy("rank").collect()
+    assert [r["id"] for r in again] == [10**9] + [r["id"] for r in sorted(before, key=lambda r: r["rank"])][:4]
+    before = tables.read("live_top_n").collect()
     # Replaying an applied batch (or an older one) leaves the result as it was.
     last = int(tables.log.latest("live_top_n")["run_id"])
     live.merge_top_n(tables, "live_top_n", articles.limit(3), last, order, 5, columns)
@@ -106,3 +114,15 @@ def test_live_mart_takes_late_rows(spark, scratch):
     live.keep_zone_daily_stats(live.file_stream(spark, f"{scratch}/landing/*", raw.schema), zones, tables,
                                f"{scratch}/cp")
     assert_matches_sql(tables.read("zone_daily_stats"), folder, ZONE_DAILY_STATS_SQL)
+
+
+def test_stream_and_files_share_the_raw_table(spark, scratch):
+    raw = load_table(spark, data_dir("sf0.001"), "trip_records")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    january, february = "yellow_tripdata_2023-01.parquet", "yellow_tripdata_2023-02.parquet"
+    ingest_trip_files(wh, [january], table_source_reader(raw), min_rows=0)
+    raw.filter(F.col("source_file") == february).write.parquet(f"{scratch}/landing/part-000")
+    for _ in range(2):
+        live.stream_trip_ingest(live.file_stream(spark, f"{scratch}/landing/*", raw.schema), wh.raw_trips, f"{scratch}/cp")
+    expected = raw.filter(F.col("source_file").isin(january, february)).groupBy("source_file").count().collect()
+    assert sorted(wh.read_raw_trips().groupBy("source_file").count().collect()) == sorted(expected)
