@@ -46,3 +46,16 @@ def test_shared_scan_marts_equal_separate_ones(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stray_rows_by_file_matches_sql(spark, folder):
     assert_matches_sql(jobs.stray_rows_by_file(spark, data_dir(folder)), data_dir(folder), jobs.STRAY_ROWS_BY_FILE_SQL)
+
+
+@pytest.mark.parametrize("column", ["tip_amount", "fare_amount"])
+@pytest.mark.parametrize("value", ["NaN", "Infinity"])
+def test_tips_and_fares_that_are_no_numbers_fail(spark, column, value):
+    from pyspark.sql import functions as F
+
+    from tessera.jobs import inputs
+    from tessera.plans.marts import zone_daily_stats
+
+    trips = inputs.trips(spark, data_dir("sf0.001")).withColumn(column, F.lit(value).cast("double"))
+    with pytest.raises(Exception, match=f"{column}: value is not a finite number"):
+        zone_daily_stats(trips, inputs.zones(spark, data_dir("sf0.001"))).collect()

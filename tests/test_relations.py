@@ -74,3 +74,15 @@ def test_empty_filter_keeps_every_row_and_null_drops(spark):
     assert filter_where(df, any_of()).count() == 3
     kept = filter_where(df, any_of(F.col("borough") == "A", F.col("zone_id") > 260)).collect()
     assert sorted(r["zone_id"] for r in kept) == [1, 300]
+
+
+def test_view_follows_its_tables(spark, scratch):
+    from tessera.plans.app import define_published_articles
+
+    authors, articles = f"{scratch}/authors", f"{scratch}/articles"
+    spark.createDataFrame([(1, "Ada")], "id long, name string").write.parquet(authors)
+    columns = "id long, title string, created_at timestamp_ntz, author_id long, is_published boolean"
+    spark.createDataFrame([(1, "first", None, 1, True), (2, "draft", None, 1, False)], columns).write.parquet(articles)
+    assert [r["title"] for r in define_published_articles(spark, authors, articles).collect()] == ["first"]
+    spark.createDataFrame([(3, "second", None, 1, True)], columns).write.mode("append").parquet(articles)
+    assert {r["title"] for r in spark.table("published_articles").collect()} == {"first", "second"}

@@ -232,3 +232,20 @@ def test_a_stopped_zone_load_is_repeated(spark, scratch):
     for _ in range(2):
         assert ingest_zones(wh, lookup, "made-up-url").count() == 1
         assert wh.read_ingest_log().count() == 1
+
+
+def test_backfill_after_a_stop_past_its_ingest(spark, scratch):
+    from tessera.plans.marts import DEFAULT_MONTHS, build_marts
+
+    folder, before = data_dir("sf0.001"), DEFAULT_MONTHS[:-1]
+    wh = Warehouse(spark, scratch)
+    reader = table_source_reader(load_table(spark, folder, "trip_records"))
+    ingest_zones(wh, load_table(spark, folder, "zone_lookup"), jobs.LOOKUP_URL)
+    ingest_trip_files(wh, jobs.trip_urls(before), reader, min_rows=0)
+    for name, mart in build_marts(wh.read_raw_trips(), wh.read_raw_zones(), before).items():
+        wh.tables.write(name, mart)
+    url = jobs.trip_urls(DEFAULT_MONTHS[-1:])[0]
+    # The first attempt stopped after loading the file and before refreshing the marts.
+    ingest_trip_files(wh, [url], reader, min_rows=0)
+    marts = ex.backfill_month(wh, DEFAULT_MONTHS[-1], before, url, reader, min_rows=0)
+    assert_matches_sql(marts["zone_daily_stats"], folder, ZONE_DAILY_STATS_SQL)
