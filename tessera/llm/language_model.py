@@ -262,21 +262,21 @@ def train(texts: DataFrame, counts: DataFrame, held: int = 1 << 18, rounds: int
     return model
 
 
-def score_documents(docs: DataFrame, learned_from: str = "learned") -> DataFrame:
+def score_documents(docs: DataFrame, learned_from: str = "learned", held: int = 1 << 18) -> DataFrame:
     """Score every ``text``, learning from the rows where the boolean column ``learned_from`` is true.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: the
     tokens (words and one end), those seen in training, the size of the
     training corpus, and the log10 probability of the whole text under the
     smoothed unigram and the recurrent model.  NULL counts as empty.  Words
-    beyond those that executors hold are counted by a join, so every count is exact.
+    beyond the ``held`` ones of the executors are counted by a join, so every count is exact.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col(learned_from).alias("learned"))
     training = docs.filter("learned").select("text")
     counts = stored(training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    model = train(training, counts)
-    held = model.log_unigram(model.counts)
-    frequent = (10.0 ** held[model.tokens > 0]).sum()
+    model = train(training, counts, held)
+    logs_held = model.log_unigram(model.counts)
+    frequent = (10.0 ** logs_held[model.tokens > 0]).sum()
     rest = math.log10(max(1 - frequent, 1e-12))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +285,8 @@ def score_documents(docs: DataFrame, learned_from: str = "learned") -> DataFrame
             at, found = model.look_up(stream)
             token = np.where(found, model.tokens[at], 0) if len(model.known) else np.zeros(len(stream), np.int64)
             row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            unigram = np.where(found, held[at], 0.0)
+            unigram = np.where(found, logs_held[at], 0.0)
+            # The unigram of a word not held is added by the join below; its share of the rest is taken here.
             other = np.where(token == 0, unigram - rest, 0.0)
             n = len(bounds) - 1
             rare = np.flatnonzero(~found)
@@ -301,9 +302,9 @@ def score_documents(docs: DataFrame, learned_from: str = "learned") -> DataFrame
         .withColumn("row", F.monotonically_increasing_id()), "scores")
     seen = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (model.total + 0.1 * (model.distinct + 1)))
-    late = seen.groupBy("row").agg(F.count("n").alias("more"), F.sum(log).alias("logs"), F.count(F.lit(1)).alias("words"))
+    late = seen.groupBy("row").agg(F.count("n").alias("more"), F.sum(log).alias("logs"))
     logs, more = F.coalesce("logs", F.lit(0.0)), F.coalesce("more", F.lit(0))
     return scored.drop("rare").join(late, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + more).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("base_score") + logs).alias("base_score"),
-        (F.col("score") + logs - F.coalesce("words", F.lit(0)) * rest).alias("score"))
+        (F.col("score") + logs).alias("score"))

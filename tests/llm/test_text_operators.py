@@ -203,3 +203,12 @@ def test_language_model_beats_the_unigram(spark):
         assert rows[i].base_score == pytest.approx(sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens))
     held = [r for r in rows.values() if r.doc_id < 1500 and r.doc_id % 10 == 0]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_scores_do_not_depend_on_the_words_held(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(6000)]
+    docs = [(i, " ".join(rng.choices(vocabulary, k=50)), i % 10 > 0) for i in range(400)] + [(400, "unseen here", False)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, learned boolean").coalesce(1)
+    few, all_ = [{r.doc_id: r.score for r in language_model.score_documents(table, held=held).collect()} for held in (2500, 10_000)]
+    assert few == pytest.approx(all_, abs=1e-3)
