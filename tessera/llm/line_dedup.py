@@ -1,20 +1,30 @@
 """Drop lines that repeat an earlier line of the corpus, exactly or but for a few edits.
 
-Two lines within ``EDITS`` edits share one of ``EDITS + 1`` segments of the
-shorter one, moved by no more than the edits allow.  Every line is indexed by
-its segments and probes the index with the few substrings that could match, so
-only lines with a common segment are compared; a banded bit-parallel edit
-distance decides.
+Edits are counted in words, of which longer lines may differ in more (one in
+``WORDS_AN_EDIT``), and in characters, of which any line may differ in ``EDITS``.
+Two lines within ``n`` edits share one of ``n + 1`` segments, moved by no more
+than the edits allow.  Every line is indexed by its segments and probes the
+index with the few substrings that could match, so only lines with a common
+segment are compared.  An edit distance decides: of words first, then a banded
+bit-parallel one of characters for the lines that are still in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import stored
 
+#: Words and characters in which near lines may differ: one word in so many, and so many characters.
+WORDS_AN_EDIT = 16
 EDITS = 2
+#: In lines of fewer words, one word is too much to differ in.
+LEAST_WORDS = 8
+#: With more edits than these, every place of a line is tried.
+MOVED_EDITS = 8
 BAND = 2 * EDITS + 1
 _ONES = (1 << BAND) - 1
 
@@ -126,12 +136,101 @@ def segment_keys(line: Column, length: Column) -> tuple[Column, Column]:
     return F.array(*own), F.array(*probes)
 
 
+def word_codes(line: Column) -> Column:
+    """The line with one character for each word, so that an edit of a character is one of a word.
+
+    There are 2 ** 20 such characters; two given words share one as rarely as that.
+    """
+    code = F.transform(F.split(line, r"\s+"), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
+
+
+def _level(n_words: Column) -> Column:
+    """Lines are compared by levels; one of level ``l`` has at least ``2 ** l`` words and fewer than twice as many."""
+    return F.floor(F.log2(F.greatest(n_words, F.lit(1)) + 0.5)).cast("int")
+
+
+def _level_edits(level: Column) -> Column:
+    return F.greatest(F.lit(1), F.floor(F.pow(F.lit(2.0), level) / WORDS_AN_EDIT)).cast("int")
+
+
+def within_word_edits(a: Column, b: Column) -> Column:
+    """Whether two lines, given as ``word_codes``, differ in no more words than the shorter one's level allows."""
+    shorter = F.least(F.length(a), F.length(b))
+    allowed = _level_edits(_level(shorter))
+    return (shorter >= LEAST_WORDS) & (F.call_function("levenshtein", a, b, allowed) >= 0)
+
+
+def word_segment_keys(codes: Column, probes: bool) -> Column:
+    """Keys of a line's own word segments, or of all places where another line's segments could stand in it.
+
+    At each level, a line's first words make one segment more than edits are
+    allowed.  One of them is whole in any near line, and has as many edits
+    before it as segments, so it moves by no more than that.  With many edits,
+    trying every place takes fewer keys than trying every move.
+    """
+    n = F.length(codes)
+
+    def of_level(level: Column) -> Column:
+        edits = _level_edits(level)
+        size = F.floor(F.pow(F.lit(2.0), level) / (edits + 1)).cast("int")
+        moved = edits <= MOVED_EDITS
+
+        def key(segment: Column, start: Column) -> Column:
+            return F.xxhash64(level, F.when(moved, segment).otherwise(-1), F.substring(codes, start + 1, size))
+
+        def around(segment: Column) -> Column:
+            starts = F.sequence(segment * (size - 1), F.least(segment * (size + 1), n - size)) if probes else F.array(segment * size)
+            return F.transform(starts, lambda start: key(segment, start))
+
+        by_segment = F.flatten(F.transform(F.sequence(F.lit(0), edits), around))
+        return F.when(moved, by_segment).otherwise(F.transform(F.sequence(F.lit(0), n - size), lambda at: key(F.lit(-1), at))) if probes else by_segment
+
+    # A line little longer than those of the level below may be near one of them.
+    own = _level(n)
+    levels = F.filter(F.array(own, own - 1), lambda level: (F.pow(F.lit(2.0), level) >= LEAST_WORDS) & (n < F.pow(F.lit(2.0), level + 1) + _level_edits(level)))
+    return F.array_distinct(F.flatten(F.transform(levels, of_level)))
+
+
+def _later_of_near(pairs: DataFrame, different: DataFrame, text: Column, within: Callable[[Column, Column], Column]) -> DataFrame:
+    """``id`` of the later line of each pair ``a``, ``b`` whose texts are ``within`` the allowed edits."""
+    # Stored tables have a known size, so the planner moves the small side of the joins below, not the texts.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-in-pairs")
+    texts = stored(different.join(wanted, "id").select("id", text.alias("line"), "first"), "line-texts")
+    sides = [texts.select(F.col("id").alias(s), F.col("line").alias(f"{s}_line"), F.col("first").alias(f"{s}_first")) for s in "ab"]
+    near = pairs.join(sides[0], "a").join(sides[1], "b").filter(within(F.col("a_line"), F.col("b_line")))
+    return stored(near.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct(), "later-lines")
+
+
+def _pairs(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _near_by_words(different: DataFrame, least_near: int) -> DataFrame:
+    """``id`` of the lines that differ in few words from an earlier one.
+
+    One earlier line is enough for a line to go.  So each is first compared with
+    the earliest line of every key, and only those still in with all others.
+    """
+    codes = different.filter(F.length("line") >= least_near).select("id", "first", word_codes(F.col("line")).alias("codes")).filter(F.length("codes") >= LEAST_WORDS)
+    index = stored(codes.select("id", "first", F.explode(word_segment_keys(F.col("codes"), False)).alias("key")), "word-segments")
+    heads = index.groupBy("key").agg(F.min(F.struct("first", "id"))["id"].alias("head"), F.count(F.lit(1)).alias("n"))
+    probe = codes.select("id", F.explode(word_segment_keys(F.col("codes"), True)).alias("key"))
+    met = stored(probe.join(heads, "key").filter("id <> head"), "met-segments")
+    by_head = stored(met.select(*_pairs("id", "head")).distinct(), "line-pairs")
+    later = _later_of_near(by_head, different, word_codes(F.col("line")), within_word_edits)
+    undecided = stored(met.filter("n > 1").join(later, "id", "left_anti").select("id", "key"), "undecided-lines")
+    others = undecided.join(index.select("key", F.col("id").alias("other")), "key").filter("id <> other")
+    pairs = stored(others.select(*_pairs("id", "other")).distinct().join(by_head, ["a", "b"], "left_anti"), "line-pairs")
+    return later.union(_later_of_near(pairs, different, word_codes(F.col("line")), within_word_edits)).distinct()
+
+
 def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> DataFrame:
     """Places of the lines to drop: ``doc_id`` and ``places``, an array of 0-based line numbers.
 
     A line goes if an equal line stands earlier in the corpus (by ``doc_id``,
-    then line), or if it is within ``EDITS`` edits of another that does.  Blanks
-    around a line don't count.  Lines of fewer than ``least`` characters stay,
+    then line), or if it differs from another that does in few words or within
+    ``EDITS`` characters.  Blanks around a line don't count.  Lines of fewer than ``least`` characters stay,
     as they carry structure rather than content; those of fewer than
     ``least_near`` go only when equal.
     """
@@ -145,17 +244,13 @@ def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> Da
     # Every different line once, however often it occurs; all comparing works on these.
     different = stored(lines().groupBy("id", "line").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")), "different-lines")
 
+    by_words = stored(_near_by_words(different, least_near), "later-lines")
+    lines_left = different.join(by_words.withColumn("gone", F.lit(True)), "id", "left").withColumn("gone", F.coalesce("gone", F.lit(False)))
     own, probes = segment_keys(F.col("line"), F.length("line"))
-    index = different.filter(F.length("line") >= least_near - EDITS).select("id", F.explode(own).alias("key"))
-    probe = different.filter(F.length("line") >= least_near).select(F.col("id").alias("other"), F.explode(probes).alias("key"))
-    pairs = stored(index.join(probe, "key").filter("id <> other")
-                   .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
-    # Stored tables have a known size, so the planner moves the small side of the joins below, not the texts.
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-in-pairs")
-    texts = stored(different.join(wanted, "id").select("id", "line", "first"), "line-texts")
-    sides = [texts.select(F.col("id").alias(s), F.col("line").alias(f"{s}_line"), F.col("first").alias(f"{s}_first")) for s in "ab"]
-    near = pairs.join(sides[0], "a").join(sides[1], "b").filter(within_edits(F.col("a_line"), F.col("b_line")))
-    later = stored(near.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct(), "later-lines")
+    index = lines_left.filter(F.length("line") >= least_near - EDITS).select("id", "gone", F.explode(own).alias("key"))
+    probe = lines_left.filter(F.length("line") >= least_near).select(F.col("id").alias("other"), F.col("gone").alias("other_gone"), F.explode(probes).alias("key"))
+    pairs = stored(index.join(probe, "key").filter("id <> other and not (gone and other_gone)").select(*_pairs("id", "other")).distinct(), "line-pairs")
+    later = by_words.union(_later_of_near(pairs, different, F.col("line"), within_edits)).distinct()
     marked = stored(different.select("id", "first", "n").join(later.withColumn("near", F.lit(True)), "id", "left")
                     .filter((F.col("n") > 1) | F.col("near")).drop("n"), "repeated-lines")
     places = lines().select("id", "doc_id", "place", order.alias("order")).join(marked, "id")

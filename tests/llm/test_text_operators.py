@@ -114,6 +114,38 @@ def test_repeated_lines_go_and_the_rest_stays(spark):
     assert found == {1: (docs[0][1], 0), 2: ("other words", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("short\nshort", 0)}
 
 
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_changed_words_go(spark):
+    rng = random.Random(9)
+    lines = []
+    for size in [8, 9, 12, 15, 16, 17, 31, 32, 33, 60, 64, 66, 100, 127, 130, 250, 258, 300] * 2:
+        base = [f"word{rng.randrange(10**6)}" for _ in range(size)]
+        lines.append(base)
+        for edits in {1, 2, size // 16, size // 16 + 1, size // 10}:
+            near = list(base)
+            for _ in range(edits):
+                at, kind = rng.randrange(len(near)), rng.randrange(3)
+                near[at:at + (kind > 0)] = [f"changed{rng.randrange(10**6)}"] * (kind < 2)
+            lines.append(near)
+    expected = set()
+    for i, line in enumerate(lines):
+        for other in lines[max(0, i - 6):i]:
+            shorter = min(len(line), len(other))
+            if shorter >= 8 and word_edits(line, other) <= max(1, 2 ** (shorter.bit_length() - 1) // 16):
+                expected.add(i)
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).filter("n_dropped > 0").collect()} == expected
+    assert 60 < len(expected) < len(lines) - 40
+
+
 def test_secrets_match_the_patterns_and_are_scanned_once(spark, scratch):
     texts = ["é api_key = 'abcdef123' token: abc secret=Zyxwvu1", "AKIA" + "A1B2C3D4" * 2 + " AKIA12", "id " + "0f" * 14 + " 😀 " + "ab" * 12,
              None, "", "secret: token: abcdefgh", "password:x PASSWORD : \"longer-one\""]
