@@ -226,7 +226,9 @@ def _near_by_words(different: DataFrame, least_near: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> DataFrame:
-    """Places of the lines to drop: ``doc_id`` and ``places``, an array of 0-based line numbers.
+    """Places of the lines to drop: ``row`` and ``places``, an array of 0-based line numbers.
+
+    ``docs`` is a stored table with a ``row`` of its own for each text.
 
     A line goes if an equal line stands earlier in the corpus (by ``doc_id``,
     then line), or if it differs from another that does in few words or within
@@ -235,14 +237,14 @@ def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> Da
     ``least_near`` go only when equal.
     """
     def lines() -> DataFrame:
-        numbered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
+        numbered = docs.select("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
                                F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
         trimmed = numbered.withColumn("line", F.btrim("line", F.lit(" \t\r\v\f")))
         return trimmed.filter(F.length("line") >= least).withColumn("id", F.xxhash64("line"))
 
     order = (F.col("doc_id").cast("decimal(38,0)") * (1 << 31) + F.col("place")).cast("decimal(38,0)")
     # Every different line once, however often it occurs; all comparing works on these.
-    different = stored(lines().groupBy("id", "line").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")), "different-lines")
+    different = stored(lines().groupBy("id", "line").agg(F.min(order).alias("first"), F.min_by("row", order).alias("first_row"), F.count(F.lit(1)).alias("n")), "different-lines")
 
     by_words = stored(_near_by_words(different, least_near), "later-lines")
     lines_left = different.join(by_words.withColumn("gone", F.lit(True)), "id", "left").withColumn("gone", F.coalesce("gone", F.lit(False)))
@@ -251,11 +253,12 @@ def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> Da
     probe = lines_left.filter(F.length("line") >= least_near).select(F.col("id").alias("other"), F.col("gone").alias("other_gone"), F.explode(probes).alias("key"))
     pairs = stored(index.join(probe, "key").filter("id <> other and not (gone and other_gone)").select(*_pairs("id", "other")).distinct(), "line-pairs")
     later = by_words.union(_later_of_near(pairs, different, F.col("line"), within_edits)).distinct()
-    marked = stored(different.select("id", "first", "n").join(later.withColumn("near", F.lit(True)), "id", "left")
+    marked = stored(different.select("id", "first", "first_row", "n").join(later.withColumn("near", F.lit(True)), "id", "left")
                     .filter((F.col("n") > 1) | F.col("near")).drop("n"), "repeated-lines")
-    places = lines().select("id", "doc_id", "place", order.alias("order")).join(marked, "id")
-    return stored(places.filter((F.col("order") > F.col("first")) | F.col("near"))
-                  .groupBy("doc_id").agg(F.collect_list("place").alias("places")), "repeated-places")
+    places = lines().select("id", "row", "place", order.alias("order")).join(marked, "id")
+    # Rows with the same doc_id can hold a line at the same place; only one of them has it first.
+    return stored(places.filter((F.col("order") > F.col("first")) | (F.col("row") != F.col("first_row")) | F.col("near"))
+                  .groupBy("row").agg(F.collect_list("place").alias("places")), "repeated-places")
 
 
 def drop_repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> DataFrame:
@@ -263,10 +266,11 @@ def drop_repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40)
 
     Other columns stay as they are.  A document without repeated lines keeps
     its text to the letter; one that is repeated whole has an empty text left.
-    NULL stays NULL.  Rows with the same ``doc_id`` share their decisions.
+    NULL stays NULL.  Rows with the same ``doc_id``, or none, are texts of their own.
     """
-    found = repeated_lines(docs, least, least_near).select(F.col("doc_id").alias("__doc"), "places")
-    joined = docs.join(found, F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)) == F.col("__doc"), "left")
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-texts")
+    found = repeated_lines(rows.select(F.col("__row").alias("row"), "doc_id", "text"), least, least_near)
+    joined = rows.join(found.select(F.col("row").alias("__row"), "places"), "__row", "left")
     lines = F.split("text", "\n", -1)
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places"))
     kept = F.array_join(_with(lines, lambda split: F.transform(numbers, lambda i: split[i])), "\n")

@@ -114,6 +114,14 @@ def test_repeated_lines_go_and_the_rest_stays(spark):
     assert found == {1: (docs[0][1], 0), 2: ("other words", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("short\nshort", 0)}
 
 
+def test_texts_without_an_id_are_judged_one_by_one(spark):
+    line = "this made up line is long enough to count as content"
+    docs = [(None, f"first text\n{line}"), (None, f"{line}\nquite another made up line that stands only here"), (7, line), (7, line)]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sum(line in r.text for r in rows) == 1 and sum(r.n_dropped for r in rows) == 3
+    assert any("stands only here" in r.text for r in rows) and any("first text" in r.text for r in rows)
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
