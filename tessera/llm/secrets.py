@@ -100,7 +100,8 @@ def scan_versions(files: DataFrame, ledger_path: str, rules: Sequence[Rule] = RU
                    .filter(F.size("wanted") > 0).drop("known"))
     else:
         holders = holders.withColumn("wanted", current)
-    texts = files.join(holders, ["blob", "path"])
+    of_holder = (F.col("held") == F.col("blob")) & F.col("path").eqNullSafe(F.col("holder"))
+    texts = files.withColumnRenamed("blob", "held").join(holders.withColumnRenamed("path", "holder"), of_holder)
     scans = [F.when(F.array_contains(F.transform("wanted", lambda w: w["kind"]), r.kind), F.struct(
         F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), match_spans(F.col("text"), r).alias("spans")))
         for r in rules]

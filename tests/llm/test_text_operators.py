@@ -172,6 +172,11 @@ def test_secrets_match_the_patterns_and_are_scanned_once(spark, scratch):
     assert spark.read.parquet(ledger).filter(F.col("blob") == hashlib.sha256(texts[0].encode()).hexdigest()).count() == len(secrets.RULES)
 
 
+def test_secrets_without_a_path_are_found(spark, scratch):
+    files = spark.createDataFrame([(None, "password=madeup123"), (1, "nothing")], "path long, text string")
+    assert {r.path: len(r.found) for r in secrets.scan_versions(files, f"{scratch}/ledger").collect()} == {None: 1, 1: 0}
+
+
 def test_every_participant_sees_the_dialogue(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi é"), (1, 2, "bob", "Ho"), (1, 3, "ann", None), (2, None, None, "alone")]
     rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), turns_per_part=3).collect()
