@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tessera.llm.words import chunks, flat, mix
+from tessera.llm.words import chunks, flat
 
 ORDER = 5
-SLOTS = 1 << 16
+BYTES = 257
+LEVEL = 1 << 50
+COUNTS_AT_ONCE = 1 << 22
 STRENGTH = 2.0
 
 
@@ -50,76 +52,96 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return chosen if chosen is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def _slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per chunk of rows: slots of each byte after each context, slots of the contexts, row bounds.
+def _keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per chunk of rows: keys of each byte with the context before it, and row bounds.
 
-    The slots have a row for every context length from 0 to ``ORDER``; contexts reach over the start of a text as zeros.
+    The keys have a row for every context length from 0 to ``ORDER``; contexts reach over the start of a text as zeros.
+    A key is a number whose digits to the base ``BYTES`` are the bytes, plus ``LEVEL`` for each byte of context, so no
+    two contexts share one.
     """
     raw, at = flat(texts)
     for i, j in chunks(at):
-        part, bounds = raw[at[i]:at[j]].astype(np.uint64) + np.uint64(1), at[i:j + 1] - at[i]
+        part, bounds = raw[at[i]:at[j]].astype(np.int64) + 1, at[i:j + 1] - at[i]
         inner = np.arange(len(part)) - np.repeat(bounds[:-1], np.diff(bounds))
-        after, context = np.empty((ORDER + 1, len(part)), np.int64), np.empty((ORDER + 1, len(part)), np.int64)
-        seen = np.zeros(len(part), np.uint64)
+        keys = np.empty((ORDER + 1, len(part)), np.int64)
+        seen = part
         for k in range(ORDER + 1):
             if k:
-                before = np.concatenate([np.zeros(min(k, len(part)), np.uint64), part[:-k]])
+                before = np.concatenate([np.zeros(min(k, len(part)), np.int64), part[:-k]])
                 before[inner < k] = 0
-                seen = seen * np.uint64(257) + before
-            context[k] = (mix(seen + np.uint64(k)) % np.uint64(SLOTS)).astype(np.int64)
-            after[k] = (mix(seen * np.uint64(263) + part * np.uint64(31) + np.uint64(k)) % np.uint64(SLOTS)).astype(np.int64)
-        yield after, context, bounds
+                seen = seen + before * BYTES ** k
+            keys[k] = seen + k * LEVEL
+        yield keys, bounds
+
+
+def _context(keys: np.ndarray) -> np.ndarray:
+    """Keys less their last byte."""
+    return keys // LEVEL * LEVEL + keys % LEVEL // BYTES
+
+
+def _found(known: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Counts by class of the ``keys``, 0 for those not in the sorted ``known``."""
+    if not len(known):
+        return np.zeros((2, len(keys)))
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return counts[:, at] * (known[at] == keys)
 
 
 class UrlModel(NamedTuple):
-    """Counts by class, context length and slot: a fixed size, whatever the number of URLs."""
+    """Sorted keys of all bytes after their contexts, and of the contexts, each with its exact counts by class."""
 
     after: np.ndarray
+    after_counts: np.ndarray
     context: np.ndarray
+    context_counts: np.ndarray
     threshold: float = 0.0
 
     def difference(self, urls: pa.Array) -> np.ndarray:
         """Mean log-likelihood difference per byte, accepted less rejected; 0 for empty URLs."""
         parts = [np.empty(0)]
-        for after, context, bounds in _slots(urls):
-            logs = []
-            for kind in (0, 1):
-                p = np.full(after.shape[1], 1 / 256)
-                for k in range(ORDER + 1):
-                    p = (self.after[kind, k][after[k]] + STRENGTH * p) / (self.context[kind, k][context[k]] + STRENGTH)
-                logs.append(np.log(p))
+        for keys, bounds in _keys(urls):
+            p = np.full((2, keys.shape[1]), 1 / 256)
+            for level in keys:
+                p = ((_found(self.after, self.after_counts, level) + STRENGTH * p)
+                     / (_found(self.context, self.context_counts, _context(level)) + STRENGTH))
+            logs = np.log(p)
             sums = np.concatenate([[0.0], np.cumsum(logs[1] - logs[0])])
             parts.append((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1))
         return np.concatenate(parts)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of a whole partition, so at most one row per slot leaves it."""
-    total = np.zeros(2 * 2 * (ORDER + 1) * SLOTS, np.int64)
-    levels = np.arange(ORDER + 1)[:, None] * SLOTS
+    """How often each key occurs in rejected and in accepted URLs, summed over many batches."""
+    waiting: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for accepted, keys in enumerate(waiting):
+            if keys:
+                key, n = np.unique(np.concatenate(keys), return_counts=True)
+                keys.clear()
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n * (1 - accepted)), pa.array(n * accepted)], ["key", "rejected", "accepted"])
+
     for batch in batches:
-        accepted = np.asarray(batch.column("accepted")).astype(np.int64)
-        first = 0
-        for after, context, bounds in _slots(batch.column("url")):
-            kind = np.repeat(accepted[first:first + len(bounds) - 1], np.diff(bounds)) * (ORDER + 1) * SLOTS
+        accepted, first = np.asarray(batch.column("accepted")), 0
+        for keys, bounds in _keys(batch.column("url")):
+            kind = np.repeat(accepted[first:first + len(bounds) - 1], np.diff(bounds))
             first += len(bounds) - 1
-            for table, slots in enumerate((after, context)):
-                keys = (slots + levels + kind + table * 2 * (ORDER + 1) * SLOTS).ravel()
-                total += np.bincount(keys, minlength=len(total))
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+            for k in (0, 1):
+                waiting[k].append(keys[:, kind == k].ravel())
+            if sum(len(x) for keys in waiting for x in keys) >= COUNTS_AT_ONCE:
+                yield from counted()
+    yield from counted()
 
 
 def train(examples: DataFrame) -> UrlModel:
     """Learn from all ``url`` with ``accepted`` (0 or 1); a fifth of the URLs, by hash, only calibrate the threshold."""
     examples = (examples.select(F.coalesce("url", F.lit("")).alias("url"), F.col("accepted").cast("int").alias("accepted"))
                 .withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(5))))
-    sums = (examples.filter("fold > 0").mapInArrow(_counts, "slot long, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    total = np.zeros(2 * 2 * (ORDER + 1) * SLOTS)
-    total[sums.slot.to_numpy(np.int64)] = sums.n.to_numpy(np.float64)
-    after, context = total.reshape(2, 2, ORDER + 1, SLOTS)
-    model = UrlModel(after, context)
+    sums = (examples.filter("fold > 0").mapInArrow(_counts, "key long, rejected long, accepted long")
+            .groupBy("key").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toPandas().sort_values("key"))
+    after, counts = sums.key.to_numpy(np.int64), sums[["rejected", "accepted"]].to_numpy(np.float64).T
+    context, place = np.unique(_context(after), return_inverse=True)
+    model = UrlModel(after, counts, context, np.array([np.bincount(place, n, len(context)) for n in counts]))
     held = (with_difference(examples.filter("fold = 0"), model)
             .groupBy(F.rint(F.greatest(F.lit(-20.0), F.least(F.lit(20.0), "difference")) * 50).cast("int").alias("step"), "accepted")
             .count().collect())

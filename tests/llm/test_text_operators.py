@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,6 +196,30 @@ def test_url_rules(spark):
     assert {r.verdict for r in rows} <= {"allow", "block"} and rows[0].verdict == "block"
 
 
+def test_url_contexts_are_counted_exactly(spark):
+    rng = random.Random(10)
+    rows = [("".join(rng.choices("abcdefghijklmnop/.", k=30)), i % 2) for i in range(4000)]
+    examples = spark.createDataFrame(rows, "url string, accepted int")
+    model = url_model.train(examples)
+    seen = Counter()
+    for r in examples.filter(F.pmod(F.xxhash64("url"), F.lit(5)) > 0).collect():
+        padded = "\0" * url_model.ORDER + r.url
+        for at in range(url_model.ORDER, len(padded)):
+            for k in range(url_model.ORDER + 1):
+                seen[r.accepted, padded[at - k:at], padded[at]] += 1
+                seen[r.accepted, padded[at - k:at]] += 1
+    for url, _ in rows[:20]:
+        padded, logs = "\0" * url_model.ORDER + url, [0.0, 0.0]
+        for kind in (0, 1):
+            for at in range(url_model.ORDER, len(padded)):
+                p = 1 / 256
+                for k in range(url_model.ORDER + 1):
+                    before = padded[at - k:at]
+                    p = (seen[kind, before, padded[at]] + url_model.STRENGTH * p) / (seen[kind, before] + url_model.STRENGTH)
+                logs[kind] += np.log(p)
+        assert model.difference(pa.array([url]))[0] == pytest.approx((logs[1] - logs[0]) / len(url))
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     docs = [(i, rng.choice(["a", "b", "c", None]), rng.randint(0, 60)) for i in range(900)] + [(900, "tiny", 3)]
