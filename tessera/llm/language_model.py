@@ -104,8 +104,10 @@ def train_on(weights: Weights, tokens: np.ndarray, rate: float = 0.004) -> Weigh
     starts anew after the end of a text.
     """
     lanes = max(1, min(LANES, len(tokens) // (4 * WINDOW)))
-    steps = len(tokens) // lanes
-    stream = tokens[:lanes * steps].reshape(lanes, steps).T
+    steps = -(-len(tokens) // lanes)
+    # The last lanes are filled up with ends, which are not learned from.
+    real = (np.arange(lanes * steps) < len(tokens)).reshape(lanes, steps).T
+    stream = np.concatenate([tokens, np.ones(lanes * steps - len(tokens), np.int64)]).reshape(lanes, steps).T
     before = np.concatenate([np.ones((1, lanes), np.int64), stream[:-1]])
     weights = Weights(*[w.copy() for w in weights])
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
@@ -120,7 +122,9 @@ def train_on(weights: Weights, tokens: np.ndarray, rate: float = 0.004) -> Weigh
             state = after
             states.append(state)
         gradient = Weights(*[np.zeros_like(w) for w in weights])
-        _, back = weights.log_likelihood(np.concatenate(states), target.ravel(), gradient)
+        learned = real[low:low + WINDOW].ravel()
+        back = np.zeros((len(learned), HIDDEN), np.float32)
+        back[learned] = weights.log_likelihood(np.concatenate(states)[learned], target.ravel()[learned], gradient)[1]
         back = back.reshape(len(seen), lanes, HIDDEN)
         given = np.empty((len(seen), lanes, 3 * HIDDEN), np.float32)
         later = np.zeros_like(state)
@@ -140,7 +144,7 @@ def train_on(weights: Weights, tokens: np.ndarray, rate: float = 0.004) -> Weigh
         gradient.inputs[token[starts]] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], starts)
         correct = math.sqrt(1 - 0.99 ** (turn + 1)) / (1 - 0.9 ** (turn + 1))
         for w, g, (m, v) in zip(weights, gradient, moments):
-            g /= len(token)
+            g /= learned.sum()
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             w -= np.float32(rate * correct) * m / (np.sqrt(v) + np.float32(1e-6))

@@ -282,3 +282,12 @@ def test_scores_do_not_depend_on_the_words_held(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string, learned boolean").coalesce(1)
     few, all_ = [{r.doc_id: r.score for r in language_model.score_documents(table, held=held).collect()} for held in (2500, 10_000)]
     assert few == pytest.approx(all_, abs=1e-3)
+
+
+def test_the_last_tokens_are_learned_from():
+    rng = np.random.default_rng(11)
+    start = language_model.Weights.initial(np.full(language_model.FREQUENT + 1, 1 / (language_model.FREQUENT + 1)))
+    tokens = rng.integers(2, 9, 3 * 64 + 2)
+    other = np.concatenate([tokens[:-2], [700, 701]])
+    one, two = (language_model.train_on(start, t) for t in (tokens, other))
+    assert two.class_bias[700 // language_model.CLASS_WORDS + 1] > one.class_bias[700 // language_model.CLASS_WORDS + 1]
