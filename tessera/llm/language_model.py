@@ -1,9 +1,10 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 Word counts cover the whole training corpus and give a smoothed unigram model.
-The recurrent model predicts the frequent words: first the class of the next
-word, then the word within its class.  One class stands for all other words,
-which share its probability as the unigram model does.  Every executor trains
+The recurrent model predicts the frequent words, of which there are more the
+larger the vocabulary: first the class of the next word, then the word within
+its class.  One class stands for all other words, which share its probability
+as the unigram model does.  Every executor trains
 on its own documents by truncated backpropagation, and the weights are
 averaged.  When scoring, the state runs on from window to window to the end.
 """
@@ -22,12 +23,18 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import stored
 from tessera.llm.words import words
 
-HIDDEN, CLASSES, CLASS_WORDS = 32, 31, 64
-FREQUENT = CLASSES * CLASS_WORDS
+HIDDEN = 32
 WINDOW, LANES = 16, 512
 #: Stands for the end of a text; no word's hash is reserved, a clash is as unlikely as between two words.
 END = np.int64(0x1B873593CC9E2D51)
 COUNTS_AT_ONCE = 1 << 22
+#: Weights are averaged in pieces of so many numbers.
+PIECE = 1 << 16
+
+
+def classes_for(distinct: int) -> int:
+    """Number of classes, and of words in each, for so many different words: their product grows as the root of the vocabulary."""
+    return max(45, math.ceil(4 * distinct ** 0.25))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -51,16 +58,16 @@ class Weights(NamedTuple):
 
     @classmethod
     def initial(cls, shares: np.ndarray) -> Weights:
-        """Random weights whose outputs start at the given unigram ``shares`` of the tokens."""
-        rng = np.random.default_rng(5)
-        words_ = np.log(shares[1:].reshape(CLASSES, CLASS_WORDS))
-        classes = np.log(np.concatenate([shares[:1], shares[1:].reshape(CLASSES, CLASS_WORDS).sum(axis=1)]))
+        """Random weights whose outputs start at the given unigram ``shares`` of the tokens; as many classes as words in each."""
+        rng, n = np.random.default_rng(5), math.isqrt(len(shares) - 1)
+        by_class = shares[1:].reshape(n, n)
+        classes = np.log(np.concatenate([shares[:1], by_class.sum(axis=1)]))
 
         def normal(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.1, shape).astype(np.float32)
 
-        return cls(normal(FREQUENT + 1, 3 * HIDDEN), normal(HIDDEN, 3 * HIDDEN), normal(HIDDEN, CLASSES + 1),
-                   classes.astype(np.float32), np.zeros((CLASSES, HIDDEN, CLASS_WORDS), np.float32), words_.astype(np.float32))
+        return cls(normal(len(shares), 3 * HIDDEN), normal(HIDDEN, 3 * HIDDEN), normal(HIDDEN, n + 1),
+                   classes.astype(np.float32), np.zeros((n, HIDDEN, n), np.float32), np.log(by_class).astype(np.float32))
 
     def step(self, token: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         given, own = self.inputs[token], state @ self.recur
@@ -71,7 +78,8 @@ class Weights(NamedTuple):
 
     def log_likelihood(self, states: np.ndarray, target: np.ndarray, gradient: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target; with ``gradient``, also adds to it and returns the states' gradient."""
-        kind = np.where(target > 0, (target - 1) // CLASS_WORDS + 1, 0)
+        n_classes, class_words = self.word_bias.shape
+        kind = np.where(target > 0, (target - 1) // class_words + 1, 0)
         logs, every = _log_softmax(states @ self.class_out + self.class_bias), np.arange(len(target))
         result, back = logs[every, kind], None
         if gradient is not None:
@@ -81,11 +89,11 @@ class Weights(NamedTuple):
             gradient.class_bias[:] += error.sum(axis=0)
             back = error @ self.class_out.T
         order = np.argsort(kind, kind="stable")
-        bounds = np.searchsorted(kind[order], np.arange(1, CLASSES + 2))
-        for c in range(CLASSES):
+        bounds = np.searchsorted(kind[order], np.arange(1, n_classes + 2))
+        for c in range(n_classes):
             at = order[bounds[c]:bounds[c + 1]]
             if len(at):
-                own, word = states[at], (target[at] - 1) % CLASS_WORDS
+                own, word = states[at], (target[at] - 1) % class_words
                 logs = _log_softmax(own @ self.word_out[c] + self.word_bias[c])
                 result[at] += logs[np.arange(len(at)), word]
                 if gradient is not None:
@@ -221,27 +229,28 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _summed(key: tuple, group: pa.Table) -> pa.Table:
-    sums = sum(np.frombuffer(w, np.float32) * n for w, n in zip(group.column("weights").to_pylist(), group.column("n").to_pylist()))
-    return pa.table({"weights": [(sums / sum(group.column("n").to_pylist())).astype(np.float32).tobytes()],
-                     "n": [sum(group.column("n").to_pylist())]})
+    counts = group.column("n").to_pylist()
+    sums = sum(np.frombuffer(w.as_py(), np.float32) * np.float64(n) for w, n in zip(group.column("weights"), counts))
+    return pa.table({"piece": group.column("piece")[:1], "weights": [(sums / sum(counts)).astype(np.float32).tobytes()], "n": [sum(counts)]})
 
 
 def train(texts: DataFrame, counts: DataFrame, held: int = 1 << 18, rounds: int = 2) -> LanguageModel:
     """Learn from every ``text``; ``counts`` are its words' (``word``, ``n``).
 
-    Executors hold the ``held`` most frequent words, a fixed size.  Each of the
+    Executors hold the ``held`` most frequent words, or all that the recurrent model predicts if these are more.  Each of the
     ``rounds`` trains on another part of all texts, every task from the same
-    weights; the driver receives 32 partial averages, whatever the number of tasks.
+    weights; the driver receives one average, whatever the number of tasks.
     """
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    top = counts.filter(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(held).toPandas()
+    frequent = classes_for(sums["distinct"]) ** 2
+    top = counts.filter(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(max(held, frequent)).toPandas()
     ends = counts.filter(F.col("word") == int(END)).first()
     word = np.concatenate([[END], top.word.to_numpy(np.int64)])
     count = np.concatenate([[ends["n"] if ends else 0], top.n.to_numpy(np.int64)])
-    token = np.where(np.arange(len(word)) < FREQUENT, np.arange(len(word)) + 1, 0)
-    shares = np.full(FREQUENT + 1, 1e-7)
-    shares[1:min(len(count), FREQUENT) + 1] = count[:FREQUENT] + 0.1
-    shares[0] = max(sums["total"] - count[:FREQUENT].sum(), 0) + 0.1 * max(sums["distinct"] + 1 - FREQUENT, 1)
+    token = np.where(np.arange(len(word)) < frequent, np.arange(len(word)) + 1, 0)
+    shares = np.full(frequent + 1, 1e-7)
+    shares[1:min(len(count), frequent) + 1] = count[:frequent] + 0.1
+    shares[0] = max(sums["total"] - count[:frequent].sum(), 0) + 0.1 * max(sums["distinct"] + 1 - frequent, 1)
     order = np.argsort(word)
     model = LanguageModel(word[order], count[order], token[order], sums["total"], sums["distinct"], Weights.initial(shares / shares.sum()))
     for turn in range(rounds):
@@ -254,13 +263,15 @@ def train(texts: DataFrame, counts: DataFrame, held: int = 1 << 18, rounds: int
                     weights, n = train_on(weights, np.where(found, model.tokens[at], 0)), n + len(stream)
             if n:
                 flat = np.concatenate([w.ravel() for w in weights])
-                yield pa.RecordBatch.from_arrays([pa.array([flat.tobytes()]), pa.array([n])], ["weights", "n"])
+                for piece, low in enumerate(range(0, len(flat), PIECE)):
+                    yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([flat[low:low + PIECE].tobytes()]), pa.array([n])], ["piece", "weights", "n"])
 
         part = texts.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(rounds)) == turn).select("text")
-        learned = (part.mapInArrow(learn, "weights binary, n long").groupBy(F.pmod(F.xxhash64("weights"), F.lit(32)))
-                   .applyInArrow(_summed, "weights binary, n long").collect())
+        pieces = "piece long, weights binary, n long"
+        learned = (part.mapInArrow(learn, pieces).groupBy("piece", F.pmod(F.xxhash64("weights"), F.lit(32))).applyInArrow(_summed, pieces)
+                   .groupBy("piece").applyInArrow(_summed, pieces).collect())
         if learned:
-            flat = sum(np.frombuffer(r["weights"], np.float32) * np.float64(r["n"]) for r in learned) / sum(r["n"] for r in learned)
+            flat = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(learned, key=lambda r: r["piece"])])
             cuts = np.cumsum([w.size for w in model.weights])[:-1]
             model = model._replace(weights=Weights(*[x.reshape(w.shape).astype(np.float32) for x, w in zip(np.split(flat, cuts), model.weights)]))
     return model

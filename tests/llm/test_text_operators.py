@@ -286,8 +286,17 @@ def test_scores_do_not_depend_on_the_words_held(spark):
 
 def test_the_last_tokens_are_learned_from():
     rng = np.random.default_rng(11)
-    start = language_model.Weights.initial(np.full(language_model.FREQUENT + 1, 1 / (language_model.FREQUENT + 1)))
+    start = language_model.Weights.initial(np.full(45 ** 2 + 1, 1 / (45 ** 2 + 1)))
     tokens = rng.integers(2, 9, 3 * 64 + 2)
     other = np.concatenate([tokens[:-2], [700, 701]])
     one, two = (language_model.train_on(start, t) for t in (tokens, other))
-    assert two.class_bias[700 // language_model.CLASS_WORDS + 1] > one.class_bias[700 // language_model.CLASS_WORDS + 1]
+    assert two.class_bias[700 // 45 + 1] > one.class_bias[700 // 45 + 1]
+
+
+def test_the_recurrent_model_knows_more_words_of_a_larger_vocabulary(spark):
+    known = []
+    for size in (1000, 200_000):
+        counts = spark.range(size).select(F.col("id").alias("word"), F.lit(2).cast("long").alias("n"))
+        model = language_model.train(spark.createDataFrame([("made up text",)], "text string"), counts)
+        known.append(int((model.tokens > 0).sum()))
+    assert known[0] == 1001 and known[1] > 5000
