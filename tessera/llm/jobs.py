@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, decontamination, embeddings, language_model, line_dedup, mixing, secrets, shingle_join, toxicity, url_model
+from tessera.llm import (
+    chat,
+    decontamination,
+    embeddings,
+    language_model,
+    line_dedup,
+    mixing,
+    secrets,
+    shingle_join,
+    token_alignment,
+    toxicity,
+    url_model,
+    vector_search,
+)
 from tessera.llm.words import word_count
 from tessera.session import fresh_dir
 from tessera.sources.tables import load_table
@@ -94,3 +107,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = language_model.score_documents(docs)
     return scores.withColumn("held_out", fold(F.col("doc_id"), 10) == 0).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return vector_search.top_products(load_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens under a byte-level and a piece tokenizer, and how they meet."""
+    return token_alignment.align_tokenizers(load_table(spark, data_dir, "documents"))
