@@ -138,6 +138,13 @@ def _lists(values: tuple[np.ndarray, np.ndarray], kind: pa.DataType) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(values[1], pa.int32()), pa.array(values[0], kind))
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, since each link takes many bytes while it is weighed."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of a column of lists, and how many each row has."""
     return column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().to_numpy(zero_copy_only=False)
@@ -175,7 +182,7 @@ def align_tokenizers(docs: DataFrame, a_path: str | None = None, b_path: str | N
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = load(a_path, b_path).same
         whole = np.zeros(len(same), np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             whole += np.bincount(_numbers(batch.column("plain"))[0], minlength=len(same))
             pairs, n = np.unique(_numbers(batch.column("mixed"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["pair", "n"])
@@ -203,7 +210,7 @@ def align_tokenizers(docs: DataFrame, a_path: str | None = None, b_path: str | N
         known, counts, best = shared.value
         known, counts = np.append(known, -1), np.append(counts, 0)
         same = load(a_path, b_path).same
-        for batch in batches:
+        for batch in _slices(batches):
             a, n_plain = _numbers(batch.column("plain"))
             mixed, n_mixed = _numbers(batch.column("mixed"))
             a = a.astype(np.int64)
