@@ -31,6 +31,8 @@ from tessera.llm.words import chunks, flat
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Counts of so many of the most frequent pairs are sent to every task; the others are looked up by a join.
 SHARED_PAIRS = 1 << 19
+# Texts are tokenized together up to so many bytes; tokens take far more memory than their text.
+BYTES = 1 << 18
 _TOKENS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, plain array<int>, mixed array<long>"
 
 
@@ -172,7 +174,7 @@ def align_tokenizers(docs: DataFrame, a_path: str | None = None, b_path: str | N
         tools = load(a_path, b_path)
         for batch in batches:
             raw, at = flat(batch.column("text"))
-            for i, j in chunks(at):
+            for i, j in chunks(at, BYTES):
                 found = align([raw[at[k]:at[k + 1]].tobytes() for k in range(i, j)], tools)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[i:j], *(pa.array(found[c], pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")),
