@@ -90,7 +90,7 @@ def ingest_history_of(log: DataFrame) -> DataFrame:
 RUN_LEDGER_SQL = """
 WITH f AS (
   SELECT run_id,
-         COALESCE(MIN(event_at) FILTER (WHERE status = 'running'), MIN(event_at)) AS started_at,
+         MIN(event_at) FILTER (WHERE status = 'running') AS started_at,
          MAX(CASE WHEN status IN ('success', 'failed')
                   THEN struct_pack(at := event_at, status := status, rows_loaded := rows_loaded, error := error)
              END) AS e
@@ -199,7 +199,7 @@ def published_warehouse(spark: SparkSession, data_dir: str):
     wh = Warehouse(spark, fresh_dir(spark, "dashboard"))
     run_id = ex.new_run_id()
     ex.stage_marts(wh, inputs.marts(spark, data_dir), run_id)
-    ex.publish_snapshot(wh, run_id, audit=False)
+    ex.publish_snapshot(wh, run_id, audit=None)
     return wh
 
 

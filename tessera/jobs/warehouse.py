@@ -19,8 +19,9 @@ from tessera.jobs.marts import (
     zone_daily_stats_sql,
 )
 from tessera.operators.mutate import delete_where, update_where, upsert
+from tessera.plans import deliveries
 from tessera.plans import export as ex
-from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, build_marts_shared, zone_daily_stats
+from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, zone_daily_stats
 from tessera.plans.runs import run_ledger
 from tessera.session import fresh_dir
 from tessera.sources.ingest import Warehouse, ingest_trip_files, ingest_zones, monthly_urls, table_source_reader
@@ -48,16 +49,13 @@ def _reader(spark, data_dir):
     return table_source_reader(load_table(spark, data_dir, "trip_records"))
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str, months=None, min_rows: int = 0) -> Warehouse:
-    """A fresh warehouse that has ingested the zone lookup and the given months, or every delivered trip file."""
+def loaded_warehouse(spark: SparkSession, data_dir: str, leave_out: str | None = None, min_rows: int = 0) -> Warehouse:
+    """A fresh warehouse that has ingested the zone lookup and every delivered trip file but ``leave_out``."""
     wh = new_warehouse(spark)
     ingest_zones(wh, load_table(spark, data_dir, "zone_lookup"), LOOKUP_URL)
-    if months is None:
-        files = load_table(spark, data_dir, "trip_records").select("source_file").distinct().collect()
-        folder = TRIP_URL_TEMPLATE.rsplit("/", 1)[0]
-        urls = [f"{folder}/{row['source_file']}" for row in sorted(files)]
-    else:
-        urls = trip_urls(months)
+    files = load_table(spark, data_dir, "trip_records").select("source_file").distinct().collect()
+    folder = TRIP_URL_TEMPLATE.rsplit("/", 1)[0]
+    urls = [url for row in sorted(files) if (url := f"{folder}/{row['source_file']}") != leave_out]
     ingest_trip_files(wh, urls, _reader(spark, data_dir), min_rows)
     return wh
 
@@ -118,7 +116,7 @@ def export_rerun_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "
 
 def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every mart of a loaded warehouse; one row per mart with its row count."""
-    wh = _loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return _counts_frame(spark, ex.refresh_marts(wh, DEFAULT_MONTHS))
 
 
@@ -138,21 +136,22 @@ def atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = ex.new_run_id(), ex.new_run_id()
     ex.stage_marts(wh, inputs.marts(spark, data_dir, months_between("2024-01", "2024-12")), first)
     # The 2024 marts are the given published state: they are published as they are.
-    ex.publish_snapshot(wh, first, audit=False)
+    ex.publish_snapshot(wh, first, audit=None)
     ex.stage_marts(wh, inputs.marts(spark, data_dir, DEFAULT_MONTHS), second)
-    return ex.publish_snapshot(wh, second, raise_on_failure=False)
+    # The size gate alone decides here; an export audits the constraints as well.
+    return ex.publish_snapshot(wh, second, audit=None, raise_on_failure=False)
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of a warehouse loaded from scratch and refreshed."""
-    wh = _loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     ex.refresh_marts(wh, DEFAULT_MONTHS)
     return ex.table_inventory(wh)
 
 
 def warehouse_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables with row counts and ingested files of a loaded, refreshed warehouse."""
-    wh = _loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     ex.refresh_marts(wh, DEFAULT_MONTHS)
     return ex.inspect(wh)
 
@@ -160,16 +159,10 @@ def warehouse_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfilled_marts(spark: SparkSession, data_dir: str, month: str = "2024-12",
                      min_rows: int = 0) -> dict[str, DataFrame]:
     """Both fact marts after backfilling ``month`` into a warehouse holding the months before it."""
-    before = [m for m in DEFAULT_MONTHS if m < month]
-    wh = _loaded_warehouse(spark, data_dir, before)
-    marts = build_marts_shared(wh.read_raw_trips(), wh.read_raw_zones(), before)
-    try:
-        for name in ("zone_daily_stats", "payment_daily_stats"):
-            wh.tables.write(name, marts[name])
-    finally:
-        marts.release()
-    return ex.backfill_month(wh, month, before, TRIP_URL_TEMPLATE.format(month=month), _reader(spark, data_dir),
-                             min_rows)
+    before, url = [m for m in DEFAULT_MONTHS if m < month], TRIP_URL_TEMPLATE.format(month=month)
+    wh = loaded_warehouse(spark, data_dir, leave_out=url)
+    deliveries.build_from_subtotals(wh, before)
+    return deliveries.backfill_month(wh, month, before, url, _reader(spark, data_dir), min_rows)
 
 
 def backfill_month(spark: SparkSession, data_dir: str, month: str = "2024-12", min_rows: int = 0) -> DataFrame:
@@ -177,6 +170,13 @@ def backfill_month(spark: SparkSession, data_dir: str, month: str = "2024-12", m
     return backfilled_marts(spark, data_dir, month, min_rows)["zone_daily_stats"]
 
 
+def mart_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subtotals per trip file, day, pickup zone and payment label, stored for building marts."""
+    wh = new_warehouse(spark)
+    deliveries.store_subtotals(wh, deliveries.file_subtotals(inputs.trips(spark, data_dir)))
+    return deliveries.read_subtotals(wh)
+
+
 def zone_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the zone-days of mid to late 2024 into those of 2023 to mid 2024."""
     trips, zones = inputs.trips(spark, data_dir), inputs.zones(spark, data_dir)
@@ -248,6 +248,21 @@ UNION ALL SELECT 'raw', 'zones', CAST(COUNT(*) AS BIGINT) FROM zone_lookup
 UNION ALL SELECT 'marts', mart, rows FROM ({MART_COUNTS_SQL}) m
 """
 
+MART_SUBTOTALS_SQL = f"""
+WITH labels(code, label) AS (
+  VALUES (1, 'credit_card'), (2, 'cash'), (3, 'no_charge'), (4, 'dispute'), (5, 'unknown'), (6, 'voided')
+), scored AS (
+  SELECT t.*, CASE WHEN fare_amount >= 1 THEN CASE WHEN tip_amount <= 10 * fare_amount THEN tip_amount / fare_amount ELSE 10 END END AS ratio,
+         COALESCE(label, 'other') AS method
+  FROM ({TRIPS_SQL}) t LEFT JOIN labels ON t.payment_type = code WHERE pickup_at IS NOT NULL
+)
+SELECT source_file, CAST(pickup_at AS DATE) AS day, pu_zone_id AS zone_id, method AS payment_type, COUNT(*) AS trips,
+       COUNT(total_amount) AS amounts, round(COALESCE(SUM(total_amount), 0), 6) AS amount_sum,
+       COUNT(trip_distance_miles) AS miles, round(COALESCE(SUM(trip_distance_miles), 0), 6) AS miles_sum,
+       COUNT(ratio) AS tip_ratios, round(COALESCE(SUM(ratio), 0), 6) AS tip_ratio_sum
+FROM scored GROUP BY ALL
+"""
+
 BACKFILL_MONTH_SQL = ZONE_DAILY_STATS_SQL
 ZONE_DAY_UPSERT_SQL = ZONE_DAILY_STATS_SQL
 

@@ -26,7 +26,7 @@ MART_NAMES = ("taxi_zones", "zone_daily_stats", "payment_daily_stats")
 
 # Miles to kilometres.
 KM_PER_MILE = 1.60934
-# Largest tip-to-fare ratio counted; larger ratios are meter junk and clamp here.
+# A tip counts for at most ten times its fare, so that one odd entry can't move a day's mean.
 MAX_TIP_RATIO = 10.0
 # Fares below this leave the tip mean (but count everywhere else).
 MIN_TIP_FARE = 1.0
@@ -106,29 +106,51 @@ def build_marts(trips: DataFrame, zones: DataFrame, months: Sequence[str] = DEFA
     }
 
 
-def trip_day_facts(trips: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> DataFrame:
-    """Additive partial sums per (pickup zone, payment label, day) over the span.
+def day_subtotals(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Counts and sums per pickup day, pickup zone and payment label (and the columns ``by``).
 
-    Both fact marts are roll-ups of this table, so it lets one scan of the
-    trips feed both.  Its size is bounded by zones x labels x days, however
-    many trips there are.
+    Both fact marts are roll-ups of these rows, whose number is bounded by
+    days x zones x labels, however many trips there are.  Counts and sums skip
+    NULLs and are 0 if nothing remains; a non-finite sum fails the job.
     """
-    facts = trips_in_span(trips.select("pickup_at", "pu_zone_id", "payment_type", "trip_distance_miles",
-                                       "fare_amount", "tip_amount", "total_amount"), months)
-    miles = F.col("trip_distance_miles")
-    return facts.groupBy(F.col("pu_zone_id"), payment_label(F.col("payment_type")).alias("payment_type"),
-                         F.to_date("pickup_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("amount_sum"),
-        F.sum(miles).alias("miles_sum"),
-        F.count(miles).alias("miles_n"),
-        F.sum(tip_ratio()).alias("tip_sum"),
-        F.count(tip_ratio()).alias("tip_n"),
-    )
+    def totals(value: Column, count: str, total: str) -> list[Column]:
+        return [F.count(value).alias(count), F.coalesce(F.sum(value), F.lit(0.0)).alias(total)]
+
+    summed = (trips.filter(F.col("pickup_at").isNotNull())
+              .groupBy(*by, F.to_date("pickup_at").alias("day"), F.col("pu_zone_id").alias("zone_id"),
+                       payment_label(F.col("payment_type")).alias("payment_type"))
+              .agg(F.count(F.lit(1)).alias("trips"), *totals(F.col("total_amount"), "amounts", "amount_sum"),
+                   *totals(F.col("trip_distance_miles"), "miles", "miles_sum"), *totals(tip_ratio(), "tip_ratios", "tip_ratio_sum")))
+    return summed.withColumns({c: require_finite(F.col(c), c) for c in ("amount_sum", "miles_sum", "tip_ratio_sum")})
+
+
+def trip_day_facts(trips: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> DataFrame:
+    """The subtotals of all trips in the span of ``months``, from one scan."""
+    return day_subtotals(trips_in_span(trips.select("pickup_at", "pu_zone_id", "payment_type", "trip_distance_miles",
+                                                    "fare_amount", "tip_amount", "total_amount"), months))
+
+
+def _total(total: str, count: str) -> Column:
+    return F.when(F.sum(count) > 0, F.sum(total))
+
 
+def marts_from_subtotals(subtotals: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """Both fact marts, rolled up from :func:`day_subtotals` of the wanted days."""
+    zone_ids = zones.select("zone_id").filter(F.col("zone_id").isNotNull())
+    by_zone = subtotals.join(zone_ids, "zone_id", "left_semi").groupBy("zone_id", "day").agg(
+        F.sum("trips").alias("trips"), _total("amount_sum", "amounts").alias("revenue"),
+        (_total("miles_sum", "miles") / F.sum("miles") * KM_PER_MILE).alias("km"),
+        (_total("tip_ratio_sum", "tip_ratios") / F.sum("tip_ratios")).alias("tip"))
+    by_label = subtotals.groupBy("payment_type", "day").agg(F.sum("trips").alias("trips"), _total("amount_sum", "amounts").alias("amount"))
 
-def _mean(total: str, n: str):
-    return F.when(F.sum(n) > 0, F.sum(total) / F.sum(n))
+    def rounded(column: str, name: str, precision: int, scale: int) -> Column:
+        return round_decimal(require_finite(F.col(column), name), precision, scale).alias(name)
+
+    return {
+        "zone_daily_stats": by_zone.select("zone_id", "day", "trips", rounded("revenue", "total_revenue", 14, 2),
+                                           rounded("km", "avg_distance_km", 8, 3), rounded("tip", "avg_tip_pct", 6, 4)),
+        "payment_daily_stats": by_label.select("payment_type", "day", "trips", rounded("amount", "total_amount", 14, 2)),
+    }
 
 
 class MartSet(dict):
@@ -154,28 +176,7 @@ def build_marts_shared(trips: DataFrame, zones: DataFrame, months: Sequence[str]
     the result once the marts are written.  Results equal :func:`build_marts`.
     """
     facts = trip_day_facts(trips, months).persist(StorageLevel.MEMORY_AND_DISK)
-    zone_ids = zones.select(F.col("zone_id").alias("pu_zone_id"))
-    known = facts.join(zone_ids, "pu_zone_id", "left_semi")
-    by_zone = known.groupBy(F.col("pu_zone_id").alias("zone_id"), "day").agg(
-        F.sum("trips").alias("trips"),
-        F.sum("amount_sum").alias("__revenue"),
-        _mean("miles_sum", "miles_n").alias("__miles"),
-        _mean("tip_sum", "tip_n").alias("__tip"),
-    )
-    zone_days = by_zone.select(
-        "zone_id", "day", "trips",
-        round_decimal(require_finite(F.col("__revenue"), "total_revenue"), 14, 2).alias("total_revenue"),
-        round_decimal(require_finite(F.col("__miles") * F.lit(KM_PER_MILE), "avg_distance_km"), 8, 3)
-        .alias("avg_distance_km"),
-        round_decimal(require_finite(F.col("__tip"), "avg_tip_pct"), 6, 4).alias("avg_tip_pct"),
-    )
-    by_label = facts.groupBy("payment_type", "day").agg(F.sum("trips").alias("trips"),
-                                                        F.sum("amount_sum").alias("__amount"))
-    payments = by_label.select(
-        "payment_type", "day", "trips",
-        round_decimal(require_finite(F.col("__amount"), "total_amount"), 14, 2).alias("total_amount"))
-    return MartSet({"taxi_zones": taxi_zones(zones), "zone_daily_stats": zone_days, "payment_daily_stats": payments},
-                   facts)
+    return MartSet({"taxi_zones": taxi_zones(zones), **marts_from_subtotals(facts, zones)}, facts)
 
 
 def mart_totals(stats: DataFrame) -> DataFrame:
@@ -253,15 +254,16 @@ def zone_pair_flows(trips: DataFrame, zones: DataFrame, months: Sequence[str] =
 def stray_rows_by_file(trips: DataFrame, source_col: str = "source_file") -> DataFrame:
     """Per delivered file: where its rows' pickup times fall relative to the file's month.
 
-    The file's month is read from its name (``..._YYYY-MM.parquet``).  Rows
+    The file's month is read from its name (``..._YYYY-MM.parquet``); without
+    one, dated rows count as elsewhere.  Rows
     are counted as in the month, in the month before (late rows), in the
     month after, elsewhere, or without a pickup time.  One aggregation, with
     no shuffle of trip rows beyond the per-file partial counts.
     """
     month_text = F.regexp_extract(F.col(source_col), r"(\d{4}-\d{2})", 1)
-    file_month = F.to_date(F.concat(month_text, F.lit("-01")))
+    file_month = F.try_to_date(F.concat(month_text, F.lit("-01")))
     pickup_month = F.trunc(F.to_date("pickup_at"), "month")
-    offset = F.months_between(pickup_month, file_month).cast("int")
+    offset = F.coalesce(F.months_between(pickup_month, file_month).cast("int"), F.lit(99))
     has_time = F.col("pickup_at").isNotNull()
     return trips.groupBy(F.col(source_col).alias("source_file")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),

@@ -25,8 +25,7 @@ ERROR_PREVIEW_CHARS = 80
 def run_ledger(events: DataFrame) -> DataFrame:
     """One current row per run: start, finish, status, row counts or error.
 
-    The start is the earliest ``running`` event (the earliest event if a run
-    has none); the outcome is the latest end event, whose JSON row counts are
+    The start is the earliest ``running`` event, NULL if a run has none; the outcome is the latest end event, whose JSON row counts are
     read as a map.  A run without an end event is still ``running``.
     """
     status = F.col("status")
@@ -35,13 +34,12 @@ def run_ledger(events: DataFrame) -> DataFrame:
                    F.col("rows_loaded").alias("rows_loaded"), F.col("error").alias("error"))
     folded = events.groupBy("run_id").agg(
         F.min(F.when(status == RUNNING, F.col("event_at"))).alias("__start"),
-        F.min("event_at").alias("__first"),
         F.max(F.when(is_end, end)).alias("__end"),
     )
     outcome = F.col("__end")
     return folded.select(
         "run_id",
-        F.coalesce("__start", "__first").alias("started_at"),
+        F.col("__start").alias("started_at"),
         outcome["at"].alias("finished_at"),
         F.coalesce(outcome["status"], F.lit(RUNNING)).alias("status"),
         F.when(outcome["status"] == SUCCESS, F.from_json(outcome["rows_loaded"], ROWS_LOADED_TYPE))

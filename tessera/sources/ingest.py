@@ -38,6 +38,13 @@ def write_trips(trips: DataFrame, path: str, delivery: str, source_col: str = "s
      .partitionBy(source_col, "delivery").parquet(path))
 
 
+def replace_file(rows: DataFrame, path: str, file_name: str, by: Sequence[str] = ()) -> None:
+    """Put ``rows`` in place of all that the table at ``path`` holds of one source file."""
+    folder = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(file_name)
+    (rows.drop("source_file").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*by).parquet(f"{path}/source_file={folder}"))
+
+
 def read_trips(spark: SparkSession, path: str, contract: ColumnContract = TRIP_CONTRACT) -> DataFrame:
     """All trips of the raw table at ``path``, whatever delivery brought them."""
     return spark.read.schema(contract.target_schema).parquet(path).select(contract.target_schema.fieldNames())
@@ -53,12 +60,34 @@ def url_file_name(url: str) -> str:
     return url.rstrip("/").rsplit("/", 1)[-1]
 
 
+@dataclass(frozen=True)
+class DataSource:
+    """What a warehouse holds: a table of facts, a dimension, and the marts published from them."""
+
+    facts: str
+    dimension: str
+    contract: ColumnContract
+    shape_dimension: Callable[[DataFrame], DataFrame]
+    marts: tuple[str, ...]
+    # Facts are sorted by this column within each file, so that range reads skip row groups.
+    cluster_by: str | None = None
+
+
+TAXI_SOURCE = DataSource("trips", "zones", TRIP_CONTRACT, zones_from_lookup,
+                         ("taxi_zones", "zone_daily_stats", "payment_daily_stats"), "pickup_at")
+
+
 @dataclass
 class Warehouse:
-    """Folder layout of one warehouse under ``root`` (a shared file system path)."""
+    """Folder layout of one warehouse under ``root`` (a shared file system path).
+
+    ``source`` says what it holds, taxi trips by default; ``raw_trips`` and
+    ``raw_zones`` are then its facts and its dimension.
+    """
 
     spark: SparkSession
     root: str
+    source: DataSource = TAXI_SOURCE
     publications: PointerLog = field(init=False)
     tables: VersionedTables = field(init=False)
 
@@ -69,11 +98,15 @@ class Warehouse:
 
     @property
     def raw_trips(self) -> str:
-        return f"{self.root}/raw/trips"
+        return f"{self.root}/raw/{self.source.facts}"
 
     @property
     def raw_zones(self) -> str:
-        return f"{self.root}/raw/zones"
+        return f"{self.root}/raw/{self.source.dimension}"
+
+    @property
+    def subtotals(self) -> str:
+        return f"{self.root}/raw/subtotals"
 
     @property
     def ingest_log(self) -> str:
@@ -90,21 +123,24 @@ class Warehouse:
         return f"{self.root}/staging/{run_id}"
 
     def read_ingest_log(self) -> DataFrame:
+        """One row per source: its latest record counts, since a source may be delivered anew."""
         if not path_exists(self.spark, self.ingest_log):
             return self.spark.createDataFrame([], INGEST_LOG_SCHEMA)
-        return self.spark.read.schema(INGEST_LOG_SCHEMA).parquet(self.ingest_log)
+        log = self.spark.read.schema(INGEST_LOG_SCHEMA).parquet(self.ingest_log)
+        latest = log.groupBy("source_url").agg(F.max(F.struct("ingested_at", "row_count")).alias("latest"))
+        return latest.select("source_url", "latest.ingested_at", "latest.row_count")
 
     def append_ingest_log(self, rows: DataFrame) -> None:
         rows.select("source_url", F.col("ingested_at").cast("timestamp_ntz"), F.col("row_count").cast("bigint")) \
             .coalesce(1).write.mode("append").parquet(self.ingest_log)
 
-    def read_raw_trips(self, contract: ColumnContract = TRIP_CONTRACT) -> DataFrame:
-        """Raw trips with the contract's schema.
+    def read_raw_trips(self) -> DataFrame:
+        """Raw facts with the contract's schema.
 
         Giving the schema keeps the partition column (the file name) a string
         even when names look like dates or numbers.
         """
-        return read_trips(self.spark, self.raw_trips, contract)
+        return read_trips(self.spark, self.raw_trips, self.source.contract)
 
     def read_raw_zones(self) -> DataFrame:
         return self.spark.read.parquet(self.raw_zones)
@@ -123,7 +159,7 @@ def ingest_zones(wh: Warehouse, lookup: DataFrame, url: str, now: dt.datetime |
     """
     spark = wh.spark
     if not has_files(spark, wh.raw_zones):
-        zones_from_lookup(lookup).coalesce(1).write.mode("append").parquet(wh.raw_zones)
+        wh.source.shape_dimension(lookup).coalesce(1).write.mode("append").parquet(wh.raw_zones)
     zones = wh.read_raw_zones()
     if wh.read_ingest_log().filter(F.col("source_url") == url).isEmpty():
         wh.append_ingest_log(spark.createDataFrame([(url, now or _now(), zones.count())], INGEST_LOG_SCHEMA))
@@ -169,7 +205,7 @@ def pending_sources(wh: Warehouse, urls: Sequence[str]) -> list[str]:
 
 def ingest_trip_files(wh: Warehouse, urls: Sequence[str], read_sources: SourceReader, min_rows: int = 1000,
                       now: dt.datetime | None = None, on_step: StepHook | None = None,
-                      source_col: str = "source_file", cluster_by: str | None = "pickup_at") -> DataFrame:
+                      source_col: str = "source_file") -> DataFrame:
     """Append pending trip files to raw trips, in order, gated on size.
 
     All pending files are counted in one aggregation first.  Files before the
@@ -197,12 +233,9 @@ def ingest_trip_files(wh: Warehouse, urls: Sequence[str], read_sources: SourceRe
     accepted_names = [url_file_name(u) for u in accepted]
     if accepted:
         step("trips_checked")
-        # Rows are sorted by ``cluster_by`` (pickup time) within each file's
-        # partition, so Parquet min/max statistics let time-range reads (the
-        # month span, a backfill's rescan) skip row groups.
         accepted_rows = batch.filter(F.col(source_col).isin(accepted_names))
-        if cluster_by:
-            accepted_rows = accepted_rows.sortWithinPartitions(source_col, cluster_by)
+        if wh.source.cluster_by:
+            accepted_rows = accepted_rows.sortWithinPartitions(source_col, wh.source.cluster_by)
         write_trips(accepted_rows, wh.raw_trips, "file", source_col)
         step("trips_written")
         ingested_at = now or _now()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,14 @@ class PointerLog:
 
     def append(self, name: str, version: str, path: str, run_id: str | None = None,
                committed_at: dt.datetime | None = None) -> None:
+        self.append_all([(name, version, path)], run_id, committed_at)
+
+    def append_all(self, versions: Sequence[tuple[str, str, str]], run_id: str | None = None,
+                   committed_at: dt.datetime | None = None) -> None:
+        """Add ``(name, version, path)`` records in one file, so that readers see all of them or none."""
         committed_at = committed_at or dt.datetime.now(dt.timezone.utc)
-        record = self.spark.createDataFrame([Row(name=name, version=version, path=path, committed_at=committed_at,
-                                                 run_id=run_id)], POINTER_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self.path)
+        self.spark.createDataFrame([(*v, committed_at, run_id) for v in versions], POINTER_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.path)
 
     def records(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
@@ -77,11 +82,16 @@ class VersionedTables:
         self.log = PointerLog(spark, f"{self.root}/version_log")
 
     def write(self, name: str, df: DataFrame, run_id: str | None = None) -> str:
+        return self.write_all({name: df}, run_id)[name]
+
+    def write_all(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> dict[str, str]:
+        """Write new versions of several tables, which then switch together; returns their folders."""
         version = new_version_id()
-        path = f"{self.root}/tables/{name}/{version}"
-        df.write.mode("errorifexists").parquet(path)
-        self.log.append(name, version, path, run_id)
-        return path
+        paths = {name: f"{self.root}/tables/{name}/{version}" for name in tables}
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(paths[name])
+        self.log.append_all([(name, version, path) for name, path in paths.items()], run_id)
+        return paths
 
     def exists(self, name: str) -> bool:
         return self.log.latest(name) is not None

@@ -7,6 +7,7 @@ from tessera.jobs import warehouse as jobs
 from tessera.jobs.marts import ZONE_DAILY_STATS_SQL
 from tessera.operators.mutate import MutationRejected, delete_where, upsert
 from tessera.operators.quality import GateFailed
+from tessera.plans import deliveries
 from tessera.plans import export as ex
 from tessera.plans.runs import run_ledger
 from tessera.sources.ingest import Warehouse, ingest_trip_files, ingest_zones, table_source_reader
@@ -217,7 +218,7 @@ def test_the_later_publication_is_served_whatever_its_run_id(spark, scratch):
     for run_id, zones in (("ffffffff", 2), ("00000000", 3)):
         marts = {name: spark.range(zones).selectExpr("id as zone_id") for name in ("taxi_zones", "zone_daily_stats", "payment_daily_stats")}
         stage_marts(wh, marts, run_id)
-        publish_snapshot(wh, run_id, audit=False)
+        publish_snapshot(wh, run_id, audit=None)
         assert published_marts(wh)["taxi_zones"].count() == zones
 
 
@@ -247,5 +248,82 @@ def test_backfill_after_a_stop_past_its_ingest(spark, scratch):
     url = jobs.trip_urls(DEFAULT_MONTHS[-1:])[0]
     # The first attempt stopped after loading the file and before refreshing the marts.
     ingest_trip_files(wh, [url], reader, min_rows=0)
-    marts = ex.backfill_month(wh, DEFAULT_MONTHS[-1], before, url, reader, min_rows=0)
+    marts = deliveries.backfill_month(wh, DEFAULT_MONTHS[-1], before, url, reader, min_rows=0)
     assert_matches_sql(marts["zone_daily_stats"], folder, ZONE_DAILY_STATS_SQL)
+
+
+def rounded(subtotals):
+    """Sums to six places, as the SQL gives them: the last bits depend on the order of summation."""
+    return subtotals.withColumns({c: F.round(c, 6) for c in ("amount_sum", "miles_sum", "tip_ratio_sum")})
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_subtotals_match_sql_and_give_both_marts(spark, name):
+    from tessera.jobs import inputs
+    from tessera.jobs.marts import PAYMENT_DAILY_STATS_SQL
+    from tessera.plans.marts import marts_from_subtotals
+
+    folder = data_dir(name)
+    subtotals = jobs.mart_subtotals(spark, folder)
+    assert_matches_sql(rounded(subtotals), folder, jobs.MART_SUBTOTALS_SQL)
+    marts = marts_from_subtotals(subtotals.filter("day >= '2023-01-01' AND day < '2025-01-01'"), inputs.zones(spark, folder))
+    assert_matches_sql(marts["zone_daily_stats"], folder, ZONE_DAILY_STATS_SQL)
+    assert_matches_sql(marts["payment_daily_stats"], folder, PAYMENT_DAILY_STATS_SQL)
+
+
+MADE_UP_TRIPS = "pickup_at timestamp_ntz, pu_zone_id int, payment_type int, trip_distance_miles double, fare_amount double, tip_amount double, total_amount double, source_file string"
+
+
+def made_up_trips(spark, rows):
+    """Trips made up for a test, from (file, day, zone, amount); the other columns are alike."""
+    import datetime as dt
+
+    from tessera.sources.contract import TRIP_CONTRACT
+
+    trips = spark.createDataFrame([(dt.datetime.fromisoformat(day), zone, 1, 1.0, 10.0, 1.0, amount, name) for name, day, zone, amount in rows], MADE_UP_TRIPS)
+    return trips.select([F.col(f.name) if f.name in trips.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TRIP_CONTRACT.target_schema])
+
+
+def test_a_file_delivered_anew_replaces_its_trips(spark, scratch):
+    """Worked by hand: zone 1 loses its last trip of 2 January, and the trip dated in the month before changes too."""
+    import datetime as dt
+
+    wh = Warehouse(spark, scratch)
+    lookup = spark.createDataFrame([("1", "North", "Pier", None), ("2", "South", "Mill", None)], "LocationID string, Borough string, Zone string, service_zone string")
+    ingest_zones(wh, lookup, "made-up-lookup")
+    before = made_up_trips(spark, [("a", "2024-01-02", 1, 5.0), ("a", "2023-12-31", 2, 7.0), ("a", "2024-01-03", 2, 1.5), ("b", "2024-01-03", 2, 2.0), ("b", "2024-01-04", 1, 9.0)])
+    anew = made_up_trips(spark, [("a", "2024-01-03", 2, 4.0), ("a", "2024-01-03", 2, 4.0)])
+    months = ["2023-12", "2024-01"]
+
+    def reader(rows):
+        return lambda urls: rows.filter(F.col("source_file").isin([u.rsplit("/", 1)[-1] for u in urls]))
+
+    ingest_trip_files(wh, ["x/a", "x/b"], reader(before), 1)
+    deliveries.build_from_subtotals(wh, months)
+    with pytest.raises(GateFailed):
+        deliveries.redeliver_file(wh, "x/a", reader(anew), months, min_rows=3)
+    for _ in range(2):
+        marts = deliveries.redeliver_file(wh, "x/a", reader(anew), months, min_rows=1)
+        days = {(r.zone_id, r.day, r.trips, float(r.total_revenue)) for r in marts["zone_daily_stats"].collect()}
+        assert days == {(2, dt.date(2024, 1, 3), 3, 10.0), (1, dt.date(2024, 1, 4), 1, 9.0)}
+        assert {(r.day.day, r.trips) for r in marts["payment_daily_stats"].collect()} == {(3, 3), (4, 1)}
+        assert sorted(r.total_amount for r in wh.read_raw_trips().collect()) == [2.0, 4.0, 4.0, 9.0]
+        assert {r.source_url: r.row_count for r in wh.read_ingest_log().collect()} == {"made-up-lookup": 2, "x/a": 2, "x/b": 2}
+
+
+def test_a_stop_between_steps_of_a_new_delivery_is_mended(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    ingest_zones(wh, spark.createDataFrame([("1", "North", "Pier", None)], "LocationID string, Borough string, Zone string, service_zone string"), "made-up-lookup")
+    old, new = made_up_trips(spark, [("a", "2024-01-02", 1, 5.0)]), made_up_trips(spark, [("a", "2024-01-05", 1, 6.0)])
+    ingest_trip_files(wh, ["x/a"], lambda urls: old, 1)
+    deliveries.build_from_subtotals(wh, ["2024-01"])
+
+    def stop(*args, **kwargs):
+        raise jobs.RunStopped
+
+    with monkeypatch.context() as m, pytest.raises(jobs.RunStopped):
+        m.setattr(deliveries, "replace_file", stop)
+        deliveries.redeliver_file(wh, "x/a", lambda urls: new, ["2024-01"], 1)
+    marts = deliveries.redeliver_file(wh, "x/a", lambda urls: new, ["2024-01"], 1)
+    assert [r.day.day for r in marts["zone_daily_stats"].collect()] == [5]
+    assert [r.total_amount for r in wh.read_raw_trips().collect()] == [6.0]
