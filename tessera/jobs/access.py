@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.jobs import inputs
 from tessera.jobs.marts import TAXI_ZONES_SQL
-from tessera.operators.policy import Claims, claim_row_filter, role_view
-from tessera.operators.relational import top_k
+from tessera.operators.policy import Claims, RoleCatalogue, claim_row_filter, role_view
 from tessera.plans.access import BOROUGH_CLAIM, USER_ID_CLAIM, WAREHOUSE_POLICIES
+from tessera.plans.consumers import answer_requests, kiosk_zones
 from tessera.plans.marts import taxi_zones
+from tessera.plans.runs import run_ledger
 from tessera.sources.tables import load_table
 
 
@@ -37,10 +37,14 @@ def public_or_owner_filter(spark: SparkSession, data_dir: str, user_id: str = "5
 
 def kiosk_zone_list(spark: SparkSession, data_dir: str, borough: str = "Northgate", n: int = 4) -> DataFrame:
     """The kiosk screen: first ``n`` zones of the claimed borough by name."""
-    view = role_view(_zones(spark, data_dir), WAREHOUSE_POLICIES, "kiosk", "taxi_zones",
-                     Claims({"X-Borough": borough}))
-    order = [F.col("zone_name").asc_nulls_last(), F.col("zone_id").asc_nulls_last()]
-    return top_k(view, order, n).select("zone_name", "borough")
+    tables = {"taxi_zones": _zones(spark, data_dir)}
+    return kiosk_zones(RoleCatalogue(tables, WAREHOUSE_POLICIES, "kiosk", Claims({BOROUGH_CLAIM: borough})), n)
+
+
+def consumer_access_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each consumer app gets of the marts and the run ledger under its role, and what it is refused."""
+    ledger = run_ledger(load_table(spark, data_dir, "run_events"))
+    return answer_requests(spark, {**inputs.marts(spark, data_dir), "export_runs": ledger})
 
 
 ROLE_VIEW_SQL = f"SELECT zone_id, zone_name, borough FROM ({TAXI_ZONES_SQL}) z WHERE borough = 'Northgate'"

@@ -201,6 +201,19 @@ GROUP BY 1, 2, 3
 """
 
 
+def zone_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean fare per pickup zone and hour of the day, busiest hours ranked first."""
+    return plan.zone_hour_profile(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
+
+
+ZONE_HOUR_PROFILE_SQL = f"""
+WITH hourly AS (
+  SELECT pu_zone_id AS zone_id, CAST(hour(pickup_at) AS INTEGER) AS hour, COUNT(*) AS trips, AVG(fare_amount) AS mean_fare
+  FROM ({_rides_between("2023-01-01", "2025-01-01")}) r SEMI JOIN ({TAXI_ZONES_SQL}) z ON pu_zone_id = z.zone_id GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY trips DESC, hour) AS INTEGER) AS busy_rank FROM hourly
+"""
+
+
 def stray_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip file: rows dated in its month, the month before or after, elsewhere, or undated."""
     return plan.stray_rows_by_file(inputs.trips(spark, data_dir))

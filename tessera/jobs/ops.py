@@ -70,6 +70,11 @@ def top_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbstats.top_statements(load_table(spark, data_dir, "statement_log"), 15)
 
 
+def statement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, median and 95th-percentile time per statement and month, beside the month before."""
+    return dbstats.statement_latency(load_table(spark, data_dir, "statement_log"))
+
+
 def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested source files with time (to the minute) and row count, oldest first."""
     return ingest_history_of(load_table(spark, data_dir, "ingest_log"))

@@ -21,10 +21,11 @@ from tessera.jobs.marts import (
 from tessera.operators.mutate import delete_where, update_where, upsert
 from tessera.plans import deliveries
 from tessera.plans import export as ex
-from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, zone_daily_stats
+from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, build_marts, zone_daily_stats
+from tessera.plans.publications import reconcile_marts, zone_day_changes
 from tessera.plans.runs import run_ledger
 from tessera.session import fresh_dir
-from tessera.sources.ingest import Warehouse, ingest_trip_files, ingest_zones, monthly_urls, table_source_reader
+from tessera.sources.ingest import Warehouse, ingest_trip_files, ingest_zones, monthly_urls, table_source_reader, url_file_name
 from tessera.sources.storage import VersionedTables
 from tessera.sources.tables import load_table
 
@@ -142,6 +143,32 @@ def atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.publish_snapshot(wh, second, audit=None, raise_on_failure=False)
 
 
+def _publish(wh: Warehouse, marts: dict[str, DataFrame]) -> str:
+    """Stage and publish marts as they are, gated on size only; returns the run id."""
+    run_id = ex.new_run_id()
+    ex.stage_marts(wh, marts, run_id)
+    ex.publish_snapshot(wh, run_id, audit=None)
+    return run_id
+
+
+def publication_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-days that readers saw change when the file of December 2024 was published and the span moved by a month."""
+    wh = new_warehouse(spark)
+    trips, zones = inputs.trips(spark, data_dir), inputs.zones(spark, data_dir)
+    held = trips.filter(F.col("source_file") != url_file_name(TRIP_URL_TEMPLATE.format(month="2024-12")))
+    _publish(wh, build_marts(held, zones, months_between("2023-01", "2024-11")))
+    latest = _publish(wh, build_marts(trips, zones, months_between("2023-02", "2024-12")))
+    before = ex.read_snapshot(wh, ex.published_before(wh, latest))
+    return zone_day_changes(before["zone_daily_stats"], ex.published_marts(wh)["zone_daily_stats"])
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published daily marts against the raw trips, day by day."""
+    wh = new_warehouse(spark)
+    _publish(wh, inputs.marts(spark, data_dir))
+    return reconcile_marts(inputs.trips(spark, data_dir), ex.published_marts(wh))
+
+
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of a warehouse loaded from scratch and refreshed."""
     wh = loaded_warehouse(spark, data_dir)
@@ -248,6 +275,31 @@ UNION ALL SELECT 'raw', 'zones', CAST(COUNT(*) AS BIGINT) FROM zone_lookup
 UNION ALL SELECT 'marts', mart, rows FROM ({MART_COUNTS_SQL}) m
 """
 
+_WITHOUT_DECEMBER = f"{TRIPS_SQL} WHERE source_file <> 'yellow_tripdata_2024-12.parquet'"
+
+PUBLICATION_DIFF_SQL = f"""
+SELECT zone_id, day, CASE WHEN a.trips IS NULL THEN 'removed' WHEN b.trips IS NULL THEN 'added' ELSE 'changed' END AS change,
+       b.trips AS trips_before, a.trips AS trips_after, b.total_revenue AS revenue_before, a.total_revenue AS revenue_after
+FROM ({zone_daily_stats_sql("2023-01-01", "2024-12-01").replace(TRIPS_SQL, _WITHOUT_DECEMBER)}) b
+FULL JOIN ({zone_daily_stats_sql("2023-02-01", "2025-01-01")}) a USING (zone_id, day)
+WHERE a.trips IS DISTINCT FROM b.trips OR a.total_revenue IS DISTINCT FROM b.total_revenue
+   OR a.avg_distance_km IS DISTINCT FROM b.avg_distance_km OR a.avg_tip_pct IS DISTINCT FROM b.avg_tip_pct
+"""
+
+MART_RECONCILIATION_SQL = f"""
+WITH raw AS (
+  SELECT CAST(pickup_at AS DATE) AS day, COUNT(*) AS raw_trips, COUNT(*) FILTER (WHERE z.zone_id IS NULL) AS unzoned_trips,
+         round(CAST(COALESCE(SUM(total_amount) FILTER (WHERE z.zone_id IS NULL), 0) AS DECIMAL(38,9)), 2) AS unzoned_revenue
+  FROM ({TRIPS_SQL}) t LEFT JOIN (SELECT DISTINCT zone_id FROM ({TAXI_ZONES_SQL})) z ON pu_zone_id = z.zone_id
+  WHERE pickup_at >= DATE '2023-01-01' AND pickup_at < DATE '2025-01-01' GROUP BY 1),
+ by_zone AS (SELECT day, SUM(trips) AS n, SUM(total_revenue) AS amount FROM ({ZONE_DAILY_STATS_SQL}) s GROUP BY day),
+ by_label AS (SELECT day, SUM(trips) AS n, SUM(total_amount) AS amount FROM ({payment_daily_stats_sql()}) p GROUP BY day)
+SELECT day, raw_trips, CAST(COALESCE(z.n, 0) AS BIGINT) AS zone_trips, unzoned_trips, CAST(COALESCE(p.n, 0) AS BIGINT) AS payment_trips,
+       CAST(COALESCE(z.amount, 0) AS DECIMAL(24,2)) AS zone_revenue, CAST(unzoned_revenue AS DECIMAL(24,2)) AS unzoned_revenue,
+       CAST(COALESCE(p.amount, 0) AS DECIMAL(24,2)) AS payment_revenue, true AS reconciled
+FROM raw LEFT JOIN by_zone z USING (day) LEFT JOIN by_label p USING (day)
+"""
+
 MART_SUBTOTALS_SQL = f"""
 WITH labels(code, label) AS (
   VALUES (1, 'credit_card'), (2, 'cash'), (3, 'no_charge'), (4, 'dispute'), (5, 'unknown'), (6, 'voided')

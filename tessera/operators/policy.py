@@ -113,6 +113,30 @@ def role_aggregate(df: DataFrame, policies: Policies, role: str | None, table: s
     return role_view(df, policies, role, table, claims, inputs).agg(*aggregates)
 
 
+class RoleCatalogue:
+    """The tables that a query may use, each only as ``role`` sees it.
+
+    A query that takes its tables from here can't reach past its role's policy,
+    not even through a nested table.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], policies: Policies, role: str | None, claims: Claims):
+        self.tables, self.policies, self.role, self.claims = tables, policies, role, claims
+
+    def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The role's rows and columns of a table; a hidden one is refused as if it didn't exist."""
+        self.policies.policy(self.role, name)
+        if name not in self.tables:
+            raise AccessDenied(f"table {name} not found")
+        return role_view(self.tables[name], self.policies, self.role, name, self.claims, columns)
+
+    def aggregate(self, name: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``summarise`` applied to the role's view of a table, if the role may aggregate it."""
+        if not self.policies.policy(self.role, name).aggregates:
+            raise AccessDenied(f"aggregate of {name} not found")
+        return summarise(self.table(name))
+
+
 def guarded_rows(rows: DataFrame, table: DataFrame, policies: Policies, role: str | None, table_name: str,
                  claims: Claims, key: str = "id") -> DataFrame:
     """Rows a role may insert, with presets applied, in the table's column order.

@@ -127,15 +127,21 @@ def value_range_gate(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -
     """Per column: non-NULL values outside the inclusive range (NaN counts as outside)."""
     cols = list(ranges)
 
-    def outside(c: str) -> Column:
-        lo, hi = ranges[c]
-        return F.col(c).isNotNull() & ~F.col(c).between(F.lit(lo), F.lit(hi))
-
-    agg = df.agg(*[F.count_if(outside(c)).cast("bigint").alias(c) for c in cols])
+    agg = df.agg(*[F.count_if(outside_range(c, *ranges[c])).cast("bigint").alias(c) for c in cols])
     long = agg.unpivot([], cols, "column_name", "out_of_range")
     return long.withColumn("passed", F.col("out_of_range") == 0)
 
 
+def row_faults(faults: Mapping[str, Column]) -> Column:
+    """Names of the faults that a row has, in alphabetical order; a condition that is NULL is a fault too."""
+    return F.filter(F.array(*[F.when(F.coalesce(faults[name], F.lit(True)), name) for name in sorted(faults)]), lambda f: f.isNotNull())
+
+
+def outside_range(column: str, least: float, most: float) -> Column:
+    """Whether a value lies outside its inclusive range; NULL doesn't, NaN does."""
+    return F.col(column).isNotNull() & ~F.col(column).between(F.lit(least), F.lit(most))
+
+
 def table_constraint_audit(df: DataFrame, table: str, key: Sequence[str], not_null: Sequence[str],
                            foreign_keys: Sequence[tuple[str, DataFrame, str, str]] = ()) -> DataFrame:
     """Primary key, NOT NULL and foreign key verdicts of one table from a single grouped pass.
@@ -176,14 +182,6 @@ def table_constraint_audit(df: DataFrame, table: str, key: Sequence[str], not_nu
     return long.select(F.lit(table).alias("table_name"), "constraint_name", "violations")
 
 
-def foreign_key_audit(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str, table: str,
-                      name: str) -> DataFrame:
-    """One verdict row: child rows whose non-NULL key lacks a parent."""
-    orphans = foreign_key_check(child, parent, child_key, parent_key)
-    total = orphans.agg(F.coalesce(F.sum("violating_rows"), F.lit(0)).cast("bigint").alias("violations"))
-    return total.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "violations")
-
-
 def with_verdict(audit: DataFrame) -> DataFrame:
     """Add ``passed``: true when a constraint has no violations."""
     return audit.withColumn("passed", F.col("violations") == 0)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.scalars import utc_date
 from tessera.operators.relational import sort_keys, top_k
 
 UNNAMED_APPLICATION = "(unnamed)"
@@ -59,3 +60,19 @@ def top_statements(log: DataFrame, n: int = 15) -> DataFrame:
                       ("datname", "asc", "first"))
     best = top_k(stats, order, n)
     return best.select("calls", "total_ms", "mean_ms", "rows", "query", *STATEMENT_KEY).orderBy(*order)
+
+
+def statement_latency(log: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per statement and UTC month: calls, median and 95th-percentile time, beside the latter of the month before.
+
+    Each task sketches the times it reads and the sketches are merged, so no
+    statement's times are sorted in one place.  A percentile's rank is off by at
+    most one in ``accuracy`` of the times.  Monitoring queries are left out.
+    """
+    month = F.trunc(utc_date(F.col("executed_at")), "month")
+    monthly = log.filter(~F.col("query").rlike(MONITORING_REGEX)).groupBy(*STATEMENT_KEY, month.alias("month")).agg(
+        F.count(F.lit(1)).alias("calls"), F.percentile_approx("exec_ms", [0.5, 0.95], accuracy).alias("p"))
+    earlier = Window.partitionBy(*STATEMENT_KEY).orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    return monthly.select(*STATEMENT_KEY, "month", "calls", F.get("p", F.lit(0)).alias("p50_ms"), F.get("p", F.lit(1)).alias("p95_ms"),
+                          F.when(follows, F.get(F.lag("p").over(earlier), F.lit(1))).alias("p95_before_ms"))

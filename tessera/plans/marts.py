@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import months_between, payment_label, require_finite, round_decimal, utc_midnight
@@ -251,6 +251,16 @@ def zone_pair_flows(trips: DataFrame, zones: DataFrame, months: Sequence[str] =
     )
 
 
+def zone_hour_profile(trips: DataFrame, zones: DataFrame, months: Sequence[str] = DEFAULT_MONTHS) -> DataFrame:
+    """Per pickup zone and hour of the day: trips, mean fare, and how busy the hour is for the zone (1: busiest)."""
+    facts = trips_in_span(trips.select("pickup_at", F.col("pu_zone_id").alias("zone_id"), "fare_amount"), months)
+    hourly = (facts.join(zones.select("zone_id"), "zone_id", "left_semi").groupBy("zone_id", F.hour("pickup_at").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("mean_fare")))
+    # At most 24 rows a zone.
+    busiest = Window.partitionBy("zone_id").orderBy(F.col("trips").desc(), "hour")
+    return hourly.withColumn("busy_rank", F.row_number().over(busiest))
+
+
 def stray_rows_by_file(trips: DataFrame, source_col: str = "source_file") -> DataFrame:
     """Per delivered file: where its rows' pickup times fall relative to the file's month.
 

@@ -93,6 +93,17 @@ class VersionedTables:
         self.log.append_all([(name, version, path) for name, path in paths.items()], run_id)
         return paths
 
+    def write_split(self, df: DataFrame, table_col: str, names: Sequence[str], run_id: str | None = None) -> None:
+        """Deal the rows of ``df`` to the tables that ``table_col`` names, in one pass; all ``names`` switch together."""
+        version = new_version_id()
+        folder = f"{self.root}/tables/{'-'.join(names)}/{version}"
+        df.write.mode("errorifexists").partitionBy(table_col).parquet(folder)
+        paths = {name: f"{folder}/{table_col}={name}" for name in names}
+        for path in paths.values():
+            if not path_exists(self.spark, path):
+                df.drop(table_col).limit(0).write.parquet(path)
+        self.log.append_all([(name, version, path) for name, path in paths.items()], run_id)
+
     def exists(self, name: str) -> bool:
         return self.log.latest(name) is not None
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import read_csv_text
+
 # Lookup header and the raw zones table's column for each.
 ZONE_CONTRACT = (
     ("LocationID", "zone_id"),
@@ -28,18 +30,5 @@ def zones_from_lookup(lookup: DataFrame) -> DataFrame:
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lookup CSV as text columns.
-
-    ``escape='"'`` makes a doubled quote inside a quoted field read as one
-    quote (RFC 4180); Spark's default backslash escape would garble it.  No
-    trimming: leading and trailing blanks are part of the value.
-    """
-    raw = (spark.read
-           .option("header", True)
-           .option("quote", '"')
-           .option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("inferSchema", False)
-           .csv(path))
-    return raw
+    """Read the lookup CSV as text columns."""
+    return read_csv_text(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql.types import TimestampType
 
 TABLES = (
     "trip_records", "zone_lookup", "ingest_log", "run_events", "db_sessions", "statement_log",
-    "authors", "articles", "app_users", "app_roles",
+    "authors", "articles", "app_users", "app_roles", "orders", "customer",
 )
 
 
