@@ -196,15 +196,10 @@ def panels_of_warehouse(wh, data_dir: str) -> DataFrame:
 
 def published_warehouse(spark: SparkSession, data_dir: str):
     """A fresh warehouse with the marts of ``data_dir`` staged and published once."""
-    from tessera.jobs import inputs
-    from tessera.plans import export as ex
-    from tessera.session import fresh_dir
-    from tessera.sources.ingest import Warehouse
+    from tessera.jobs import inputs, warehouse
 
-    wh = Warehouse(spark, fresh_dir(spark, "dashboard"))
-    run_id = ex.new_run_id()
-    ex.stage_marts(wh, inputs.marts(spark, data_dir), run_id)
-    ex.publish_snapshot(wh, run_id, audit=None)
+    wh = warehouse.new_warehouse(spark)
+    warehouse.publish_given(wh, inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
     return wh
 
 

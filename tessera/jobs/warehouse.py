@@ -21,7 +21,7 @@ from tessera.jobs.marts import (
 from tessera.operators.mutate import delete_where, update_where, upsert
 from tessera.plans import deliveries
 from tessera.plans import export as ex
-from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, build_marts, zone_daily_stats
+from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, build_marts_shared, zone_daily_stats
 from tessera.plans.publications import reconcile_marts, zone_day_changes
 from tessera.plans.runs import run_ledger
 from tessera.session import fresh_dir
@@ -121,11 +121,28 @@ def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts_frame(spark, ex.refresh_marts(wh, DEFAULT_MONTHS))
 
 
+def _staged(wh: Warehouse, trips: DataFrame, zones: DataFrame, months=DEFAULT_MONTHS) -> str:
+    """Build and stage the three marts from one scan of the trips; returns the run id."""
+    run_id = ex.new_run_id()
+    marts = build_marts_shared(trips, zones, months)
+    try:
+        ex.stage_marts(wh, marts, run_id)
+    finally:
+        marts.release()
+    return run_id
+
+
+def publish_given(wh: Warehouse, trips: DataFrame, zones: DataFrame, months=DEFAULT_MONTHS) -> str:
+    """Publish the marts of given trips as they are, gated on size only; returns the run id."""
+    run_id = _staged(wh, trips, zones, months)
+    ex.publish_snapshot(wh, run_id, audit=None)
+    return run_id
+
+
 def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the marts under a fresh per-run folder; counts read back from it."""
     wh = new_warehouse(spark)
-    run_id = ex.new_run_id()
-    ex.stage_marts(wh, inputs.marts(spark, data_dir), run_id)
+    run_id = _staged(wh, inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
     from tessera.operators.quality import row_counts
 
     return row_counts(ex.read_snapshot(wh, run_id))
@@ -134,30 +151,20 @@ def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish 2024 marts, then gate and publish the full-span marts over them."""
     wh = new_warehouse(spark)
-    first, second = ex.new_run_id(), ex.new_run_id()
-    ex.stage_marts(wh, inputs.marts(spark, data_dir, months_between("2024-01", "2024-12")), first)
-    # The 2024 marts are the given published state: they are published as they are.
-    ex.publish_snapshot(wh, first, audit=None)
-    ex.stage_marts(wh, inputs.marts(spark, data_dir, DEFAULT_MONTHS), second)
+    trips, zones = inputs.trips(spark, data_dir), inputs.zones(spark, data_dir)
+    publish_given(wh, trips, zones, months_between("2024-01", "2024-12"))
+    second = _staged(wh, trips, zones)
     # The size gate alone decides here; an export audits the constraints as well.
     return ex.publish_snapshot(wh, second, audit=None, raise_on_failure=False)
 
 
-def _publish(wh: Warehouse, marts: dict[str, DataFrame]) -> str:
-    """Stage and publish marts as they are, gated on size only; returns the run id."""
-    run_id = ex.new_run_id()
-    ex.stage_marts(wh, marts, run_id)
-    ex.publish_snapshot(wh, run_id, audit=None)
-    return run_id
-
-
 def publication_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone-days that readers saw change when the file of December 2024 was published and the span moved by a month."""
     wh = new_warehouse(spark)
     trips, zones = inputs.trips(spark, data_dir), inputs.zones(spark, data_dir)
     held = trips.filter(F.col("source_file") != url_file_name(TRIP_URL_TEMPLATE.format(month="2024-12")))
-    _publish(wh, build_marts(held, zones, months_between("2023-01", "2024-11")))
-    latest = _publish(wh, build_marts(trips, zones, months_between("2023-02", "2024-12")))
+    publish_given(wh, held, zones, months_between("2023-01", "2024-11"))
+    latest = publish_given(wh, trips, zones, months_between("2023-02", "2024-12"))
     before = ex.read_snapshot(wh, ex.published_before(wh, latest))
     return zone_day_changes(before["zone_daily_stats"], ex.published_marts(wh)["zone_daily_stats"])
 
@@ -165,8 +172,9 @@ def publication_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily marts against the raw trips, day by day."""
     wh = new_warehouse(spark)
-    _publish(wh, inputs.marts(spark, data_dir))
-    return reconcile_marts(inputs.trips(spark, data_dir), ex.published_marts(wh))
+    trips = inputs.trips(spark, data_dir)
+    publish_given(wh, trips, inputs.zones(spark, data_dir))
+    return reconcile_marts(trips, ex.published_marts(wh))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,10 +185,10 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tables with row counts and ingested files of a loaded, refreshed warehouse."""
-    wh = loaded_warehouse(spark, data_dir)
-    ex.refresh_marts(wh, DEFAULT_MONTHS)
-    return ex.inspect(wh)
+    """Raw tables and marts with their row counts, then the logged files; only reads, and writes nothing."""
+    tables = {("raw", "trips"): inputs.trips(spark, data_dir), ("raw", "zones"): inputs.zones(spark, data_dir)}
+    tables |= {("marts", name): mart for name, mart in inputs.marts(spark, data_dir).items()}
+    return ex.overview(tables, load_table(spark, data_dir, "ingest_log"))
 
 
 def backfilled_marts(spark: SparkSession, data_dir: str, month: str = "2024-12",
@@ -210,7 +218,9 @@ def zone_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target = zone_daily_stats(trips, zones, months_between("2023-01", "2024-06"))
     updates = zone_daily_stats(trips, zones, months_between("2024-06", "2024-12"))
     tables = VersionedTables(spark, fresh_dir(spark, "tables"))
-    tables.write("zone_daily_stats", upsert(target, updates, ["zone_id", "day"]))
+    # Stored first: the upsert reads them for its key check, to find replaced rows and to add them.
+    tables.write("updates", updates)
+    tables.write("zone_daily_stats", upsert(target, tables.read("updates"), ["zone_id", "day"]))
     return tables.read("zone_daily_stats")
 
 

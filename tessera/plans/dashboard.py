@@ -54,7 +54,7 @@ def dashboard_panels(marts: Mapping[str, DataFrame], ledger: DataFrame, sessions
         _long("session_count", dbstats.session_count(sessions), None),
         _long("statement_count", dbstats.statement_count(statements), F.struct("statements")),
         _long("recent_runs", runs.recent_runs(ledger, 10), newest_first),
-        _long("sessions_by_application", dbstats.sessions_by_application(sessions), None),
+        _long("sessions_by_application", dbstats.sessions_by_application(sessions), F.struct(-F.col("connections"), "application", "state")),
         _long("top_statements", dbstats.top_statements(statements, 15), most_called),
         _long("trips_per_day", trips_per_day(zone_days), None),
         _long("revenue_by_borough_day", revenue_by_borough_day(zone_days, zones), None),

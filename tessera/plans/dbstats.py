@@ -45,21 +45,26 @@ def statement_count(log: DataFrame) -> DataFrame:
 def top_statements(log: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` most-called statements, leaving out monitoring queries.
 
-    The exclusion tests the whole text; only a 160-character preview travels
-    through the shuffle, so long statements cost nothing extra there.
+    Only numbers are aggregated over the whole log; texts, shortened, are then
+    looked up for the ``n`` statements alone.
     """
     text = F.col("query")
-    stats = log.filter(~text.rlike(MONITORING_REGEX)).groupBy(*STATEMENT_KEY).agg(
+    kept = log.filter(~text.rlike(MONITORING_REGEX))
+    stats = kept.groupBy(*STATEMENT_KEY).agg(
         F.count(F.lit(1)).alias("calls"),
         F.round(F.sum("exec_ms"), 1).alias("total_ms"),
         F.round(F.avg("exec_ms"), 2).alias("mean_ms"),
         F.sum("n_rows").alias("rows"),
-        F.min(F.left(text, F.lit(STATEMENT_PREVIEW_CHARS))).alias("query"),
     )
     order = sort_keys(("calls", "desc", "last"), ("queryid", "asc", "first"), ("userid", "asc", "first"),
                       ("datname", "asc", "first"))
     best = top_k(stats, order, n)
-    return best.select("calls", "total_ms", "mean_ms", "rows", "query", *STATEMENT_KEY).orderBy(*order)
+    shown = best.select(*[F.col(c).alias(f"__{c}") for c in STATEMENT_KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in STATEMENT_KEY]
+    texts = kept.join(F.broadcast(shown), same, "left_semi").groupBy(*STATEMENT_KEY).agg(
+        F.min(F.left(text, F.lit(STATEMENT_PREVIEW_CHARS))).alias("query"))
+    texts = texts.select(*[F.col(c).alias(f"__{c}") for c in STATEMENT_KEY], "query")
+    return best.join(texts, same).select("calls", "total_ms", "mean_ms", "rows", "query", *STATEMENT_KEY).orderBy(*order)
 
 
 def statement_latency(log: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -9,13 +9,13 @@ file delivered them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import months_between, payment_label, require_finite, round_decimal, utc_midnight
+from tessera.functions.scalars import month_span, months_between, payment_label, require_finite, round_decimal, utc_midnight
 from tessera.operators.nesting import object_relationship
 from tessera.operators.relational import month_range_filter, sort_keys, top_k
 
@@ -179,6 +179,31 @@ def build_marts_shared(trips: DataFrame, zones: DataFrame, months: Sequence[str]
     return MartSet({"taxi_zones": taxi_zones(zones), **marts_from_subtotals(facts, zones)}, facts)
 
 
+def mart_row_counts(trips: DataFrame, zones: DataFrame, spans: Mapping[str, Sequence[str]]) -> DataFrame:
+    """How many rows each mart has for several spans of months, one column per span, from one scan of the trips.
+
+    A mart row is a day with a known zone or a payment label, so only those
+    combinations are kept, and each span counts its own days.
+    """
+    pinned = [month for months in spans.values() for month in months]
+    known = zones.filter(F.col("zone_id").isNotNull()).select(F.col("zone_id").alias("pu_zone_id"), F.lit(True).alias("known")).distinct()
+    days = (trips_in_span(trips.select("pickup_at", "pu_zone_id", "payment_type"), pinned)
+            .groupBy(F.to_date("pickup_at").alias("day"), "pu_zone_id", payment_label(F.col("payment_type")).alias("label")).agg(F.lit(1).alias("one"))
+            .join(known, "pu_zone_id", "left"))
+    keys = F.array(F.when(F.col("known"), F.struct(F.lit("zone_daily_stats").alias("mart"), F.col("pu_zone_id").cast("string").alias("part"))),
+                   F.struct(F.lit("payment_daily_stats").alias("mart"), F.col("label").alias("part")))
+    rows = days.select("day", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k")).select("day", "k.*").distinct()
+
+    def within(months: Sequence[str]) -> Column:
+        first, after = month_span(months)
+        return (F.col("day") >= F.lit(first.date())) & (F.col("day") < F.lit(after.date()))
+
+    counted = rows.groupBy("mart").agg(*[F.count_if(within(months)).alias(name) for name, months in spans.items()])
+    listed = trips.sparkSession.createDataFrame([(m,) for m in MART_NAMES[1:]], "mart string").join(counted, "mart", "left").fillna(0)
+    dimension = zones.agg(F.count(F.lit(1)).alias("n")).select(F.lit(MART_NAMES[0]).alias("mart"), *[F.col("n").alias(name) for name in spans])
+    return dimension.unionByName(listed)
+
+
 def mart_totals(stats: DataFrame) -> DataFrame:
     """One row: total trips, total revenue and the unweighted mean of daily mean km.
 

@@ -122,16 +122,20 @@ class Warehouse:
     def staging_dir(self, run_id: str) -> str:
         return f"{self.root}/staging/{run_id}"
 
-    def read_ingest_log(self) -> DataFrame:
-        """One row per source: its latest record counts, since a source may be delivered anew."""
+    def deliveries(self) -> DataFrame:
+        """One row per source: its latest log record, and whether it came as a whole ``file`` or by ``stream``."""
+        schema = f"{INGEST_LOG_SCHEMA}, delivery string"
         if not path_exists(self.spark, self.ingest_log):
-            return self.spark.createDataFrame([], INGEST_LOG_SCHEMA)
-        log = self.spark.read.schema(INGEST_LOG_SCHEMA).parquet(self.ingest_log)
-        latest = log.groupBy("source_url").agg(F.max(F.struct("ingested_at", "row_count")).alias("latest"))
-        return latest.select("source_url", "latest.ingested_at", "latest.row_count")
+            return self.spark.createDataFrame([], schema)
+        log = self.spark.read.schema(schema).parquet(self.ingest_log)
+        latest = log.groupBy("source_url").agg(F.max(F.struct("ingested_at", "row_count", "delivery")).alias("latest"))
+        return latest.select("source_url", "latest.*").fillna("file", "delivery")
+
+    def read_ingest_log(self) -> DataFrame:
+        return self.deliveries().drop("delivery")
 
-    def append_ingest_log(self, rows: DataFrame) -> None:
-        rows.select("source_url", F.col("ingested_at").cast("timestamp_ntz"), F.col("row_count").cast("bigint")) \
+    def append_ingest_log(self, rows: DataFrame, delivery: str = "file") -> None:
+        rows.select("source_url", F.col("ingested_at").cast("timestamp_ntz"), F.col("row_count").cast("bigint"), F.lit(delivery).alias("delivery")) \
             .coalesce(1).write.mode("append").parquet(self.ingest_log)
 
     def read_raw_trips(self) -> DataFrame:
@@ -194,15 +198,50 @@ def file_source_reader(spark: SparkSession, contract: ColumnContract = TRIP_CONT
 
 
 def pending_sources(wh: Warehouse, urls: Sequence[str]) -> list[str]:
-    """URLs not yet in the ingest log, in the given order.
+    """URLs not yet loaded as whole files, in the given order; what a stream brought of one doesn't count.
 
     Only the log's URLs reach the driver: one short row per loaded file.
     """
     listed = wh.spark.createDataFrame([(u,) for u in dict.fromkeys(urls)], "source_url string")
-    missing = {r["source_url"] for r in listed.join(wh.read_ingest_log(), "source_url", "left_anti").collect()}
+    missing = {r["source_url"] for r in listed.join(wh.deliveries().filter("delivery = 'file'"), "source_url", "left_anti").collect()}
     return [u for u in dict.fromkeys(urls) if u in missing]
 
 
+def _streamed_files(wh: Warehouse, names: Sequence[str]) -> list[str]:
+    """Which of the files have raw rows that a stream brought, logged or not."""
+    if not path_exists(wh.spark, wh.raw_trips):
+        return []
+    schema = wh.source.contract.target_schema.add("delivery", "string")
+    rows = wh.spark.read.schema(schema).parquet(wh.raw_trips).filter(F.col("source_file").isin(list(names)) & (F.col("delivery") != "file"))
+    return [r["source_file"] for r in rows.select("source_file").distinct().collect()]
+
+
+def forget_subtotals(wh: Warehouse, names: Sequence[str]) -> None:
+    """Empty the stored subtotals of files whose raw rows changed; they are made again when needed."""
+    if path_exists(wh.spark, wh.subtotals):
+        held = wh.spark.read.parquet(wh.subtotals)
+        for row in held.filter(F.col("source_file").isin(list(names))).select("source_file").distinct().collect():
+            replace_file(held.limit(0), wh.subtotals, row["source_file"])
+
+
+def ingest_stream_batch(wh: Warehouse, trips: DataFrame, delivery: str, folder_url: str) -> None:
+    """Add a batch of streamed trips to the raw table and log how much of each file has arrived.
+
+    Trips of files that were loaded whole are there already and are passed
+    over.  A batch that is repeated after a stop replaces itself.
+    """
+    spark = wh.spark
+    whole = wh.deliveries().filter("delivery = 'file'").select(F.substring_index("source_url", "/", -1).alias("source_file"))
+    fresh = trips.join(whole, "source_file", "left_anti").select(trips.columns)
+    names = [r["source_file"] for r in fresh.select("source_file").distinct().collect()]
+    if not names:
+        return
+    write_trips(fresh, wh.raw_trips, delivery)
+    forget_subtotals(wh, names)
+    held = wh.read_raw_trips().filter(F.col("source_file").isin(names)).groupBy("source_file").count().collect()
+    wh.append_ingest_log(spark.createDataFrame([(f"{folder_url.rstrip('/')}/{r['source_file']}", _now(), r["count"]) for r in held], INGEST_LOG_SCHEMA), "stream")
+
+
 def ingest_trip_files(wh: Warehouse, urls: Sequence[str], read_sources: SourceReader, min_rows: int = 1000,
                       now: dt.datetime | None = None, on_step: StepHook | None = None,
                       source_col: str = "source_file") -> DataFrame:
@@ -236,7 +275,13 @@ def ingest_trip_files(wh: Warehouse, urls: Sequence[str], read_sources: SourceRe
         accepted_rows = batch.filter(F.col(source_col).isin(accepted_names))
         if wh.source.cluster_by:
             accepted_rows = accepted_rows.sortWithinPartitions(source_col, wh.source.cluster_by)
-        write_trips(accepted_rows, wh.raw_trips, "file", source_col)
+        streamed = _streamed_files(wh, accepted_names)
+        for name in streamed:
+            whole = accepted_rows.filter(F.col(source_col) == name).withColumn("delivery", F.lit("file"))
+            replace_file(whole, wh.raw_trips, name, ["delivery"])
+        if len(streamed) < len(accepted_names):
+            write_trips(accepted_rows.filter(~F.col(source_col).isin(streamed)), wh.raw_trips, "file", source_col)
+        forget_subtotals(wh, accepted_names)
         step("trips_written")
         ingested_at = now or _now()
         wh.append_ingest_log(spark.createDataFrame(

@@ -58,8 +58,10 @@ class PointerLog:
                    committed_at: dt.datetime | None = None) -> None:
         """Add ``(name, version, path)`` records in one file, so that readers see all of them or none."""
         committed_at = committed_at or dt.datetime.now(dt.timezone.utc)
-        self.spark.createDataFrame([(*v, committed_at, run_id) for v in versions], POINTER_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.path)
+        self._write(self.spark.createDataFrame([(*v, committed_at, run_id) for v in versions], POINTER_SCHEMA))
+
+    def _write(self, rows: DataFrame) -> None:
+        rows.coalesce(1).write.mode("append").parquet(self.path)
 
     def records(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
@@ -73,13 +75,52 @@ class PointerLog:
         return rows[0] if rows else None
 
 
+class CompactedLog(PointerLog):
+    """A pointer log whose readers need only the newest record of each name.
+
+    Records are kept in numbered chapters.  After ``chapter_size`` appends a new
+    chapter begins with the newest record of every name, so a read costs the
+    same however many versions were ever written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, chapter_size: int = 100):
+        super().__init__(spark, path)
+        self.chapter_size = chapter_size
+
+    def _files(self, pattern: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return [f.getPath().getName() for f in found or []]
+
+    def _chapter(self) -> tuple[str | None, int]:
+        """The newest chapter with a committed file, and its number of files."""
+        for name in sorted(self._files("chapter-*"), reverse=True):
+            if n := len(self._files(f"{name}/part-*")):
+                return name, n
+        return None, 0
+
+    def records(self) -> DataFrame:
+        chapter, _ = self._chapter()
+        if chapter is None:
+            return self.spark.createDataFrame([], POINTER_SCHEMA)
+        return self.spark.read.schema(POINTER_SCHEMA).parquet(f"{self.path}/{chapter}")
+
+    def _write(self, rows: DataFrame) -> None:
+        chapter, n = self._chapter()
+        if n >= self.chapter_size:
+            newest = self.records().groupBy("name").agg(F.max_by(F.struct("*"), "version").alias("r")).select("r.*")
+            rows, chapter = newest.unionByName(rows), None if chapter is None else f"chapter-{int(chapter[8:]) + 1:012d}"
+        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/{chapter or f'chapter-{0:012d}'}")
+
+
 class VersionedTables:
     """Named tables whose every change is written as a new immutable version."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = PointerLog(spark, f"{self.root}/version_log")
+        self.log = CompactedLog(spark, f"{self.root}/version_log")
+        self.followed: set[str] = set()
 
     def write(self, name: str, df: DataFrame, run_id: str | None = None) -> str:
         return self.write_all({name: df}, run_id)[name]
@@ -91,8 +132,16 @@ class VersionedTables:
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(paths[name])
         self.log.append_all([(name, version, path) for name, path in paths.items()], run_id)
+        for name in self.followed & set(tables):
+            self.follow(name)
         return paths
 
+    def follow(self, name: str) -> str:
+        """Give the table's rows a temp view of its name, which moves on with every version written here."""
+        self.read(name).createOrReplaceTempView(name)
+        self.followed.add(name)
+        return name
+
     def write_split(self, df: DataFrame, table_col: str, names: Sequence[str], run_id: str | None = None) -> None:
         """Deal the rows of ``df`` to the tables that ``table_col`` names, in one pass; all ``names`` switch together."""
         version = new_version_id()

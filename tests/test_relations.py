@@ -83,6 +83,27 @@ def test_view_follows_its_tables(spark, scratch):
     spark.createDataFrame([(1, "Ada")], "id long, name string").write.parquet(authors)
     columns = "id long, title string, created_at timestamp_ntz, author_id long, is_published boolean"
     spark.createDataFrame([(1, "first", None, 1, True), (2, "draft", None, 1, False)], columns).write.parquet(articles)
-    assert [r["title"] for r in define_published_articles(spark, authors, articles).collect()] == ["first"]
+    assert [r["title"] for r in define_published_articles(spark, f"parquet.`{authors}`", f"parquet.`{articles}`").collect()] == ["first"]
     spark.createDataFrame([(3, "second", None, 1, True)], columns).write.mode("append").parquet(articles)
     assert {r["title"] for r in spark.table("published_articles").collect()} == {"first", "second"}
+
+
+def test_the_published_view_follows_new_table_versions(spark, scratch):
+    from tessera.operators.mutate import delete_where, update_where
+    from tessera.plans.app import define_published_articles
+    from tessera.sources.storage import VersionedTables
+
+    tables = VersionedTables(spark, scratch)
+    tables.write("authors", spark.createDataFrame([(1, "Ada")], "id bigint, name string"))
+    tables.write("articles", spark.createDataFrame([(1, "one", 1, True), (2, "two", 1, False)], "id bigint, title string, author_id bigint, is_published boolean")
+                 .withColumn("created_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")))
+    define_published_articles(spark, tables.follow("authors"), tables.follow("articles"))
+
+    def titles():
+        return sorted(r.title for r in spark.table("published_articles").collect())
+
+    assert titles() == ["one"]
+    tables.write("articles", update_where(tables.read("articles"), F.col("id") == 2, {"is_published": F.lit(True)}))
+    assert titles() == ["one", "two"]
+    tables.write("articles", delete_where(tables.read("articles"), F.lit(True)))
+    assert titles() == []
