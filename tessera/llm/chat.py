@@ -17,8 +17,23 @@ from tessera.llm.tables import with_position
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+# Characters that a name in a header can't hold; each gets a code of its own, so different speakers keep different names.
+_IN_NAMES = {"_": "__"} | {c: f"_{i}" for i, c in enumerate(" \t\n\v\f\r<>|")}
+
+
+def _name(role: Column) -> Column:
+    for character, code in _IN_NAMES.items():
+        role = F.replace(role, F.lit(character), F.lit(code))
+    return F.coalesce(role, F.lit("_"))
+
+
+def _harmless(text: Column) -> Column:
+    """The text with blanks inside what would read as a mark, so that no turn can begin or end another."""
+    return F.regexp_replace(text, r"<\|(?=im_(start|end)\|>)", "<| ")
+
+
 def _header(role: Column, perspective: Column, directors: Sequence[str]) -> Column:
-    name = F.regexp_replace(F.coalesce(role, F.lit("unknown")), r"[\s<>|]+", "_")
+    name = _name(role)
     return (F.when(role.eqNullSafe(perspective), F.lit(f"{START}assistant\n"))
             .when(role.isin(*directors), F.concat(F.lit(START), role, F.lit("\n")))
             .otherwise(F.concat(F.lit(f"{START}user name="), name, F.lit("\n"))))
@@ -36,11 +51,12 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 64, directors: S
 
     Turns are ordered by number, missing numbers first, then by role and text,
     so repeated turns stay and reruns agree.  A missing role is the participant
-    ``NULL``, shown to others as ``unknown``; a missing text is empty.  A
+    ``NULL``, shown to others as ``_``; a missing text is empty.  Marks inside a
+    text get a blank, ``<| im_end|>``, and are ordinary text.  A
     dialogue of directors alone gives no rows.
     """
     narrow = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"),
-                          F.coalesce("text", F.lit("")).alias("text"))
+                          _harmless(F.coalesce("text", F.lit(""))).alias("text"))
     placed = with_position(narrow, "conv_id", ["turn", "role", "text"], "position")
     parts = (placed.groupBy("conv_id", F.floor(F.col("position") / turns_per_part).alias("part"))
              .agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("said")))

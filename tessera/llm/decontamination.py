@@ -3,8 +3,9 @@
 A window as long as an item slides over each document.  Windows get a 128-bit
 SimHash of their weighted five-word shingles; a multi-index over 16-bit blocks
 yields every item whose fingerprint lies within the radius, and the exact
-weighted similarity of the shingles decides.  Windows that share too few
-shingles with the whole benchmark to reach the similarity are skipped before.
+weighted similarity of the shingles decides.  Texts get windows only as long as
+items of which they hold enough shingles, and only where enough shingles occur
+in the benchmark; no window that could match is skipped by this.
 """
 
 from __future__ import annotations
@@ -54,7 +55,11 @@ class ItemIndex:
                 prints.append(_fingerprint(_bits(own).sum(axis=0, keepdims=True))[0])
         self.lengths = np.array(self.lengths, np.int64)
         self.prints = np.array(prints, np.uint16).reshape(-1, BLOCKS)
-        self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *[h for _, h, _ in found]]))
+        own = [np.fromiter(w, np.uint64, len(w)) for w in self.weights]
+        shingle, item = np.concatenate([np.empty(0, np.uint64), *own]), np.repeat(np.arange(len(own)), [len(w) for w in own])
+        by_shingle = np.argsort(shingle, kind="stable")
+        self.known, first = np.unique(shingle[by_shingle], return_index=True)
+        self.holders, self.held = item[by_shingle], np.append(first, len(item))
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[(self.known & np.uint64((1 << 22) - 1)).astype(np.int64)] = True
         self.order = np.argsort(self.prints, axis=0, kind="stable")
@@ -83,9 +88,8 @@ class ItemIndex:
             place = np.minimum(np.searchsorted(self.known, hashes[some]), len(self.known) - 1)
             hit[some] = self.known[place] == hashes[some]
         before = np.concatenate([[0], np.cumsum(hit)])
-        sizes = np.unique(np.maximum(self.lengths - WORDS + 1, 1))
         least = self.similarity / (1 + self.similarity)
-        for i in np.flatnonzero(before[at[1:]] - before[at[:-1]] >= np.ceil(least * sizes[0] - 1e-9)) if len(sizes) else ():
+        for i, sizes in self._possible(hashes, at, np.flatnonzero(hit), least):
             lo, hi = at[i], at[i + 1]
             windows = []
             for size in sizes:
@@ -95,6 +99,21 @@ class ItemIndex:
                 windows += [(s, width, size) for s in start[full]]
             yield from self._verified(i, lo, hi, hashes, windows)
 
+    def _possible(self, hashes: np.ndarray, at: np.ndarray, hits: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Rows that share enough shingles with some item for one of their windows to match it, and the lengths of such items."""
+        place = np.searchsorted(self.known, hashes[hits])
+        n = self.held[place + 1] - self.held[place]
+        inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        items = self.holders[np.repeat(self.held[place], n) + inner]
+        row = np.repeat(np.searchsorted(at, hits, "right") - 1, n)
+        pairs, shared = np.unique(row * max(1, len(self.ids)) + items, return_counts=True)
+        row, items = np.divmod(pairs, max(1, len(self.ids)))
+        size = np.maximum(self.lengths[items] - WORDS + 1, 1)
+        enough = shared >= least * (size + np.minimum(size, at[row + 1] - at[row])) - 1e-9
+        row, size = row[enough], size[enough]
+        for i in np.unique(row):
+            yield i, np.unique(size[row == i])
+
     def _verified(self, row: int, lo: int, hi: int, hashes: np.ndarray, windows: list) -> Iterator[tuple]:
         sure: set[int] = set()
         for k in range(0, len(windows), 512):
@@ -122,7 +141,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
     row per document and item; documents without a leak have none.  Items are
     taken in blocks of about ``items_at_once``, each compared with all
     documents, so what the executors hold stays bounded.  NULL and empty texts
-    hold nothing; an item of fewer than five words is found only where it is
+    hold nothing, repeated ones are each reported; an item of fewer than five words is found only where it is
     the whole text.
     """
     blocks = max(1, -(-benchmark.count() // items_at_once))

@@ -261,19 +261,19 @@ def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> Da
                   .groupBy("row").agg(F.collect_list("place").alias("places")), "repeated-places")
 
 
-def drop_repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> DataFrame:
-    """``docs`` with ``text`` less its repeated lines, and the number dropped as ``n_dropped``.
+def drop_repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40, count_as: str = "n_dropped") -> DataFrame:
+    """``docs`` with ``text`` less its repeated lines, and the number dropped as the column ``count_as``.
 
-    Other columns stay as they are.  A document without repeated lines keeps
+    Other columns stay as they are, but for one named ``count_as``, which is replaced.  A document without repeated lines keeps
     its text to the letter; one that is repeated whole has an empty text left.
     NULL stays NULL.  Rows with the same ``doc_id``, or none, are texts of their own.
     """
     rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-texts")
     found = repeated_lines(rows.select(F.col("__row").alias("row"), "doc_id", "text"), least, least_near)
-    joined = rows.join(found.select(F.col("row").alias("__row"), "places"), "__row", "left")
+    joined = rows.join(found.select(F.col("row").alias("__row"), F.col("places").alias("__places")), "__row", "left")
     lines = F.split("text", "\n", -1)
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__places"))
     kept = F.array_join(_with(lines, lambda split: F.transform(numbers, lambda i: split[i])), "\n")
-    text = F.when(F.col("places").isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                         F.coalesce(F.size("places"), F.lit(0)).alias("n_dropped"))
+    text = F.when(F.col("__places").isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != count_as],
+                         F.coalesce(F.size("__places"), F.lit(0)).alias(count_as))

@@ -91,7 +91,7 @@ def with_labels(docs: DataFrame, labels: DataFrame, most: int = 200_000) -> Data
     labels = labels.select("doc_id", "toxic").filter("toxic is not null")
     share = int(min(1.0, most / max(1, labels.count())) * (1 << 20))
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
-    return docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def train(labelled: DataFrame, capacity: int = 1 << 18) -> ToxicityModel:
