@@ -214,6 +214,24 @@ SELECT *, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY trips DESC, hour
 """
 
 
+def trip_drop_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a borough lost over half its usual trips, among all its days."""
+    return plan.trip_drop_days(zone_daily_stats(spark, data_dir), inputs.zones(spark, data_dir))
+
+
+TRIP_DROP_DAYS_SQL = f"""
+WITH zones AS ({TAXI_ZONES_SQL}),
+ daily AS (SELECT borough, day, SUM(trips) AS n FROM ({ZONE_DAILY_STATS_SQL}) s JOIN zones USING (zone_id) GROUP BY ALL),
+ filled AS (
+  SELECT b.borough, CAST(d AS DATE) AS day, CAST(COALESCE(n, 0) AS BIGINT) AS trips
+  FROM (SELECT DISTINCT borough FROM zones) b CROSS JOIN range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d)
+  LEFT JOIN daily ON daily.borough IS NOT DISTINCT FROM b.borough AND daily.day = CAST(d AS DATE)),
+ usual AS (SELECT *, CASE WHEN day >= DATE '2023-01-29' THEN AVG(trips) OVER (PARTITION BY borough ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS usual_trips
+           FROM filled)
+SELECT *, COALESCE(trips < usual_trips / 2, false) AS dropped FROM usual
+"""
+
+
 def stray_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip file: rows dated in its month, the month before or after, elsewhere, or undated."""
     return plan.stray_rows_by_file(inputs.trips(spark, data_dir))

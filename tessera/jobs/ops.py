@@ -50,6 +50,16 @@ def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.export_history(_ledger(spark, data_dir))
 
 
+def export_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What makes exports fail: failed runs counted by cause."""
+    return runs.failure_causes(_ledger(spark, data_dir))
+
+
+def export_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which no export succeeded."""
+    return runs.export_outages(_ledger(spark, data_dir))
+
+
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard series: sessions on the postgres database per sampled snapshot."""
     return dbstats.session_count(load_table(spark, data_dir, "db_sessions"))
@@ -139,6 +149,23 @@ SELECT CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS runs,
 FROM ({RUN_LEDGER_SQL}) l GROUP BY 1
 """
 
+EXPORT_FAILURE_CAUSES_SQL = f"""
+SELECT regexp_replace(split_part(error, chr(10), 1), '[0-9]+', '#', 'g') AS cause, COUNT(*) AS runs,
+       MIN(finished_at) AS first_at, MAX(finished_at) AS last_at
+FROM ({RUN_LEDGER_SQL}) l WHERE status = 'failed' GROUP BY 1
+"""
+
+EXPORT_OUTAGES_SQL = f"""
+WITH runs AS (SELECT run_id, status, COALESCE(finished_at, started_at) AS moment FROM ({RUN_LEDGER_SQL}) l),
+ marked AS (SELECT *, COUNT(*) FILTER (WHERE status = 'success') OVER w AS spell,
+                   MAX(CASE WHEN status = 'success' THEN moment END) OVER w AS data_from
+            FROM runs WINDOW w AS (ORDER BY moment NULLS FIRST, run_id ROWS UNBOUNDED PRECEDING))
+SELECT arg_min(run_id, (moment, run_id)) AS first_run_id, MIN(moment) AS began_at, COUNT(*) AS runs,
+       COUNT(*) FILTER (WHERE status = 'failed') AS failed_runs, ANY_VALUE(data_from) AS data_from,
+       (SELECT MIN(moment) FROM marked s WHERE s.status = 'success' AND s.spell = m.spell + 1) AS recovered_at
+FROM marked m WHERE status <> 'success' GROUP BY spell
+"""
+
 SESSION_COUNT_SQL = """
 SELECT snapshot_at, CAST(COUNT(*) FILTER (WHERE datname = 'postgres') AS INTEGER) AS connections
 FROM db_sessions GROUP BY snapshot_at

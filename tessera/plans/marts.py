@@ -9,6 +9,7 @@ file delivered them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -286,6 +287,23 @@ def zone_hour_profile(trips: DataFrame, zones: DataFrame, months: Sequence[str]
     return hourly.withColumn("busy_rank", F.row_number().over(busiest))
 
 
+def trip_drop_days(stats: DataFrame, zones: DataFrame, months: Sequence[str] = DEFAULT_MONTHS, days_before: int = 28) -> DataFrame:
+    """Per borough and calendar day: trips, their mean over the days before, and whether over half of them are missing.
+
+    Days without trips count as 0, so a missing delivery shows.  Each window
+    holds one borough's calendar, whatever the number of trips.
+    """
+    first, after = month_span(months)
+    last = after.date() - dt.timedelta(days=1)
+    calendar = zones.select("borough").distinct().withColumn("day", F.explode(F.sequence(F.lit(first.date()), F.lit(last))))
+    daily = stats.join(zones.select("zone_id", F.col("borough").alias("of")), "zone_id").groupBy("of", F.col("day").alias("on")).agg(F.sum("trips").alias("n"))
+    filled = (calendar.join(daily, F.col("borough").eqNullSafe(F.col("of")) & (F.col("day") == F.col("on")), "left")
+              .select("borough", "day", F.coalesce("n", F.lit(0)).alias("trips")))
+    earlier = Window.partitionBy("borough").orderBy("day").rowsBetween(-days_before, -1)
+    usual = F.when(F.count("trips").over(earlier) == days_before, F.avg("trips").over(earlier))
+    return filled.withColumn("usual_trips", usual).withColumn("dropped", F.coalesce(F.col("trips") < F.col("usual_trips") / 2, F.lit(False)))
+
+
 def stray_rows_by_file(trips: DataFrame, source_col: str = "source_file") -> DataFrame:
     """Per delivered file: where its rows' pickup times fall relative to the file's month.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, MapType, StringType
 
 from tessera.functions.scalars import seconds_between, utc_date, utc_instant
-from tessera.operators.relational import sort_keys, top_k
+from tessera.operators.relational import sort_keys, top_k, with_global_rank
 
 ROWS_LOADED_TYPE = MapType(StringType(), LongType())
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
@@ -89,3 +89,30 @@ def export_history(ledger: DataFrame) -> DataFrame:
         F.count_if(status == FAILED).cast("bigint").alias("failed"),
         F.count_if(status == RUNNING).cast("bigint").alias("running"),
     ).orderBy("day")
+
+
+def failure_causes(ledger: DataFrame) -> DataFrame:
+    """Failed runs per cause: the first line of the error, with numbers taken together."""
+    first_line = F.substring_index("error", "\n", 1)
+    return ledger.filter(F.col("status") == FAILED).groupBy(F.regexp_replace(first_line, "[0-9]+", "#").alias("cause")).agg(
+        F.count(F.lit(1)).alias("runs"), F.min("finished_at").alias("first_at"), F.max("finished_at").alias("last_at"))
+
+
+def export_outages(ledger: DataFrame) -> DataFrame:
+    """Unbroken series of runs without a success, and how old the data was that readers saw meanwhile.
+
+    A run's moment is its end, or its start if it hasn't ended.  The place of a
+    run among all runs, less its place among those without success, is the same
+    for exactly the runs of one outage; so runs are sorted, but never in one task.
+    """
+    order = [F.col("moment").asc_nulls_first(), F.col("run_id")]
+    runs = with_global_rank(ledger.select("run_id", "status", F.coalesce("finished_at", "started_at").alias("moment")), order, "place")
+    unsuccessful = with_global_rank(runs.filter(F.col("status") != SUCCESS), order, "place_without")
+    first = F.min(F.struct("place", "run_id", "moment"))
+    spells = unsuccessful.groupBy((F.col("place") - F.col("place_without")).alias("successes_before")).agg(
+        first.alias("first"), F.max("place").alias("last"), F.count(F.lit(1)).alias("runs"), F.count_if(F.col("status") == FAILED).alias("failed_runs"))
+    successes = runs.filter(F.col("status") == SUCCESS)
+    before = successes.select((F.col("place") + 1).alias("begins"), F.col("moment").alias("data_from"))
+    after = successes.select((F.col("place") - 1).alias("ends"), F.col("moment").alias("recovered_at"))
+    return (spells.join(before, F.col("first.place") == F.col("begins"), "left").join(after, F.col("last") == F.col("ends"), "left")
+            .select(F.col("first.run_id").alias("first_run_id"), F.col("first.moment").alias("began_at"), "runs", "failed_runs", "data_from", "recovered_at"))

@@ -21,6 +21,9 @@ JOBS = [
     (warehouse.mart_reconciliation, warehouse.MART_RECONCILIATION_SQL),
     (quality.trip_quarantine, quality.TRIP_QUARANTINE_SQL),
     (marts.zone_hour_profile, marts.ZONE_HOUR_PROFILE_SQL),
+    (marts.trip_drop_days, marts.TRIP_DROP_DAYS_SQL),
+    (ops.export_failure_causes, ops.EXPORT_FAILURE_CAUSES_SQL),
+    (ops.export_outages, ops.EXPORT_OUTAGES_SQL),
 ]
 
 
@@ -117,3 +120,22 @@ def test_percentiles_are_near_their_ranks(spark):
             wanted, slack = -(-len(times) * share // 1), max(1, 0.01 * len(times))
             assert low - slack <= wanted <= high + slack
     assert found[7, 2].p95_before_ms == found[7, 1].p95_ms and found[7, 4].p95_before_ms is None and found[7, 1].p95_before_ms is None
+
+
+def test_ledger_and_outages_worked_by_hand(spark):
+    from tessera.plans.runs import export_outages, run_ledger
+
+    def at(minute):
+        return dt.datetime(2024, 1, 1, 0, minute)
+
+    events = [("a", at(0), "running", None), ("a", at(1), "failed", "x"), ("b", at(2), "running", None), ("b", at(3), "success", None),
+              ("c", at(4), "running", None), ("d", at(5), "running", None), ("d", at(9), "failed", "late"), ("d", at(7), "success", None),
+              ("e", at(10), "success", None), ("f", at(12), "failed", "y")]
+    ledger = run_ledger(spark.createDataFrame([(r, t, s, None, e) for r, t, s, e in events], "run_id string, event_at timestamp, status string, rows_loaded string, error string"))
+    rows = {r.run_id: r for r in ledger.collect()}
+    # A run without a start event has no start; the later of two ends counts.
+    assert rows["e"].started_at is None and rows["f"].started_at is None
+    assert (rows["d"].status, rows["d"].finished_at, rows["d"].error) == ("failed", at(9), "late")
+    assert (rows["c"].status, rows["c"].finished_at) == ("running", None)
+    outages = sorted(tuple(r) for r in export_outages(ledger).collect())
+    assert outages == [("a", at(1), 1, 1, None, at(3)), ("c", at(4), 2, 1, at(3), at(10)), ("f", at(12), 1, 1, at(10), None)]
