@@ -9,7 +9,9 @@ different contract.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +101,39 @@ def contract_scan(df: DataFrame, contract: ColumnContract, source_file: str | Co
     return df.select(*out)
 
 
+def _try_cast(column: Column, source_type: DataType, target_type: DataType) -> Column:
+    """Like ``_cast``, but NULL where a value can't be converted."""
+    rounded = isinstance(target_type, _INTEGRAL) and isinstance(source_type, _FRACTIONAL)
+    return (F.bround(column, 0) if rounded else column).try_cast(target_type)
+
+
+def contract_report(files: Mapping[str, DataFrame], contract: ColumnContract) -> DataFrame:
+    """Per file and contract column: whether it is there, and how many values can't be converted.
+
+    One aggregation over each file, reading only contract columns.
+    ``bad_values`` is NULL for a missing column; a column passes if it is there
+    and has no such value.
+    """
+    parts = []
+    for name, df in files.items():
+        by_lower = {field.name.lower(): field for field in df.schema.fields}
+        bad = []
+        for c in contract.columns:
+            field = by_lower.get(c.source.lower())
+            if field is None:
+                bad.append(F.lit(None).cast("bigint"))
+                continue
+            value = F.col(f"`{field.name}`")
+            bad.append(F.count_if(value.isNotNull() & _try_cast(value, field.dataType, c.dtype).isNull()))
+        rows = [F.struct(F.lit(c.source).alias("column_name"), F.lit(c.source.lower() in by_lower).alias("present"), n.alias("bad_values"))
+                for c, n in zip(contract.columns, bad)]
+        parts.append(df.agg(F.array(*rows).alias("rows")).select(F.lit(name).alias("source_file"), F.explode("rows").alias("r")).select("source_file", "r.*"))
+    if not parts:
+        raise ValueError("no files to check")
+    out = reduce(DataFrame.unionByName, parts)
+    return out.withColumn("passed", F.col("present") & F.coalesce(F.col("bad_values") == 0, F.lit(False)))
+
+
 # The trip files' contract: source column, raw column, raw type.
 TRIP_CONTRACT = ColumnContract(
     columns=(

@@ -17,13 +17,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.quality import GateFailed, source_size_gate
-from tessera.sources.contract import TRIP_CONTRACT, ColumnContract, contract_scan
+from tessera.operators.quality import GateFailed, enforce, source_size_gate
+from tessera.sources.contract import TRIP_CONTRACT, ColumnContract, contract_report, contract_scan
 from tessera.sources.storage import PointerLog, VersionedTables, has_files, path_exists
 from tessera.sources.zones import zones_from_lookup
 
 INGEST_LOG_SCHEMA = "source_url string, ingested_at timestamp_ntz, row_count bigint"
 
+REPORT_SCHEMA = "source_file string, column_name string, present boolean, bad_values bigint, passed boolean"
+
 StepHook = Callable[[str], None]
 
 
@@ -292,3 +294,20 @@ def ingest_trip_files(wh: Warehouse, urls: Sequence[str], read_sources: SourceRe
     if not accepted:
         return batch.limit(0)
     return wh.read_raw_trips().filter(F.col(source_col).isin(accepted_names))
+
+
+def ingest_checked_files(wh: Warehouse, urls: Sequence[str], min_rows: int = 1000) -> DataFrame:
+    """Load Parquet files only if all of them meet the column contract; returns the check's report.
+
+    Publishers rename and retype columns over the years.  Every pending file is
+    checked before any is loaded, and one failing column stops them all with
+    :class:`GateFailed`.
+    """
+    pending = pending_sources(wh, urls)
+    if not pending:
+        return wh.spark.createDataFrame([], REPORT_SCHEMA)
+    found = contract_report({url_file_name(u): wh.spark.read.parquet(u) for u in pending}, wh.source.contract).collect()
+    report = wh.spark.createDataFrame(found, REPORT_SCHEMA)
+    enforce(report, "column contract")
+    ingest_trip_files(wh, pending, file_source_reader(wh.spark, wh.source.contract), min_rows)
+    return report
