@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.jobs import inputs
 from tessera.operators.relational import month_range_filter
 from tessera.plans import marts as plan
+from tessera.plans.forecast import forecast_zone_days
 
 # --- SQL stating each result over the input tables (DuckDB dialect) ---------
 
@@ -214,6 +215,13 @@ SELECT *, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY trips DESC, hour
 """
 
 
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected trips per pickup zone and day of December 2024, from the published months before it."""
+    history = plan.DEFAULT_MONTHS[:-1]
+    zones = inputs.zones(spark, data_dir)
+    return forecast_zone_days(plan.zone_daily_stats(inputs.trips(spark, data_dir), zones, history), zones, history, plan.DEFAULT_MONTHS[-1])
+
+
 def trip_drop_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a borough lost over half its usual trips, among all its days."""
     return plan.trip_drop_days(zone_daily_stats(spark, data_dir), inputs.zones(spark, data_dir))

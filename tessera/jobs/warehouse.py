@@ -23,6 +23,7 @@ from tessera.plans import deliveries
 from tessera.plans import export as ex
 from tessera.plans.marts import DEFAULT_MONTHS, MART_NAMES, build_marts_shared, zone_daily_stats
 from tessera.plans.publications import reconcile_marts, zone_day_changes
+from tessera.plans.revisions import add_publications, read_history, started_versions
 from tessera.plans.runs import run_ledger
 from tessera.session import fresh_dir
 from tessera.sources.ingest import Warehouse, ingest_trip_files, ingest_zones, monthly_urls, table_source_reader, url_file_name
@@ -33,6 +34,7 @@ from tessera.sources.tables import load_table
 # zone lookup.  Rows of trip_records are tagged with their file's name.
 TRIP_URL_TEMPLATE = "https://trip-data.example.test/trip-data/yellow_tripdata_{month}.parquet"
 LOOKUP_URL = "https://trip-data.example.test/misc/zone_lookup.csv"
+MONTHLY_FILE = r"^yellow_tripdata_(\d{4}-\d{2})\.parquet$"
 MIN_SOURCE_ROWS = 1000
 
 
@@ -169,6 +171,16 @@ def publication_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_day_changes(before["zone_daily_stats"], ex.published_marts(wh)["zone_daily_stats"])
 
 
+def zone_day_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers saw of each zone-day after every monthly publication; the last month joins a stored history."""
+    wh = new_warehouse(spark)
+    deliveries.store_subtotals(wh, deliveries.file_subtotals(inputs.trips(spark, data_dir)))
+    history = f"{wh.root}/zone-day-history"
+    for publications in (DEFAULT_MONTHS[:-1], DEFAULT_MONTHS[-1:]):
+        add_publications(history, started_versions(deliveries.read_subtotals(wh), inputs.zones(spark, data_dir), DEFAULT_MONTHS, publications, MONTHLY_FILE))
+    return read_history(spark, history)
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily marts against the raw trips, day by day."""
     wh = new_warehouse(spark)
@@ -296,6 +308,29 @@ WHERE a.trips IS DISTINCT FROM b.trips OR a.total_revenue IS DISTINCT FROM b.tot
    OR a.avg_distance_km IS DISTINCT FROM b.avg_distance_km OR a.avg_tip_pct IS DISTINCT FROM b.avg_tip_pct
 """
 
+# Every publication in full, one beside the other; a version is where one differs from the one before.
+ZONE_DAY_REVISIONS_SQL = f"""
+WITH rides AS (
+  SELECT *, CAST(pickup_at AS DATE) AS day, regexp_extract(source_file, '^yellow_tripdata_([0-9]{{4}}-[0-9]{{2}})[.]parquet$', 1) AS file_month,
+         CASE WHEN fare_amount >= 1 THEN CASE WHEN tip_amount <= 10 * fare_amount THEN tip_amount / fare_amount ELSE 10 END END AS ratio
+  FROM ({TRIPS_SQL}) t SEMI JOIN ({TAXI_ZONES_SQL}) z ON pu_zone_id = z.zone_id WHERE pickup_at >= DATE '2023-01-01'
+), published AS (
+  SELECT pu_zone_id AS zone_id, day, CAST(m AS DATE) AS published, COUNT(*) AS trips,
+         round(SUM(total_amount)::DECIMAL(38,9), 2)::DECIMAL(14,2) AS total_revenue,
+         round((1.60934 * AVG(trip_distance_miles))::DECIMAL(38,9), 3)::DECIMAL(8,3) AS avg_distance_km,
+         round(AVG(ratio)::DECIMAL(38,9), 4)::DECIMAL(6,4) AS avg_tip_pct
+  FROM rides JOIN range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) r(m)
+    ON day < m + INTERVAL 1 MONTH AND file_month <= strftime(m, '%Y-%m')
+  GROUP BY ALL
+), versions AS (
+  SELECT *, lag((trips, total_revenue, avg_distance_km, avg_tip_pct)) OVER w IS DISTINCT FROM (trips, total_revenue, avg_distance_km, avg_tip_pct) AS new
+  FROM published WINDOW w AS (PARTITION BY zone_id, day ORDER BY published)
+)
+SELECT zone_id, day, published, lead(published) OVER (PARTITION BY zone_id, day ORDER BY published) AS replaced,
+       trips, total_revenue, avg_distance_km, avg_tip_pct
+FROM versions WHERE new
+"""
+
 MART_RECONCILIATION_SQL = f"""
 WITH raw AS (
   SELECT CAST(pickup_at AS DATE) AS day, COUNT(*) AS raw_trips, COUNT(*) FILTER (WHERE z.zone_id IS NULL) AS unzoned_trips,

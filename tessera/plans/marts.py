@@ -135,22 +135,22 @@ def _total(total: str, count: str) -> Column:
     return F.when(F.sum(count) > 0, F.sum(total))
 
 
-def marts_from_subtotals(subtotals: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """Both fact marts, rolled up from :func:`day_subtotals` of the wanted days."""
+def marts_from_subtotals(subtotals: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Both fact marts, rolled up from :func:`day_subtotals` of the wanted days, for each value of the columns ``by``."""
     zone_ids = zones.select("zone_id").filter(F.col("zone_id").isNotNull())
-    by_zone = subtotals.join(zone_ids, "zone_id", "left_semi").groupBy("zone_id", "day").agg(
+    by_zone = subtotals.join(zone_ids, "zone_id", "left_semi").groupBy("zone_id", "day", *by).agg(
         F.sum("trips").alias("trips"), _total("amount_sum", "amounts").alias("revenue"),
         (_total("miles_sum", "miles") / F.sum("miles") * KM_PER_MILE).alias("km"),
         (_total("tip_ratio_sum", "tip_ratios") / F.sum("tip_ratios")).alias("tip"))
-    by_label = subtotals.groupBy("payment_type", "day").agg(F.sum("trips").alias("trips"), _total("amount_sum", "amounts").alias("amount"))
+    by_label = subtotals.groupBy("payment_type", "day", *by).agg(F.sum("trips").alias("trips"), _total("amount_sum", "amounts").alias("amount"))
 
     def rounded(column: str, name: str, precision: int, scale: int) -> Column:
         return round_decimal(require_finite(F.col(column), name), precision, scale).alias(name)
 
     return {
         "zone_daily_stats": by_zone.select("zone_id", "day", "trips", rounded("revenue", "total_revenue", 14, 2),
-                                           rounded("km", "avg_distance_km", 8, 3), rounded("tip", "avg_tip_pct", 6, 4)),
-        "payment_daily_stats": by_label.select("payment_type", "day", "trips", rounded("amount", "total_amount", 14, 2)),
+                                           rounded("km", "avg_distance_km", 8, 3), rounded("tip", "avg_tip_pct", 6, 4), *by),
+        "payment_daily_stats": by_label.select("payment_type", "day", "trips", rounded("amount", "total_amount", 14, 2), *by),
     }
 
 
