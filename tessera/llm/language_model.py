@@ -28,6 +28,8 @@ WINDOW, LANES = 16, 512
 #: Stands for the end of a text; no word's hash is reserved, a clash is as unlikely as between two words.
 END = np.int64(0x1B873593CC9E2D51)
 COUNTS_AT_ONCE = 1 << 22
+#: So many texts run side by side when scored.
+TEXTS_AT_ONCE = 1000
 #: Weights are averaged in pieces of so many numbers.
 PIECE = 1 << 16
 
@@ -178,11 +180,17 @@ class LanguageModel(NamedTuple):
         return at, self.known[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
 
     def recurrent(self, stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text's tokens; texts run side by side, the longest first."""
-        length = np.diff(bounds)
+        """Log10 probability of each text's tokens; texts of like length run side by side."""
+        length, result = np.diff(bounds), np.empty(len(bounds) - 1)
         order = np.argsort(-length, kind="stable")
-        start, running = bounds[:-1][order], -length[order]
-        total = np.zeros(len(length))
+        for low in range(0, len(order), TEXTS_AT_ONCE):
+            rows = order[low:low + TEXTS_AT_ONCE]
+            result[rows] = self._side_by_side(stream, bounds[rows], length[rows])
+        return result
+
+    def _side_by_side(self, stream: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Log10 probabilities of texts given by start and length, the longest first."""
+        running, total = -length, np.zeros(len(length))
         state, token = np.zeros((len(length), HIDDEN), np.float32), np.ones(len(length), np.int64)
         for low in range(0, int(length.max(initial=0)), WINDOW):
             states, targets, rows = [], [], []
@@ -198,9 +206,7 @@ class LanguageModel(NamedTuple):
             logs, _ = self.weights.log_likelihood(np.concatenate(states), np.concatenate(targets))
             row = np.concatenate(rows)
             total[:row.max() + 1] += np.bincount(row, logs)
-        result = np.empty(len(length))
-        result[order] = total / math.log(10)
-        return result
+        return total / math.log(10)
 
 
 def _streams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
