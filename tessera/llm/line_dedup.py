@@ -3,16 +3,14 @@
 Edits are counted in words, of which longer lines may differ in more (one in
 ``WORDS_AN_EDIT``), and in characters, of which any line may differ in ``EDITS``.
 Two lines within ``n`` edits share one of ``n + 1`` segments, moved by no more
-than the edits allow.  Every line is indexed by its segments and probes the
-index with the few substrings that could match, so only lines with a common
-segment are compared.  An edit distance decides: of words first, then a banded
-bit-parallel one of characters for the lines that are still in.
+than the edits allow.  Every line gives the hashes of its segments and of the
+few substrings that could match another line's, so only lines with a common
+one are compared.  An edit distance decides: of words, or a banded
+bit-parallel one of characters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +21,10 @@ WORDS_AN_EDIT = 16
 EDITS = 2
 #: In lines of fewer words, one word is too much to differ in.
 LEAST_WORDS = 8
-#: With more edits than these, every place of a line is tried.
-MOVED_EDITS = 8
+#: Lines of ``2 ** (LONG_LEVEL + 1)`` words or more are looked for at every place.
+LONG_LEVEL = 7
+#: Lines are indexed by length in steps of so many characters.
+LENGTHS = 8
 BAND = 2 * EDITS + 1
 _ONES = (1 << BAND) - 1
 
@@ -116,24 +116,26 @@ def _banded(a: Column, b: Column) -> Column:
     return F.when((m == 0) | (n == 0), n + m <= EDITS).otherwise(compared)
 
 
-def segment_keys(line: Column, length: Column) -> tuple[Column, Column]:
-    """Keys of a line's own segments, and of the substrings that could match a segment of a line as long or shorter."""
-    def start_of(size: Column, k: int) -> Column:
-        return (size * k / (EDITS + 1)).cast("int")
+def segment_keys(line: Column) -> Column:
+    """Keys of which two lines within ``EDITS`` characters share one.
+
+    Lines are indexed by length, in steps of ``LENGTHS`` characters; those
+    little longer than the step below are in it as well.  Of the segments that
+    a step's lines have, one stands unchanged in both lines with as many edits
+    before it as segments.  So the first is looked for at the start, the last
+    at the end, and the middle one within one place of where it is due.
+    """
+    n = F.length(line)
+    step = F.floor(n / LENGTHS).cast("int")
 
-    def key(size: Column, k: int, move: int = 0) -> Column:
-        start = start_of(size, k)
-        return F.xxhash64(F.lit(k), size, F.substring(line, start + (move + 1), start_of(size, k + 1) - start))
+    def of_step(step: Column) -> list[Column]:
+        size = F.floor(step * LENGTHS / (EDITS + 1)).cast("int")
+        places = [(k, (F.lit(k) * size if k <= EDITS - k else n - (EDITS + 1 - k) * size) + (move + 1))
+                  for k in range(EDITS + 1) for move in range(-min(k, EDITS - k), min(k, EDITS - k) + 1)]
+        return [F.xxhash64(F.lit("characters"), F.lit(k), step, F.substring(line, start, size)) for k, start in places]
 
-    own = [key(length, k) for k in range(EDITS + 1)]
-    probes = []
-    for shorter in range(EDITS + 1):
-        size = length - shorter
-        for k in range(EDITS + 1):
-            # Edits before the segment move it by at most k; those after it must make up for the rest.
-            for move in range(max(-k, shorter - (EDITS - k)), min(k, shorter + (EDITS - k)) + 1):
-                probes.append(key(size, k, move))
-    return F.array(*own), F.array(*probes)
+    own = F.array(*of_step(step))
+    return F.when(n % LENGTHS < EDITS, F.concat(own, F.array(*of_step(step - 1)))).otherwise(own)
 
 
 def word_codes(line: Column) -> Column:
@@ -161,68 +163,82 @@ def within_word_edits(a: Column, b: Column) -> Column:
     return (shorter >= LEAST_WORDS) & (F.call_function("levenshtein", a, b, allowed) >= 0)
 
 
-def word_segment_keys(codes: Column, probes: bool) -> Column:
-    """Keys of a line's own word segments, or of all places where another line's segments could stand in it.
-
-    At each level, a line's first words make one segment more than edits are
-    allowed.  One of them is whole in any near line, and has as many edits
-    before it as segments, so it moves by no more than that.  With many edits,
-    trying every place takes fewer keys than trying every move.
-    """
-    n = F.length(codes)
+def _runs(words: Column, level: Column) -> Column:
+    """Keys of every run of words as long as a segment of ``level``."""
+    size = F.floor(F.pow(F.lit(2.0), level) / (_level_edits(level) + 1)).cast("int")
+    return _with(size, lambda n: F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda at: F.xxhash64(level, F.slice(words, at, n))))
 
-    def of_level(level: Column) -> Column:
-        edits = _level_edits(level)
-        size = F.floor(F.pow(F.lit(2.0), level) / (edits + 1)).cast("int")
-        moved = edits <= MOVED_EDITS
 
-        def key(segment: Column, start: Column) -> Column:
-            return F.xxhash64(level, F.when(moved, segment).otherwise(-1), F.substring(codes, start + 1, size))
+def line_words(line: Column) -> Column:
+    """The words of a line; the slower pattern is used only where words aren't parted by single blanks."""
+    return F.when(line.rlike(r"\s\s|[\t\x0B\f\r]"), F.split(line, r"\s+")).otherwise(F.split(line, " "))
 
-        def around(segment: Column) -> Column:
-            starts = F.sequence(segment * (size - 1), F.least(segment * (size + 1), n - size)) if probes else F.array(segment * size)
-            return F.transform(starts, lambda start: key(segment, start))
 
-        by_segment = F.flatten(F.transform(F.sequence(F.lit(0), edits), around))
-        return F.when(moved, by_segment).otherwise(F.transform(F.sequence(F.lit(0), n - size), lambda at: key(F.lit(-1), at))) if probes else by_segment
+def word_segment_keys(words: Column) -> Column:
+    """Keys of which two lines that differ in few words share one.
 
-    # A line little longer than those of the level below may be near one of them.
+    At each level, a line's words make one segment more than edits are allowed.
+    One of them stands unchanged in both lines, with no more edits before it
+    than segments, nor after it.  So it is looked for near its place, counted
+    from the nearer end of the line.  The few lines of more than
+    ``LONG_LEVEL`` give every run of words as long as a segment.
+    """
+    n = F.size(words)
+
+    def belongs(level: int) -> Column:
+        # A line little longer than those of a level may be near one of them.
+        return (n >= 1 << level) & (n < (1 << level + 1) + max(1, (1 << level) // WORDS_AN_EDIT))
+
+    parts = []
+    for level in range(LEAST_WORDS.bit_length() - 1, LONG_LEVEL + 1):
+        edits = max(1, (1 << level) // WORDS_AN_EDIT)
+        size, keys = (1 << level) // (edits + 1), []
+        for k in range(edits + 1):
+            for move in range(-min(k, edits - k), min(k, edits - k) + 1):
+                # Places before 0 count from the end.
+                start = k * size + move + 1 if k <= edits - k else move - (edits + 1 - k) * size
+                keys.append(F.xxhash64(F.lit(level), F.lit(k), F.slice(words, start, size)))
+        parts.append(F.when(belongs(level), F.array(*keys)).otherwise(F.array().cast("array<bigint>")))
     own = _level(n)
-    levels = F.filter(F.array(own, own - 1), lambda level: (F.pow(F.lit(2.0), level) >= LEAST_WORDS) & (n < F.pow(F.lit(2.0), level + 1) + _level_edits(level)))
-    return F.array_distinct(F.flatten(F.transform(levels, of_level)))
+    levels = F.when(own > LONG_LEVEL + 1, F.array(own, own - 1)).otherwise(F.array(own))
+    long = F.array_distinct(F.flatten(F.transform(levels, lambda level: _runs(words, level))))
+    return F.concat(*parts, F.when(n >= 2 << LONG_LEVEL, long).otherwise(F.array().cast("array<bigint>")))
 
 
-def _later_of_near(pairs: DataFrame, different: DataFrame, text: Column, within: Callable[[Column, Column], Column]) -> DataFrame:
-    """``id`` of the later line of each pair ``a``, ``b`` whose texts are ``within`` the allowed edits."""
+def _later_of_near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``id`` of the later line of each pair of ``a`` and ``b`` (structs of ``first`` and ``id``) that is near."""
     # Stored tables have a known size, so the planner moves the small side of the joins below, not the texts.
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-in-pairs")
-    texts = stored(different.join(wanted, "id").select("id", text.alias("line"), "first"), "line-texts")
-    sides = [texts.select(F.col("id").alias(s), F.col("line").alias(f"{s}_line"), F.col("first").alias(f"{s}_first")) for s in "ab"]
-    near = pairs.join(sides[0], "a").join(sides[1], "b").filter(within(F.col("a_line"), F.col("b_line")))
-    return stored(near.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct(), "later-lines")
-
-
-def _pairs(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("x")).select("x.id", F.col("x.first").alias("order")).distinct(), "lines-in-pairs")
+    texts = stored(lines.select("id", "order", "line").join(wanted, ["id", "order"]).select("id", "line", word_codes(F.col("line")).alias("codes")), "line-texts")
+    sides = [texts.select(F.col("id").alias(f"{s}_id"), F.col("line").alias(f"{s}_line"), F.col("codes").alias(f"{s}_codes")) for s in "ab"]
+    both = pairs.select(F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id")).join(sides[0], "a_id").join(sides[1], "b_id")
+    near = within_word_edits(F.col("a_codes"), F.col("b_codes")) | within_edits(F.col("a_line"), F.col("b_line"))
+    return stored(both.filter(near).select(F.col("b_id").alias("id")).distinct(), "later-lines")
 
 
-def _near_by_words(different: DataFrame, least_near: int) -> DataFrame:
-    """``id`` of the lines that differ in few words from an earlier one.
+def _near_lines(lines: DataFrame, least_near: int) -> DataFrame:
+    """``id`` of the lines that are near an earlier one.
 
-    One earlier line is enough for a line to go.  So each is first compared with
-    the earliest line of every key, and only those still in with all others.
+    Only keys that different lines share are kept, with those lines.  One
+    earlier line is enough for a line to go.  So each is first compared with
+    the earliest line of as many words under every key, and those still in
+    with all earlier lines whose number of words is close enough.
     """
-    codes = different.filter(F.length("line") >= least_near).select("id", "first", word_codes(F.col("line")).alias("codes")).filter(F.length("codes") >= LEAST_WORDS)
-    index = stored(codes.select("id", "first", F.explode(word_segment_keys(F.col("codes"), False)).alias("key")), "word-segments")
-    heads = index.groupBy("key").agg(F.min(F.struct("first", "id"))["id"].alias("head"), F.count(F.lit(1)).alias("n"))
-    probe = codes.select("id", F.explode(word_segment_keys(F.col("codes"), True)).alias("key"))
-    met = stored(probe.join(heads, "key").filter("id <> head"), "met-segments")
-    by_head = stored(met.select(*_pairs("id", "head")).distinct(), "line-pairs")
-    later = _later_of_near(by_head, different, word_codes(F.col("line")), within_word_edits)
-    undecided = stored(met.filter("n > 1").join(later, "id", "left_anti").select("id", "key"), "undecided-lines")
-    others = undecided.join(index.select("key", F.col("id").alias("other")), "key").filter("id <> other")
-    pairs = stored(others.select(*_pairs("id", "other")).distinct().join(by_head, ["a", "b"], "left_anti"), "line-pairs")
-    return later.union(_later_of_near(pairs, different, word_codes(F.col("line")), within_word_edits)).distinct()
+    split = lines.filter(F.length("line") >= least_near).withColumn("words", line_words(F.col("line")))
+    keyed = (split.select("id", "order", F.size("words").alias("n"), F.concat(word_segment_keys(F.col("words")), segment_keys(F.col("line"))).alias("keys"))
+             .select("id", "order", "n", F.explode("keys").alias("key")))
+    shared = stored(keyed.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least <> most").select("key"), "shared-segments")
+    members = stored(keyed.join(shared, "key").groupBy("key", "id", "n").agg(F.min("order").alias("first")), "lines-by-segment")
+
+    # Of lines that stand first at one place in rows without a path of their own, the one with the lesser id counts as earlier.
+    line = F.struct("first", "id")
+    heads = members.groupBy("key", "n").agg(F.min(line).alias("a"))
+    by_head = stored(members.select("key", "n", line.alias("b")).join(heads, ["key", "n"]).filter("a < b").select("a", "b").distinct(), "line-pairs")
+    later = _later_of_near(by_head, lines)
+    reach = F.greatest(F.lit(EDITS), _level_edits(_level(F.col("n"))))
+    undecided = members.join(later, "id", "left_anti").select("key", line.alias("b"), F.explode(F.sequence(F.col("n") - reach, F.col("n") + reach)).alias("n"))
+    pairs = members.select("key", "n", line.alias("a")).join(undecided, ["key", "n"]).filter("a < b").select("a", "b").distinct()
+    return later.union(_later_of_near(stored(pairs.join(by_head, ["a", "b"], "left_anti"), "line-pairs"), lines)).distinct()
 
 
 def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> DataFrame:
@@ -231,32 +247,22 @@ def repeated_lines(docs: DataFrame, least: int = 20, least_near: int = 40) -> Da
     ``docs`` is a stored table with a ``row`` of its own for each text.
 
     A line goes if an equal line stands earlier in the corpus (by ``doc_id``,
-    then line), or if it differs from another that does in few words or within
+    then line), or if it differs from an earlier one in few words or within
     ``EDITS`` characters.  Blanks around a line don't count.  Lines of fewer than ``least`` characters stay,
     as they carry structure rather than content; those of fewer than
     ``least_near`` go only when equal.
     """
-    def lines() -> DataFrame:
-        numbered = docs.select("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
-                               F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-        trimmed = numbered.withColumn("line", F.btrim("line", F.lit(" \t\r\v\f")))
-        return trimmed.filter(F.length("line") >= least).withColumn("id", F.xxhash64("line"))
-
+    numbered = docs.select("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
+                           F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
     order = (F.col("doc_id").cast("decimal(38,0)") * (1 << 31) + F.col("place")).cast("decimal(38,0)")
-    # Every different line once, however often it occurs; all comparing works on these.
-    different = stored(lines().groupBy("id", "line").agg(F.min(order).alias("first"), F.min_by("row", order).alias("first_row"), F.count(F.lit(1)).alias("n")), "different-lines")
-
-    by_words = stored(_near_by_words(different, least_near), "later-lines")
-    lines_left = different.join(by_words.withColumn("gone", F.lit(True)), "id", "left").withColumn("gone", F.coalesce("gone", F.lit(False)))
-    own, probes = segment_keys(F.col("line"), F.length("line"))
-    index = lines_left.filter(F.length("line") >= least_near - EDITS).select("id", "gone", F.explode(own).alias("key"))
-    probe = lines_left.filter(F.length("line") >= least_near).select(F.col("id").alias("other"), F.col("gone").alias("other_gone"), F.explode(probes).alias("key"))
-    pairs = stored(index.join(probe, "key").filter("id <> other and not (gone and other_gone)").select(*_pairs("id", "other")).distinct(), "line-pairs")
-    later = by_words.union(_later_of_near(pairs, different, F.col("line"), within_edits)).distinct()
-    marked = stored(different.select("id", "first", "first_row", "n").join(later.withColumn("near", F.lit(True)), "id", "left")
-                    .filter((F.col("n") > 1) | F.col("near")).drop("n"), "repeated-lines")
-    places = lines().select("id", "row", "place", order.alias("order")).join(marked, "id")
+    lines = (numbered.withColumn("line", F.btrim("line", F.lit(" \t\r\v\f"))).filter(F.length("line") >= least)
+             .select("row", "place", "line", order.alias("order"), F.xxhash64("line").alias("id")))
+
+    near = _near_lines(lines, least_near).withColumn("near", F.lit(True))
     # Rows with the same doc_id can hold a line at the same place; only one of them has it first.
+    seen = lines.groupBy("id").agg(F.min("order").alias("first"), F.min_by("row", "order").alias("first_row"), F.count(F.lit(1)).alias("n"))
+    marked = stored(seen.join(near, "id", "left").filter((F.col("n") > 1) | F.col("near")).drop("n"), "repeated-lines")
+    places = lines.select("id", "row", "place", "order").join(marked, "id")
     return stored(places.filter((F.col("order") > F.col("first")) | (F.col("row") != F.col("first_row")) | F.col("near"))
                   .groupBy("row").agg(F.collect_list("place").alias("places")), "repeated-places")
 

@@ -103,9 +103,22 @@ def test_edit_distance_and_segments(spark):
     df = spark.createDataFrame(pairs, "a string, b string")
     near = F.levenshtein("a", "b") <= line_dedup.EDITS
     assert df.filter(~line_dedup.within_edits(F.col("a"), F.col("b")).eqNullSafe(near)).count() == 0
-    own, _ = line_dedup.segment_keys(F.col("a"), F.length("a"))
-    _, probes = line_dedup.segment_keys(F.col("b"), F.length("b"))
-    assert df.filter(near & (F.length("a") <= F.length("b")) & (F.length("a") > 5)).filter(~F.arrays_overlap(own, probes)).count() == 0
+
+
+def test_near_lines_share_a_segment(spark):
+    rng = random.Random(2)
+    pairs = []
+    for size in list(range(40, 75)) * 12:
+        a = [rng.choice("abcdefghé ") for _ in range(size)]
+        b = list(a)
+        for _ in range(line_dedup.EDITS):
+            at, kind = rng.randrange(len(b)), rng.randrange(3)
+            b[at:at + (kind > 0)] = ["x"] * (kind < 2)
+        pairs.append(("".join(a), "".join(b), "".join(rng.sample(a, size))))
+    a, b, other = (line_dedup.segment_keys(F.col(c)) for c in ("a", "b", "other"))
+    df = spark.createDataFrame(pairs, "a string, b string, other string")
+    assert df.filter(F.arrays_overlap(a, b)).count() == len(pairs)
+    assert df.filter(F.arrays_overlap(a, other)).count() == 0
 
 
 def test_repeated_lines_go_and_the_rest_stays(spark):
