@@ -75,6 +75,29 @@ def test_shingle_join_loses_no_link(spark, n, percent):
     assert len(links) > 30
 
 
+def test_shingle_join_loses_no_link_in_divided_clusters(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "LEAF_SETS", 3)
+    test_shingle_join_loses_no_link(spark, 4, 85)
+
+
+def test_a_rare_phrase_in_common_does_not_gather_unlike_texts(spark, monkeypatch):
+    rng = random.Random(1)
+    frequent = made_up_words(rng, 40)
+    texts = [" ".join([*rng.choices(frequent, k=110), *[f"{x}{k}" for k in (i, i + 1) for x in "pqrs"]]) for i in range(30)]
+    texts += [f"{texts[0]} end", f"{texts[0]} other end"]
+    compared, linked = [], shingle_join._linked
+
+    def counted(docs, distinct, clusters, *rest):
+        compared.append(clusters.count())
+        return linked(docs, distinct, clusters, *rest)
+
+    monkeypatch.setattr(shingle_join, "LEAF_SETS", 8)
+    monkeypatch.setattr(shingle_join, "_linked", counted)
+    found = shingle_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: 0 if i >= 30 else i for i in range(32)}
+    assert compared == [3]
+
+
 def test_vectors_match_exact_cosines(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 16))
