@@ -22,3 +22,11 @@ def spark():
 def scratch(tmp_path):
     """A fresh folder for jobs that write tables, unique to the test."""
     return str(tmp_path)
+
+
+@pytest.fixture()
+def small_tasks(spark):
+    """Adaptive execution leaves small shuffle partitions as they are, so that small tables take many tasks too."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

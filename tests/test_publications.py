@@ -139,3 +139,10 @@ def test_ledger_and_outages_worked_by_hand(spark):
     assert (rows["c"].status, rows["c"].finished_at) == ("running", None)
     outages = sorted(tuple(r) for r in export_outages(ledger).collect())
     assert outages == [("a", at(1), 1, 1, None, at(3)), ("c", at(4), 2, 1, at(3), at(10)), ("f", at(12), 1, 1, at(10), None)]
+
+
+def test_no_task_splits_a_whole_delivery(spark, scratch, small_tasks):
+    tables = VersionedTables(spark, scratch)
+    quarantine.quarantine_trips(tables, spark.range(1000, numPartitions=1).selectExpr("id AS vendor_id", "CAST(array() AS array<string>) AS faults"))
+    accepted = tables.read(quarantine.ACCEPTED)
+    assert (accepted.count(), len(accepted.inputFiles())) == (1000, 4)
