@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tessera.jobs import live as jobs
 from tessera.jobs import inputs
 from tessera.jobs.marts import TRIPS_SQL, ZONE_DAILY_STATS_SQL
-from tessera.sources.ingest import Warehouse, ingest_trip_files, table_source_reader
+from tessera.sources.ingest import Warehouse, ingest_trip_files, table_source_reader, write_trips
 from tessera.sources.storage import VersionedTables
 from tessera.sources.tables import load_table
 from tessera.streaming import live
@@ -126,3 +126,10 @@ def test_stream_and_files_share_the_raw_table(spark, scratch):
         live.stream_trip_ingest(live.file_stream(spark, f"{scratch}/landing/*", raw.schema), wh.raw_trips, f"{scratch}/cp")
     expected = raw.filter(F.col("source_file").isin(january, february)).groupBy("source_file").count().collect()
     assert sorted(wh.read_raw_trips().groupBy("source_file").count().collect()) == sorted(expected)
+
+
+def test_no_task_writes_a_whole_batch(spark, scratch, small_tasks):
+    batch = spark.range(1000, numPartitions=1).selectExpr("CAST(id AS int) AS vendor_id", "'made-up.parquet' AS source_file")
+    write_trips(batch, f"{scratch}/raw", "batch-0")
+    written = spark.read.parquet(f"{scratch}/raw")
+    assert (written.count(), len(written.inputFiles())) == (1000, 4)
