@@ -178,6 +178,14 @@ def test_lines_with_changed_words_go(spark):
     assert 60 < len(expected) < len(lines) - 40
 
 
+def test_lines_like_no_other_are_stored_only_with_their_text(spark, monkeypatch):
+    rng, tables, store = random.Random(4), [], line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df, name: tables.append(store(df, name)) or tables[-1])
+    docs = [(i, " ".join(f"word{rng.randrange(10**9)}" for _ in range(5 + i))) for i in range(90)]
+    assert {r.n_dropped for r in line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()} == {0}
+    assert [t.count() for t in tables if t.count()] == [90]
+
+
 def test_secrets_match_the_patterns_and_are_scanned_once(spark, scratch):
     texts = ["é api_key = 'abcdef123' token: abc secret=Zyxwvu1", "AKIA" + "A1B2C3D4" * 2 + " AKIA12", "id " + "0f" * 14 + " 😀 " + "ab" * 12,
              None, "", "secret: token: abcdefgh", "password:x PASSWORD : \"longer-one\""]
