@@ -30,6 +30,8 @@ END = np.int64(0x1B873593CC9E2D51)
 COUNTS_AT_ONCE = 1 << 22
 #: So many texts run side by side when scored.
 TEXTS_AT_ONCE = 1000
+#: Tokens whose classes or words are scored in one step.
+ROWS_AT_ONCE = 512
 #: Weights are averaged in pieces of so many numbers.
 PIECE = 1 << 16
 
@@ -43,9 +45,68 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _log_share(x: np.ndarray, at: np.ndarray, error: bool) -> np.ndarray:
+    """Log of the softmax of each column at one place.  Uses up ``x``, which then holds the gradient if ``error`` is asked for."""
+    every = np.arange(len(at))
+    x -= x.max(axis=0)
+    own = x[at, every]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    if error:
+        x *= 1 / total
+        x[at, every] -= 1
+    return own - np.log(total)
+
+
+def _predict(states: np.ndarray, out: np.ndarray, bias: np.ndarray, at: np.ndarray, room: np.ndarray,
+             learned: tuple[np.ndarray, np.ndarray, np.ndarray] | None) -> np.ndarray:
+    """Log probability of each row's ``at``; adds to the gradients of ``out``, ``bias`` and ``states`` if they are given.
+
+    A few rows at a time share one ``room`` for their scores, which so stays in the processor's cache.
+    """
+    logs = np.empty(len(at), np.float32)
+    for low in range(0, len(at), ROWS_AT_ONCE):
+        rows = slice(low, low + ROWS_AT_ONCE)
+        own = states[rows]
+        scores = room[:len(bias) * len(own)].reshape(len(bias), len(own))
+        np.matmul(out.T, own.T, out=scores)
+        scores += bias[:, None]
+        logs[rows] = _log_share(scores, at[rows], learned is not None)
+        if learned is not None:
+            learned[0][:] += (scores @ own).T
+            learned[1][:] += scores.sum(axis=1)
+            learned[2][rows] += scores.T @ out.T
+    return logs
+
+
+def _sums_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``keys`` and the sums of their ``rows``, adding neighbours of one key until each stands alone."""
+    order = np.argsort(keys, kind="stable")
+    keys, rows = keys[order], rows[order]
+    while True:
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        if new.all():
+            return keys, rows
+        first = np.flatnonzero(new)
+        odd = (np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))) % 2 == 1
+        second = np.flatnonzero(odd)
+        rows[second - 1] += rows[second]
+        keys, rows = keys[~odd], rows[~odd]
+
+
+def _descend(w: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, rate: float) -> None:
+    """One step of Adam in place; uses up ``gradient``."""
+    mean *= np.float32(0.9)
+    mean += np.float32(0.1) * gradient
+    gradient *= gradient
+    gradient *= np.float32(0.01)
+    square *= np.float32(0.99)
+    square += gradient
+    np.sqrt(square, out=gradient)
+    gradient += np.float32(1e-6)
+    np.divide(mean, gradient, out=gradient)
+    gradient *= np.float32(rate)
+    w -= gradient
 
 
 class Weights(NamedTuple):
@@ -82,36 +143,27 @@ class Weights(NamedTuple):
         """Natural log probability of each target; with ``gradient``, also adds to it and returns the states' gradient."""
         n_classes, class_words = self.word_bias.shape
         kind = np.where(target > 0, (target - 1) // class_words + 1, 0)
-        logs, every = _log_softmax(states @ self.class_out + self.class_bias), np.arange(len(target))
-        result, back = logs[every, kind], None
-        if gradient is not None:
-            error = np.exp(logs)
-            error[every, kind] -= 1
-            gradient.class_out[:] += states.T @ error
-            gradient.class_bias[:] += error.sum(axis=0)
-            back = error @ self.class_out.T
-        order = np.argsort(kind, kind="stable")
-        bounds = np.searchsorted(kind[order], np.arange(1, n_classes + 2))
-        for c in range(n_classes):
-            at = order[bounds[c]:bounds[c + 1]]
-            if len(at):
-                own, word = states[at], (target[at] - 1) % class_words
-                logs = _log_softmax(own @ self.word_out[c] + self.word_bias[c])
-                result[at] += logs[np.arange(len(at)), word]
-                if gradient is not None:
-                    error = np.exp(logs)
-                    error[np.arange(len(at)), word] -= 1
-                    gradient.word_out[c] += own.T @ error
-                    gradient.word_bias[c] += error.sum(axis=0)
-                    back[at] += error @ self.word_out[c].T
-        return result, back
+        order = np.argsort(kind.astype(np.int32), kind="stable")
+        states, kind, word = states[order], kind[order], (target[order] - 1) % class_words
+        back = None if gradient is None else np.zeros_like(states)
+        room = np.empty(ROWS_AT_ONCE * max(n_classes + 1, class_words), np.float32)
+        logs = _predict(states, self.class_out, self.class_bias, kind, room, gradient and (gradient.class_out, gradient.class_bias, back))
+        bounds = np.searchsorted(kind, np.arange(1, n_classes + 2))
+        for c in np.flatnonzero(np.diff(bounds)):
+            at = slice(bounds[c], bounds[c + 1])
+            logs[at] += _predict(states[at], self.word_out[c], self.word_bias[c], word[at], room,
+                                 gradient and (gradient.word_out[c], gradient.word_bias[c], back[at]))
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return logs[place], None if back is None else back[place]
 
 
 def train_on(weights: Weights, tokens: np.ndarray, rate: float = 0.004) -> Weights:
     """One pass over a stream of texts, each closed by token ``1``, in parallel lanes and windows.
 
     Gradients run back through one window; the state runs on into the next and
-    starts anew after the end of a text.
+    starts anew after the end of a text.  Of the inputs, only the rows of words
+    that a window holds are changed in it.
     """
     lanes = max(1, min(LANES, len(tokens) // (4 * WINDOW)))
     steps = -(-len(tokens) // lanes)
@@ -122,42 +174,46 @@ def train_on(weights: Weights, tokens: np.ndarray, rate: float = 0.004) -> Weigh
     weights = Weights(*[w.copy() for w in weights])
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     state = np.zeros((lanes, HIDDEN), np.float32)
+    gradient = weights._replace(inputs=None, **{name: np.empty_like(w) for name, w in weights._asdict().items() if name != "inputs"})
+    kept, changes = np.empty((6, WINDOW, lanes, HIDDEN), np.float32), np.empty((2, WINDOW, lanes, 3 * HIDDEN), np.float32)
     for turn, low in enumerate(range(0, steps, WINDOW)):
         seen, target = before[low:low + WINDOW], stream[low:low + WINDOW]
-        kept, states = [], []
-        for token in seen:
-            state = state * (token != 1)[:, None]
-            after, *gates = weights.step(token, state)
-            kept.append((state, *gates))
-            state = after
-            states.append(state)
-        gradient = Weights(*[np.zeros_like(w) for w in weights])
+        old, own, states, new, keep, reset = kept[:, :len(seen)]
+        for t, token in enumerate(seen):
+            old[t] = state * (token != 1)[:, None]
+            state, keep[t], reset[t], new[t], own[t] = weights.step(token, old[t])
+            states[t] = state
+        for g in gradient[1:]:
+            g.fill(0)
         learned = real[low:low + WINDOW].ravel()
         back = np.zeros((len(learned), HIDDEN), np.float32)
-        back[learned] = weights.log_likelihood(np.concatenate(states)[learned], target.ravel()[learned], gradient)[1]
+        back[learned] = weights.log_likelihood(states.reshape(-1, HIDDEN)[learned], target.ravel()[learned], gradient)[1]
         back = back.reshape(len(seen), lanes, HIDDEN)
-        given = np.empty((len(seen), lanes, 3 * HIDDEN), np.float32)
+        # How the state's error goes on into the new state, its share of the old one, and the part that is reset.
+        to_new, to_keep, to_reset = (1 - keep) * (1 - new * new), (old - new) * keep * (1 - keep), own * reset * (1 - reset)
+        given, recurrent = changes[:, :len(seen)]
         later = np.zeros_like(state)
         for t in range(len(seen) - 1, -1, -1):
-            old, keep, reset, new, own = kept[t]
             error = back[t] + later
-            into_new = error * (1 - keep) * (1 - new * new)
-            into_keep = error * (old - new) * keep * (1 - keep)
-            into_reset = into_new * own * reset * (1 - reset)
-            given[t] = np.concatenate([into_keep, into_reset, into_new], axis=1)
-            recurrent = np.concatenate([into_keep, into_reset, into_new * reset], axis=1)
-            gradient.recur[:] += old.T @ recurrent
-            later = (error * keep + recurrent @ weights.recur.T) * (seen[t] != 1)[:, None]
-        order = np.argsort(seen.ravel(), kind="stable")
-        token = seen.ravel()[order]
-        starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
-        gradient.inputs[token[starts]] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], starts)
-        correct = math.sqrt(1 - 0.99 ** (turn + 1)) / (1 - 0.9 ** (turn + 1))
-        for w, g, (m, v) in zip(weights, gradient, moments):
-            g /= learned.sum()
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w -= np.float32(rate * correct) * m / (np.sqrt(v) + np.float32(1e-6))
+            into_new = error * to_new[t]
+            np.multiply(error, to_keep[t], out=given[t, :, :HIDDEN])
+            np.multiply(into_new, to_reset[t], out=given[t, :, HIDDEN:2 * HIDDEN])
+            given[t, :, 2 * HIDDEN:] = into_new
+            recurrent[t] = given[t]
+            recurrent[t, :, 2 * HIDDEN:] *= reset[t]
+            later = (error * keep[t] + recurrent[t] @ weights.recur.T) * (seen[t] != 1)[:, None]
+        gradient.recur[:] = old.reshape(-1, HIDDEN).T @ recurrent.reshape(-1, 3 * HIDDEN)
+        correct = rate * math.sqrt(1 - 0.99 ** (turn + 1)) / (1 - 0.9 ** (turn + 1))
+        share = np.float32(1 / learned.sum())
+        for w, g, m in zip(weights[1:], gradient[1:], moments[1:]):
+            g *= share
+            _descend(w, g, *m, correct)
+        token, change = _sums_by_key(seen.ravel(), given.reshape(-1, 3 * HIDDEN))
+        change *= share
+        rows = [x[token] for x in (weights.inputs, *moments[0])]
+        _descend(rows[0], change, *rows[1:], correct)
+        for x, changed in zip((weights.inputs, *moments[0]), rows):
+            x[token] = changed
     return weights
 
 
@@ -259,6 +315,8 @@ def train(texts: DataFrame, counts: DataFrame, held: int = 1 << 18, rounds: int
     shares[0] = max(sums["total"] - count[:frequent].sum(), 0) + 0.1 * max(sums["distinct"] + 1 - frequent, 1)
     order = np.argsort(word)
     model = LanguageModel(word[order], count[order], token[order], sums["total"], sums["distinct"], Weights.initial(shares / shares.sum()))
+    # Each task passes on a whole set of weights, so it learns from as many tokens at least.
+    tasks = max(1, math.ceil(sums["total"] / rounds / sum(w.size for w in model.weights)))
     for turn in range(rounds):
         def learn(batches: Iterator[pa.RecordBatch], model: LanguageModel = model) -> Iterator[pa.RecordBatch]:
             weights, n = model.weights, 0
@@ -272,9 +330,9 @@ def train(texts: DataFrame, counts: DataFrame, held: int = 1 << 18, rounds: int
                 for piece, low in enumerate(range(0, len(flat), PIECE)):
                     yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([flat[low:low + PIECE].tobytes()]), pa.array([n])], ["piece", "weights", "n"])
 
-        part = texts.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(rounds)) == turn).select("text")
+        part = texts.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(rounds)) == turn).select("text").coalesce(tasks)
         pieces = "piece long, weights binary, n long"
-        learned = (part.mapInArrow(learn, pieces).groupBy("piece", F.pmod(F.xxhash64("weights"), F.lit(32))).applyInArrow(_summed, pieces)
+        learned = (part.mapInArrow(learn, pieces).groupBy("piece", F.pmod(F.xxhash64("weights"), F.lit(math.ceil(tasks / 16)))).applyInArrow(_summed, pieces)
                    .groupBy("piece").applyInArrow(_summed, pieces).collect())
         if learned:
             flat = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(learned, key=lambda r: r["piece"])])

@@ -324,6 +324,23 @@ def test_the_last_tokens_are_learned_from():
     assert two.class_bias[700 // 45 + 1] > one.class_bias[700 // 45 + 1]
 
 
+def test_only_the_inputs_of_words_in_a_window_change():
+    start = language_model.Weights.initial(np.full(45 ** 2 + 1, 1 / (45 ** 2 + 1)))
+    tokens = np.tile(np.arange(2, 9), 300)
+    changed = np.flatnonzero((language_model.train_on(start, tokens).inputs != start.inputs).any(axis=1))
+    assert changed.tolist() == list(range(1, 9))
+
+
+def test_few_texts_in_many_partitions_pass_on_one_set_of_weights(spark, monkeypatch):
+    tasks = []
+    texts = spark.range(400).selectExpr("concat('made up text ', id) AS text").repartition(20)
+    coalesce = type(texts).coalesce
+    monkeypatch.setattr(type(texts), "coalesce", lambda df, n: tasks.append(n) or coalesce(df, n))
+    counts = spark.range(50).select(F.col("id").alias("word"), F.lit(2).cast("long").alias("n"))
+    language_model.train(texts, counts)
+    assert tasks == [1, 1]
+
+
 def test_the_recurrent_model_knows_more_words_of_a_larger_vocabulary(spark):
     known = []
     for size in (1000, 200_000):
