@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import chat, decontamination, embeddings, language_model, line_dedup, mixing, secrets, shingle_join, toxicity, url_model
 from tessera.llm.components import components
+from tessera.llm.tables import may_be_in, stored
 from tessera.llm.words import word_count
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -186,6 +187,21 @@ def test_lines_like_no_other_are_stored_only_with_their_text(spark, monkeypatch)
     assert [t.count() for t in tables if t.count()] == [90]
 
 
+def test_only_rows_that_may_have_a_partner_pass_the_map(spark):
+    ids = stored(spark.range(0, 3000, 3), "ids")
+    values = spark.range(3000).select(F.col("id").cast("int").alias("n")).unionAll(spark.createDataFrame([(None,)], "n int"))
+    passed = {r.n for r in values.filter(may_be_in(F.col("n"), ids)).collect()}
+    assert passed >= set(range(0, 3000, 3)) and len(passed) < 1010 and None not in passed
+    assert values.filter(~may_be_in(F.col("n"), ids)).count() == 3001 - len(passed)
+
+
+def test_texts_without_repeated_lines_are_not_moved(spark):
+    docs = [(i, f"made up line number {i} of a text that has no other like it {i * 7919}") for i in range(3)] + [(9, "short"), (10, None)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.doc_id, r.text) for r in found.filter("doc_id > 8").collect()} == set(docs[3:])
+
+
 def test_secrets_match_the_patterns_and_are_scanned_once(spark, scratch):
     texts = ["é api_key = 'abcdef123' token: abc secret=Zyxwvu1", "AKIA" + "A1B2C3D4" * 2 + " AKIA12", "id " + "0f" * 14 + " 😀 " + "ab" * 12,
              None, "", "secret: token: abcdefgh", "password:x PASSWORD : \"longer-one\""]
