@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, decontamination, embeddings, language_model, line_dedup, mixing, secrets, shingle_join, toxicity, url_model
+from tessera.llm import chat, decontamination, embeddings, language_model, line_dedup, mixing, secrets, shingle_join, tables, toxicity, url_model
 from tessera.llm.components import components
 from tessera.llm.tables import may_be_in, stored
 from tessera.llm.words import word_count
@@ -279,6 +279,27 @@ def test_mix_meets_its_targets(spark):
     assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(1.5 * sum(d[2] for d in docs))
 
 
+def test_mix_moves_few_texts(spark, monkeypatch):
+    rng, store, moved = random.Random(3), tables.stored, []
+    ids = [*range(500), *[500] * 9, *[None] * 9]
+    docs = spark.createDataFrame([(i, rng.choice(["a", "b", None]), " ".join(made_up_words(rng, rng.randint(0, 30)))) for i in ids],
+                                 "doc_id long, source string, text string")
+
+    def watched(df, name):
+        table = store(df, name)
+        moved.append(table.count() if "row" in df.columns else 0)
+        return table
+
+    monkeypatch.setattr(tables, "stored", watched)
+    key = "doc_id", "source", word_count("text").alias("size")
+    mixed = Counter(tuple(r) for r in mixing.mixed_documents(docs, word_count("text")).select(*key).collect())
+    assert sum(moved) <= 50
+    expected = Counter()
+    for r in mixing.mix_sources(docs.select(*key)).collect():
+        expected[r.doc_id, r.source, r.size] += r.copies
+    assert mixed == +expected
+
+
 def test_benchmark_items_are_found_and_clean_texts_left(spark):
     rng = random.Random(4)
     items = [(i, " ".join(made_up_words(rng, rng.randint(30, 60)))) for i in range(20)]
