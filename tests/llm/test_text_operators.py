@@ -187,6 +187,18 @@ def test_lines_like_no_other_are_stored_only_with_their_text(spark, monkeypatch)
     assert [t.count() for t in tables if t.count()] == [90]
 
 
+def test_texts_of_files_are_not_written_again(spark, monkeypatch):
+    rng, written, store = random.Random(6), [], line_dedup.stored
+    texts = [" ".join(f"word{rng.randrange(10**9)}" for _ in range(9)) for _ in range(40)]
+    # Ids repeat or are missing, and each text ends with a line that all have.
+    docs = store(spark.createDataFrame([(i % 5 or None, f"{text}\nthe same made up last line of all") for i, text in enumerate(texts)],
+                                       "doc_id long, text string").repartition(3), "texts")
+    monkeypatch.setattr(line_dedup, "stored", lambda df, name: written.append(df.columns) or store(df, name))
+    found = line_dedup.drop_repeated_lines(docs, row=tables.file_row(docs)).collect()
+    assert sorted(r.text.split("\n")[0] for r in found) == sorted(texts)
+    assert sum(r.n_dropped for r in found) == 39 and not any("text" in columns for columns in written)
+
+
 def test_only_rows_that_may_have_a_partner_pass_the_map(spark):
     ids = stored(spark.range(0, 3000, 3), "ids")
     values = spark.range(3000).select(F.col("id").cast("int").alias("n")).unionAll(spark.createDataFrame([(None,)], "n int"))
